@@ -121,20 +121,16 @@ def build_adjacency_graph(spark: SparkSession, folder: str, out_dir: str | None
     return adjacency
 
 
-def graph_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+def graph_text_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """``title, line``: the dump's graph as graph text lines a ranking run can resume from.
 
-    Titles holding a tab, ``|``, ``]]`` or a line break cannot be written and
-    have no row; :func:`save_graph_text` reports them."""
-    adjacency = dump_graph(spark, folder).adjacency_lists()
-    return adjacency.where(~S.unwritable_graph_title(F.col("title"))).select(
-        "title", S.graph_text_line().alias("line")
-    )
-
-
-def save_graph_text(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """Write :func:`graph_text_lines` to ``out_dir`` (replacing it); return the rejected titles."""
+    Lines go to ``out_dir/lines`` (replaced). Titles holding a tab, ``|``,
+    ``]]`` or a line break cannot be written; they get no row and are listed
+    in ``out_dir/rejected``."""
+    out_dir = out_dir or scratch_dir(spark, "graph-lines")
     adjacency = dump_graph(spark, folder).adjacency_lists().checkpoint(eager=True)
     bad = S.unwritable_graph_title(F.col("title"))
-    write_text_lines(adjacency.where(~bad).select(S.graph_text_line().alias("line")), out_dir)
-    return adjacency.where(bad).select("title")
+    lines = adjacency.where(~bad).select("title", S.graph_text_line().alias("line"))
+    write_text_lines(lines, f"{out_dir}/lines")
+    adjacency.where(bad).select("title").write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    return lines

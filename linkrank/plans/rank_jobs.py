@@ -9,6 +9,7 @@ from linkrank.functions.kv import has_line_break
 from linkrank.functions.ordering import rank_desc_title_asc, rank_sort_key
 from linkrank.operators import rank as R
 from linkrank.operators import saved as S
+from linkrank.operators.graph import LinkGraph
 from linkrank.operators.keyed import rank_table
 from linkrank.operators.order import top_k, with_positions
 from linkrank.plans.common import dump_graph
@@ -64,14 +65,14 @@ def redistribute_dangling(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def pagerank_history(spark: SparkSession, folder: str, iterations: int = 1) -> DataFrame:
-    """``iteration, title, rank`` after every iteration."""
-    return R.pagerank_history(dump_graph(spark, folder), iterations)
-
-
-def save_pagerank_history(spark: SparkSession, folder: str, out_dir: str, iterations: int = 1) -> None:
-    """Write :func:`pagerank_history` as Parquet partitioned by iteration."""
-    pagerank_history(spark, folder, iterations).write.mode("overwrite").partitionBy("iteration").parquet(out_dir)
+def pagerank_history(spark: SparkSession, folder: str, iterations: int = 1, out_dir: str | None = None) -> DataFrame:
+    """``iteration, title, rank`` after every iteration, written to ``out_dir`` as
+    Parquet partitioned by iteration and read back from there."""
+    out_dir = out_dir or scratch_dir(spark, "history")
+    history = R.pagerank_history(dump_graph(spark, folder), iterations)
+    history.write.mode("overwrite").partitionBy("iteration").parquet(out_dir)
+    saved = spark.read.parquet(out_dir)
+    return saved.select(F.col("iteration").cast("int").alias("iteration"), "title", "rank")
 
 
 def rank_change_per_iteration(spark: SparkSession, folder: str, iterations: int = 1) -> DataFrame:
@@ -116,14 +117,19 @@ def _writable_rank_title(title: F.Column) -> F.Column:
     return ~(title.contains("\t") | has_line_break(title))
 
 
-def rank_text_lines(spark: SparkSession, folder: str, iterations: int = 1) -> DataFrame:
+def rank_text_lines(spark: SparkSession, folder: str, iterations: int = 1, out_dir: str | None = None) -> DataFrame:
     """``position, title, line``: rank file lines ``title<TAB>rank`` in rank order.
 
     Titles with a tab or a line break are rejected. The rank text is Spark's
-    shortest round-tripping decimal form of the double."""
+    shortest decimal form of the double, which parses back to the same value.
+    The lines are written to ``out_dir`` in position order: the positioned
+    frame is range-partitioned and materialized, so part files follow each
+    other in order without funnelling the lines through one task."""
+    out_dir = out_dir or scratch_dir(spark, "rank-lines")
     ranks = R.pagerank(dump_graph(spark, folder), iterations).where(_writable_rank_title(F.col("title")))
-    ordered = with_positions(ranks, rank_desc_title_asc())
-    return ordered.select("position", "title", _rank_line().alias("line"))
+    ordered = with_positions(ranks, rank_desc_title_asc()).select("position", "title", _rank_line().alias("line"))
+    write_text_lines(ordered, out_dir)
+    return ordered
 
 
 def rank_pages(spark: SparkSession, folder: str, iterations: int = 1, out_dir: str | None = None) -> DataFrame:
@@ -163,6 +169,16 @@ def rank_saved_edges(spark: SparkSession, folder: str, iterations: int = 1) -> D
     return R.pagerank(S.saved_edge_graph(tables.edge_lines(spark, folder)), iterations)
 
 
+def rank_nodes_and_links(nodes: DataFrame, links: DataFrame, iterations: int = 1) -> DataFrame:
+    """``title, rank`` over any graph given as ``title`` nodes and ``src, dst`` links.
+
+    Repeated links are repeated edges; links whose ends are not both nodes
+    (nulls included) are broken and dropped."""
+    if iterations < 1:
+        raise ValueError("iterations must be at least 1")
+    return R.pagerank(LinkGraph.from_links(nodes, links), iterations)
+
+
 def restartable_pagerank(
     spark: SparkSession, folder: str, iterations: int = 1, state_dir: str | None = None
 ) -> DataFrame:

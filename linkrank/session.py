@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,11 +11,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The cluster-wide checkpoint folder named by the session.
+    """The checkpoint folder named by the session.
 
     Iterative jobs cut their lineage there and keep their restart state there.
-    It must be a folder every executor can reach (HDFS, object store or a
-    shared mount), so it is read from the session and never invented here.
+    On a cluster it must be a folder every executor can reach (HDFS, an object
+    store or a shared mount), so it is read from ``spark.checkpoint.dir`` and
+    never invented. Only a session with a ``local`` master, where driver and
+    executors share one machine, gets a fresh local folder when none is set.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -22,7 +25,9 @@ def work_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or sc.getConf().get(CHECKPOINT_SETTING, None)
     if not configured:
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by the whole cluster")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by the whole cluster")
+        configured = tempfile.mkdtemp(prefix="linkrank-work-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
