@@ -37,3 +37,11 @@ def rank_sort_key(rank: str | Column = "rank", title: str | Column = "title") ->
     exponent = _exponent(rank)
     mantissa = F.round(rank / F.pow(F.lit(10.0), exponent), SIGNIFICANT_DIGITS - 1)
     return F.struct((-exponent).alias("e"), (-mantissa).alias("m"), title.alias("t"))
+
+
+def exact_rank_desc_title_asc(rank: str | Column = "rank", title: str | Column = "title") -> list[Column]:
+    """Sort expressions for ranks read from text, where equal values are exactly equal:
+    rank descending, then title ascending by bytes."""
+    rank = F.col(rank) if isinstance(rank, str) else rank
+    title = F.col(title) if isinstance(title, str) else title
+    return [rank.desc_nulls_last(), title.asc()]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.kv import has_line_break
-from linkrank.functions.ordering import rank_desc_title_asc, rank_sort_key
+from linkrank.functions.ordering import exact_rank_desc_title_asc, rank_desc_title_asc, rank_sort_key
 from linkrank.operators import rank as R
 from linkrank.operators import saved as S
 from linkrank.operators.graph import LinkGraph
@@ -106,7 +106,7 @@ def top_ranked_pages(spark: SparkSession, folder: str, k: int = 10, iterations:
 def sort_by_rank(spark: SparkSession, folder: str) -> DataFrame:
     """``position, title, rank``: the loaded rank table ordered by rank, highest first."""
     ranks = rank_table(tables.rank_lines(spark, folder))
-    return with_positions(ranks, rank_desc_title_asc()).select("position", "title", "rank")
+    return with_positions(ranks, exact_rank_desc_title_asc()).select("position", "title", "rank")
 
 
 def _rank_line(title: str = "title", rank: str = "rank") -> F.Column:

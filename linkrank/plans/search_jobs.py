@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.functions.ordering import rank_desc_title_asc
+from linkrank.functions.ordering import exact_rank_desc_title_asc
 from linkrank.operators import keyed as K
 from linkrank.operators import search as Q
 from linkrank.operators import terms as X
@@ -65,7 +65,7 @@ def stored_hits(index: DataFrame, ranks: DataFrame, requests: DataFrame, depth:
         F.col("term").alias("query"), F.explode(F.array_distinct("titles")).alias("title")
     )
     hits = postings.join(ranks.select("title", "rank"), "title")
-    return top_k_per_group(hits, ["query"], rank_desc_title_asc(), depth)
+    return top_k_per_group(hits, ["query"], exact_rank_desc_title_asc(), depth)
 
 
 def search_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
