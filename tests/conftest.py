@@ -26,10 +26,13 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    """The folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_root):
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture
