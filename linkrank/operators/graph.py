@@ -62,16 +62,48 @@ class LinkGraph:
     """A resolved link multigraph.
 
     ``nodes``: ``title``, one row per page. ``edges``: ``src, dst, links``, one
-    row per distinct resolved pair with its multiplicity.
+    row per distinct resolved pair with its multiplicity. ``parsed``, when
+    known, is the one projection of the input (``title, targets``) that both
+    are derived from, so that materializing the graph reads the input once.
     """
 
     nodes: DataFrame
     edges: DataFrame
+    parsed: DataFrame | None = None
 
     @classmethod
     def from_pages(cls, pages: DataFrame) -> LinkGraph:
-        nodes = page_nodes(pages)
-        return cls(nodes, resolve_links(link_counts(pages), nodes))
+        parsed = pages.select("title", markup.link_targets(F.col("tail")).alias("targets"))
+        nodes, edges = cls._derive(parsed)
+        return cls(nodes, edges, parsed)
+
+    @staticmethod
+    def _derive(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        nodes = parsed.select("title").distinct()
+        links = (
+            parsed.select(F.col("title").alias("src"), F.explode("targets").alias("dst"))
+            .groupBy("src", "dst")
+            .agg(F.count(F.lit(1)).alias("links"))
+        )
+        return nodes, resolve_links(links, nodes)
+
+    def materialized(self) -> LinkGraph:
+        """The same graph with its parts checkpointed.
+
+        The input is parsed once into ``title, targets`` (the bodies are
+        dropped, so this is far smaller than the input); nodes and edges are
+        then derived from that and checkpointed in turn."""
+        if self.parsed is None:
+            nodes = self.nodes.checkpoint(eager=True)
+            return LinkGraph(nodes, self.edges.checkpoint(eager=True))
+        parsed = self.parsed.checkpoint(eager=True)
+        nodes = parsed.select("title").distinct().checkpoint(eager=True)
+        links = (
+            parsed.select(F.col("title").alias("src"), F.explode("targets").alias("dst"))
+            .groupBy("src", "dst")
+            .agg(F.count(F.lit(1)).alias("links"))
+        )
+        return LinkGraph(nodes, resolve_links(links, nodes).checkpoint(eager=True))
 
     @classmethod
     def from_links(cls, nodes: DataFrame, links: DataFrame) -> LinkGraph:

@@ -6,18 +6,29 @@ With N nodes, damping d and out(u) the number of edges leaving u::
     D     = sum of r(u) over nodes u without out-edges
     r'(v) = (1 - d) + d * sum over edges u->v of r(u) / out(u) + d * D / N
 
-Ranks sum to N. The graph is prepared once: node degrees are hash-partitioned
-by title and the weighted edges (``links / out(src)``) by source, both with
-the session's shuffle-partition count, and both are checkpointed. An
-iteration then joins edges to ranks without moving the edges, and the only
-shuffle is the partially aggregated sum of contributions by target. Ranks keep
-the out-degree, so the dangling mass D is a filter and a sum, fetched as one
-scalar. Every rank state except the last is checkpointed, which keeps the
+Ranks sum to N.
+
+Layout. The graph is prepared once: each distinct edge carries its weight
+``links / out(src)`` and is hash-partitioned by ``(src, salt)``, then
+checkpointed. An iteration moves only the rank state (one row per node) to
+the edges, never the edges to the state: the state is repartitioned the same
+way and joined partition by partition, and the only other shuffle is the sum
+of contributions by target, which Spark combines map-side first.
+
+Skew. A source with a very large fan-out would put all its edges in one
+task. Such a source gets ``salts > 1``: its edges are spread over that many
+partitions by a hash of the target, and its rank row is copied once per salt.
+The copies cost one row each, so the state that moves stays about N rows.
+
+Scalars. N and D are computed inside the plan as a one-row aggregate that is
+broadcast (its size is fixed), so an iteration needs no round trip through
+the driver. Every state except the last is checkpointed, which keeps the
 plan the same size however many iterations run.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -28,59 +39,116 @@ from linkrank.operators.graph import LinkGraph
 from linkrank.session import work_dir
 
 DAMPING = 0.85
+# A source whose distinct out-edges exceed this many times the average
+# partition's share of edges is split over several salts.
+HOT_FACTOR = 4
+HOT_FLOOR = 100_000
+ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 @dataclass(frozen=True)
 class RankGraph:
     """A link graph prepared for ranking.
 
-    ``vertices``: ``title, out_degree``. ``edges``: ``src, dst, links, weight``
-    with ``weight = links / out_degree(src)``. ``n`` nodes, ``dangling`` of them
-    without out-edges.
+    ``vertices``: ``title, out_degree, salts``. ``edges``: ``src, salt, dst,
+    links, weight`` with ``weight = links / out_degree(src)``, partitioned by
+    ``(src, salt)`` into ``partitions`` parts when materialized.
     """
 
     vertices: DataFrame
     edges: DataFrame
-    n: int
-    dangling: int
-
-
-def prepare(graph: LinkGraph, partitions: int | None = None, materialize: bool = True) -> RankGraph:
-    """Partition, weight and (unless ``materialize`` is false) checkpoint a graph for iteration.
-
-    Single-pass uses, such as one iteration's contributions, skip the
-    checkpoints; iterative runs keep them so every round reuses the same
-    partitioned vertices and edges."""
+    partitions: int
+    materialized: bool
+
+
+def _checkpoint_keeping_partitioning(frame: DataFrame) -> DataFrame:
+    """Checkpoint ``frame`` so that later plans still see its hash partitioning.
+
+    Adaptive execution reports an unknown partitioning for what it ran, so it
+    is switched off for the duration of this one write."""
+    spark = frame.sparkSession
+    before = spark.conf.get(ADAPTIVE)
+    spark.conf.set(ADAPTIVE, "false")
+    try:
+        return frame.checkpoint(eager=True)
+    finally:
+        spark.conf.set(ADAPTIVE, before)
+
+
+def prepare(
+    graph: LinkGraph,
+    partitions: int | None = None,
+    materialize: bool = True,
+    hot_fanout: int | None = None,
+) -> RankGraph:
+    """Weight, salt, partition and (unless ``materialize`` is false) checkpoint a graph.
+
+    ``hot_fanout`` is the number of distinct out-edges above which a source
+    is split; by default it is ``HOT_FACTOR`` times the average number of
+    edges per partition, and never below ``HOT_FLOOR``. Single-pass uses,
+    such as one iteration's contributions, skip the checkpoints."""
     spark = graph.nodes.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vertices = graph.out_degree()
     if materialize:
         work_dir(spark)
-        vertices = vertices.repartition(parts, "title").checkpoint(eager=True)
-    out = vertices.select(F.col("title").alias("src"), "out_degree")
-    edges = graph.edges.join(out, "src").select(
-        "src", "dst", "links", (F.col("links") / F.col("out_degree")).alias("weight")
+        graph = graph.materialized()
+    fanout = graph.edges.groupBy("src").agg(
+        F.sum("links").alias("out_degree"), F.count(F.lit(1)).alias("fanout")
+    )
+    if hot_fanout is None:
+        if materialize:
+            fanout = fanout.checkpoint(eager=True)
+            total = fanout.agg(F.coalesce(F.sum("fanout"), F.lit(0)).alias("e")).first()["e"]
+            hot_fanout = max(HOT_FLOOR, math.ceil(HOT_FACTOR * total / parts))
+        else:
+            hot_fanout = HOT_FLOOR
+    salts = F.when(
+        F.col("fanout") > hot_fanout, F.least(F.ceil(F.col("fanout") / F.lit(hot_fanout)), F.lit(parts))
+    ).otherwise(F.lit(1))
+    vertices = graph.nodes.join(fanout.withColumnRenamed("src", "title"), "title", "left").select(
+        "title",
+        F.coalesce("out_degree", F.lit(0)).cast("long").alias("out_degree"),
+        F.coalesce(salts, F.lit(1)).cast("int").alias("salts"),
     )
     if materialize:
-        edges = edges.repartition(parts, "src").checkpoint(eager=True)
-    row = vertices.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("out_degree") == 0).alias("dangling")).first()
-    return RankGraph(vertices, edges, int(row["n"]), int(row["dangling"]))
+        vertices = vertices.checkpoint(eager=True)
+    senders = vertices.where(F.col("out_degree") > 0).select(F.col("title").alias("src"), "out_degree", "salts")
+    edges = graph.edges.join(senders, "src").select(
+        "src",
+        F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int").alias("salt"),
+        "dst",
+        "links",
+        (F.col("links") / F.col("out_degree")).alias("weight"),
+    )
+    if materialize:
+        edges = _checkpoint_keeping_partitioning(edges.repartition(parts, "src", "salt"))
+    return RankGraph(vertices, edges, parts, materialize)
 
 
 def seed_state(graph: RankGraph, initial: DataFrame | None = None) -> DataFrame:
-    """``title, out_degree, rank`` before the first iteration: 1.0, or ``initial`` ranks."""
+    """``title, out_degree, salts, rank`` before the first iteration: 1.0, or ``initial`` ranks."""
     if initial is None:
         return graph.vertices.withColumn("rank", F.lit(1.0))
     start = initial.select("title", F.col("rank").cast("double").alias("rank"))
     return graph.vertices.join(start, "title", "left").select(
-        "title", "out_degree", F.coalesce("rank", F.lit(1.0)).alias("rank")
+        "title", "out_degree", "salts", F.coalesce("rank", F.lit(1.0)).alias("rank")
     )
 
 
+def _senders(graph: RankGraph, state: DataFrame) -> DataFrame:
+    """``src, salt, rank``: one row per salt of every node with out-edges,
+    partitioned like the edges so that the join moves no edge."""
+    rows = state.where(F.col("out_degree") > 0).select(
+        F.col("title").alias("src"),
+        F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
+        "rank",
+    )
+    return rows.repartition(graph.partitions, "src", "salt") if graph.materialized else rows
+
+
 def contributions(graph: RankGraph, state: DataFrame, d: float = DAMPING) -> DataFrame:
     """``src, dst, edges, contribution``: the damped rank each distinct edge carries."""
-    ranks = state.select(F.col("title").alias("src"), "rank")
-    return graph.edges.join(ranks, "src").select(
+    return graph.edges.join(_senders(graph, state), ["src", "salt"]).select(
         "src",
         "dst",
         F.col("links").cast("long").alias("edges"),
@@ -89,33 +157,47 @@ def contributions(graph: RankGraph, state: DataFrame, d: float = DAMPING) -> Dat
 
 
 def accumulate(graph: RankGraph, state: DataFrame, d: float = DAMPING) -> DataFrame:
-    """``title, out_degree, partial_rank``: ``(1 - d) + d * sum of r(u)/out(u)`` over in-edges,
-    for every node, including those nothing links to."""
-    ranks = state.select(F.col("title").alias("src"), "rank")
+    """``title, out_degree, salts, partial_rank``: ``(1 - d) + d * sum of r(u)/out(u)``
+    over in-edges, for every node, including those nothing links to.
+
+    The sums are joined to the state itself, which a checkpointed state
+    keeps partitioned by title, so only the summed contributions move."""
     incoming = (
-        graph.edges.join(ranks, "src")
+        graph.edges.join(_senders(graph, state), ["src", "salt"])
         .groupBy("dst")
         .agg(F.sum(F.col("weight") * F.col("rank")).alias("incoming"))
         .withColumnRenamed("dst", "title")
     )
-    return graph.vertices.join(incoming, "title", "left").select(
+    return state.select("title", "out_degree", "salts").join(incoming, "title", "left").select(
         "title",
         "out_degree",
+        "salts",
         (F.lit(1.0 - d) + F.lit(d) * F.coalesce("incoming", F.lit(0.0))).alias("partial_rank"),
     )
 
 
-def dangling_mass(state: DataFrame) -> float:
-    """Sum of the ranks of nodes without out-edges (0.0 when there are none)."""
-    row = state.where(F.col("out_degree") == 0).agg(F.sum("rank").alias("mass")).first()
-    return float(row["mass"] or 0.0)
+def totals(state: DataFrame) -> DataFrame:
+    """One row: ``n`` nodes and ``mass``, the summed rank of nodes without out-edges."""
+    return state.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias("mass"),
+    )
 
 
-def step(graph: RankGraph, state: DataFrame, mass: float, d: float = DAMPING) -> DataFrame:
-    """One iteration: ``title, out_degree, rank``."""
-    share = d * mass / graph.n if graph.n else 0.0
-    return accumulate(graph, state, d).select(
-        "title", "out_degree", (F.col("partial_rank") + F.lit(share)).alias("rank")
+def dangling_share(state: DataFrame, d: float = DAMPING) -> DataFrame:
+    """One row: ``share = d * D / N``, the part of the dangling rank each node receives."""
+    return totals(state).select(
+        F.when(F.col("n") > 0, F.lit(d) * F.col("mass") / F.col("n")).otherwise(F.lit(0.0)).alias("share")
+    )
+
+
+def step(graph: RankGraph, state: DataFrame, d: float = DAMPING) -> DataFrame:
+    """One iteration: ``title, out_degree, salts, rank``."""
+    share = dangling_share(state, d)
+    return (
+        accumulate(graph, state, d)
+        .crossJoin(F.broadcast(share))
+        .select("title", "out_degree", "salts", (F.col("partial_rank") + F.col("share")).alias("rank"))
     )
 
 
@@ -123,8 +205,9 @@ Materialize = Callable[[DataFrame, int], DataFrame]
 
 
 def checkpointed(state: DataFrame, iteration: int) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the session's work folder."""
-    return state.checkpoint(eager=True)
+    """Cut lineage with a reliable checkpoint in the session's work folder,
+    keeping the state's partitioning by title for the next iteration."""
+    return _checkpoint_keeping_partitioning(state)
 
 
 def iterate(
@@ -137,21 +220,15 @@ def iterate(
 ) -> Iterator[tuple[int, DataFrame]]:
     """Yield ``(i, state_i)`` for i = start+1 .. iterations.
 
-    Every yielded state except the last has been materialized, so its dangling
-    mass is cheap to read and later plans start from it.
-    """
+    Every yielded state except the last has been materialized, so later
+    plans start from it."""
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     state = seed_state(graph, initial)
-    if initial is None and start == 0:
-        mass = float(graph.dangling)
-    else:
-        mass = dangling_mass(state)
     for i in range(start + 1, iterations + 1):
-        state = step(graph, state, mass, d)
+        state = step(graph, state, d)
         if i < iterations:
             state = materialize(state, i)
-            mass = dangling_mass(state)
         yield i, state
 
 
@@ -161,10 +238,12 @@ def pagerank(
     d: float = DAMPING,
     initial: DataFrame | None = None,
 ) -> DataFrame:
-    """``title, rank`` after ``iterations`` rounds (at least 1), from 1.0 or ``initial`` ranks."""
+    """``title, rank`` after ``iterations`` rounds (at least 1), from 1.0 or ``initial`` ranks.
+
+    A single round is one plan; longer runs prepare the graph once."""
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    prepared = graph if isinstance(graph, RankGraph) else prepare(graph)
+    prepared = graph if isinstance(graph, RankGraph) else prepare(graph, materialize=iterations > 1)
     state = None
     for _, state in iterate(prepared, iterations, d, initial):
         pass
@@ -173,7 +252,7 @@ def pagerank(
 
 def pagerank_history(graph: LinkGraph | RankGraph, iterations: int = 1, d: float = DAMPING) -> DataFrame:
     """``iteration, title, rank`` for every iteration 1..iterations."""
-    prepared = graph if isinstance(graph, RankGraph) else prepare(graph)
+    prepared = graph if isinstance(graph, RankGraph) else prepare(graph, materialize=iterations > 1)
     parts = [
         state.select(F.lit(i).cast("int").alias("iteration"), "title", "rank")
         for i, state in iterate(prepared, iterations, d)

@@ -81,3 +81,25 @@ def test_table_versions_stay_readable(spark, small_dir, scratch):
     assert sorted(r.title for r in store.read(1).collect()) == ["A"]
     assert sorted(r.title for r in store.read().collect()) == ["A", "B"]
     assert store.read().where(F.col("title") == "B").count() == 1
+
+
+def test_salted_sources_give_the_same_ranks(dump_graph):
+    from linkrank.operators.rank import prepare
+
+    plain = {r.title: r.rank for r in pagerank(dump_graph, 3).collect()}
+    salted_graph = prepare(dump_graph, hot_fanout=1)
+    assert salted_graph.vertices.where(F.col("salts") > 1).count() > 0
+    salted = {r.title: r.rank for r in pagerank(salted_graph, 3).collect()}
+    for title, rank in plain.items():
+        assert salted[title] == pytest.approx(rank, rel=1e-12)
+
+
+def test_iteration_moves_no_edges(dump_graph):
+    from linkrank.operators.rank import prepare, seed_state, step
+
+    prepared = prepare(dump_graph)
+    plan = step(prepared, seed_state(prepared).checkpoint(eager=True))._jdf.queryExecution().executedPlan().toString()
+    edge_scans = plan.count("Scan ExistingRDD[src")
+    assert edge_scans == 1
+    assert "Exchange hashpartitioning(src" in plan  # only the rank state is repartitioned
+    assert plan.count("Exchange hashpartitioning(src") == 1
