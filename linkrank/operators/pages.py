@@ -7,7 +7,7 @@ a title stay separate rows here; graph and index operators merge them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions import markup
@@ -57,16 +57,25 @@ def page_nodes(dump: DataFrame) -> DataFrame:
     return page_titles(dump).groupBy("title").agg(F.count(F.lit(1)).alias("lines"))
 
 
+def line_digest(value: Column) -> Column:
+    """SHA-256 of a line: a fixed 32-byte stand-in for the whole line when lines
+    are grouped or counted by value, so shuffles carry digests, not page text.
+    Two different lines sharing a digest is not a practical concern."""
+    return F.unhex(F.sha2(value, 256))
+
+
 def repeated_titles(dump: DataFrame) -> DataFrame:
-    """Titles carried by two or more page lines, with how their lines differ."""
+    """Titles carried by two or more page lines, with how their lines differ.
+
+    Distinct values are counted by digest."""
     value = F.col("value")
     return (
         dump.where(markup.is_page(value))
-        .select(markup.title_of(value).alias("title"), "line_id", "value")
+        .select(markup.title_of(value).alias("title"), "line_id", line_digest(value).alias("digest"))
         .groupBy("title")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.count_distinct("value").alias("distinct_values"),
+            F.count_distinct("digest").alias("distinct_values"),
             F.min("line_id").alias("first_line_id"),
             F.max("line_id").alias("last_line_id"),
         )
@@ -98,7 +107,7 @@ def dump_file_summary(dump: DataFrame) -> DataFrame:
     A copy is a line whose value already occurred at a smaller ``line_id``
     anywhere. Each distinct value has exactly one first occurrence, so copies
     per file = lines per file - first occurrences per file; the first
-    occurrences come from one ``min_by`` aggregate keyed by value.
+    occurrences come from one ``min_by`` aggregate keyed by the line's digest.
     """
     per_file = dump.groupBy("dump_file").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -107,7 +116,7 @@ def dump_file_summary(dump: DataFrame) -> DataFrame:
         F.max("fetched_at").alias("last_fetched"),
     )
     firsts = (
-        dump.groupBy("value")
+        dump.groupBy(line_digest(F.col("value")).alias("digest"))
         .agg(F.min_by("dump_file", "line_id").alias("dump_file"))
         .groupBy("dump_file")
         .agg(F.count(F.lit(1)).alias("firsts"))
