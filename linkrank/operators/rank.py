@@ -240,10 +240,12 @@ def pagerank(
 ) -> DataFrame:
     """``title, rank`` after ``iterations`` rounds (at least 1), from 1.0 or ``initial`` ranks.
 
-    A single round is one plan; longer runs prepare the graph once."""
+    The graph is parsed and checkpointed once, also for a single round:
+    that is cheaper than letting one long plan re-read the input for its
+    nodes, its edges and its totals."""
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    prepared = graph if isinstance(graph, RankGraph) else prepare(graph, materialize=iterations > 1)
+    prepared = graph if isinstance(graph, RankGraph) else prepare(graph)
     state = None
     for _, state in iterate(prepared, iterations, d, initial):
         pass
@@ -252,7 +254,7 @@ def pagerank(
 
 def pagerank_history(graph: LinkGraph | RankGraph, iterations: int = 1, d: float = DAMPING) -> DataFrame:
     """``iteration, title, rank`` for every iteration 1..iterations."""
-    prepared = graph if isinstance(graph, RankGraph) else prepare(graph, materialize=iterations > 1)
+    prepared = graph if isinstance(graph, RankGraph) else prepare(graph)
     parts = [
         state.select(F.lit(i).cast("int").alias("iteration"), "title", "rank")
         for i, state in iterate(prepared, iterations, d)

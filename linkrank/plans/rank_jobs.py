@@ -26,24 +26,21 @@ def pagerank(spark: SparkSession, folder: str, iterations: int = 1) -> DataFrame
 
 def rank_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """``src, dst, edges, contribution`` of the first iteration from seed ranks."""
-    graph = R.prepare(dump_graph(spark, folder), materialize=False)
+    graph = R.prepare(dump_graph(spark, folder))
     return R.contributions(graph, R.seed_state(graph))
 
 
 def accumulate_rank(spark: SparkSession, folder: str) -> DataFrame:
     """``title, partial_rank`` of the first iteration, before dangling rank is shared."""
-    graph = R.prepare(dump_graph(spark, folder), materialize=False)
+    graph = R.prepare(dump_graph(spark, folder))
     return R.accumulate(graph, R.seed_state(graph)).select("title", "partial_rank")
 
 
 def dangling_mass(spark: SparkSession, folder: str, iterations: int = 0) -> DataFrame:
     """One row ``n, dangling, mass`` for the ranks after ``iterations`` rounds (0: seed ranks)."""
-    if iterations == 0:
-        graph = R.prepare(dump_graph(spark, folder), materialize=False)
-        state = R.seed_state(graph)
-    else:
-        graph = R.prepare(dump_graph(spark, folder))
-        state = None
+    graph = R.prepare(dump_graph(spark, folder))
+    state = R.seed_state(graph)
+    if iterations > 0:
         for _, state in R.iterate(graph, iterations):
             pass
     return state.agg(
@@ -55,11 +52,10 @@ def dangling_mass(spark: SparkSession, folder: str, iterations: int = 0) -> Data
 
 def redistribute_dangling(spark: SparkSession, folder: str) -> DataFrame:
     """``title, partial_rank, share, rank``: one full iteration from seed ranks."""
-    graph = R.prepare(dump_graph(spark, folder), materialize=False)
-    partial = R.accumulate(graph, R.seed_state(graph))
-    share = partial.agg(
-        (F.lit(R.DAMPING) * F.count_if(F.col("out_degree") == 0) / F.count(F.lit(1))).alias("share")
-    )
+    graph = R.prepare(dump_graph(spark, folder))
+    seed = R.seed_state(graph)
+    partial = R.accumulate(graph, seed)
+    share = R.dangling_share(seed)
     return partial.crossJoin(F.broadcast(share)).select(
         "title", "partial_rank", "share", (F.col("partial_rank") + F.col("share")).alias("rank")
     )
