@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.operators import drift as D
 from linkrank.operators import keyed as K
+from linkrank.operators.rank import pagerank
+from linkrank.operators.terms import distinct_postings
+from linkrank.plans.common import dump_graph, dump_pages
 from linkrank.session import scratch_dir
 from linkrank.sources import tables
 from linkrank.sources.keyed_store import KeyedStore
@@ -123,3 +127,15 @@ def table_scan_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return K.batch_key_conflicts(tables.table_changes(spark, folder))
+
+
+def rank_table_drift(spark: SparkSession, folder: str, iterations: int = 1) -> DataFrame:
+    """Titles whose stored rank (from rank lines) differs from PageRank over the dump."""
+    stored = K.rank_table(tables.rank_lines(spark, folder))
+    return D.rank_drift(stored, pagerank(dump_graph(spark, folder), iterations))
+
+
+def index_table_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings that an index built from the dump would add to or remove from the stored index."""
+    stored = K.index_table(tables.index_lines(spark, folder))
+    return D.index_drift(stored, distinct_postings(dump_pages(spark, folder)))
