@@ -164,6 +164,27 @@ def last_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+DECISION_COLUMNS = ["row_key", "op", "value", "changed_at", "change_id"]
+
+
+def merge_decisions(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """``row_key, op, value, changed_at, change_id``: per key, the change with the
+    latest ``changed_at`` (ties: larger ``change_id``) among what a table already
+    holds and ``incoming``.
+
+    A table keeps deletes as tombstones in this form, so a late put older than
+    a delete cannot bring the key back, and merging the same changes twice
+    gives the same table."""
+    rows = incoming.select(*DECISION_COLUMNS)
+    if current is not None:
+        rows = current.select(*DECISION_COLUMNS).unionByName(rows)
+    return (
+        rows.groupBy("row_key")
+        .agg(F.max_by(F.struct("op", "value", "changed_at", "change_id"), change_order()).alias("w"))
+        .select("row_key", "w.op", "w.value", "w.changed_at", "w.change_id")
+    )
+
+
 def apply_changes(changes: DataFrame, base: DataFrame | None = None) -> DataFrame:
     """``target, row_key, value, changed_at, change_id``: table contents after the changes.
 

@@ -65,23 +65,25 @@ def load_index_table(
 def apply_table_changes(spark: SparkSession, folder: str, tables_dir: str | None = None) -> DataFrame:
     """Apply logged puts and deletes to both keyed tables under ``tables_dir``.
 
-    Each target is a versioned table; the current contents are the base and
-    the result is committed as a new complete version, so rerunning the same
-    changes commits the same contents. Skipped changes go to
-    ``tables_dir/_quarantine``. Returns ``target, row_key, value, changed_at, change_id``."""
+    Each target is a versioned table that keeps, per key, the change that
+    decided it (deletes as tombstones). The logged changes are merged into
+    the current version by ``changed_at`` and ``change_id`` and committed as
+    a new complete version, so late changes take their place and rerunning
+    the same changes commits the same contents. Skipped changes go to
+    ``tables_dir/_quarantine``. Returns ``target, row_key, value, changed_at,
+    change_id`` of the surviving keys."""
     tables_dir = tables_dir or scratch_dir(spark, "keyed-tables")
     changes = tables.table_changes(spark, folder)
     K.quarantine_changes(changes).write.mode("overwrite").parquet(f"{tables_dir}/_quarantine")
-    stores = {t: KeyedStore(spark, f"{tables_dir}/{t}", "row_key") for t in ("ranks", "index")}
-    bases = [s.read() for s in stores.values()]
-    base = None
-    for target, current in zip(stores, bases):
-        if current is not None:
-            part = current.select(F.lit(target).alias("target"), "row_key", "value", "changed_at", "change_id")
-            base = part if base is None else base.unionByName(part)
-    result = K.apply_changes(changes, base).checkpoint(eager=True)
-    for target, store in stores.items():
-        store.write(result.where(F.col("target") == target).drop("target"))
+    decided = K.last_changes(changes).checkpoint(eager=True)
+    result = None
+    for target in ("ranks", "index"):
+        store = KeyedStore(spark, f"{tables_dir}/{target}", "row_key")
+        store.write(K.merge_decisions(store.read(), decided.where(F.col("target") == target)))
+        visible = store.read().where(F.col("op") == "put").select(
+            F.lit(target).alias("target"), "row_key", "value", "changed_at", "change_id"
+        )
+        result = visible if result is None else result.unionByName(visible)
     return result
 
 

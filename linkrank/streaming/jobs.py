@@ -80,7 +80,6 @@ ANSWER_SCHEMA = T.StructType(
         T.StructField("rank", T.DoubleType()),
     ]
 )
-DECISION_COLUMNS = ["row_key", "op", "value", "changed_at", "change_id"]
 
 
 def _pattern(name: str) -> str:
@@ -212,20 +211,6 @@ def stream_load_rank_files(
 # -------------------------------------------------------------- table changes
 
 
-def _merge_decisions(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Per key, the change with the latest ``changed_at`` (ties: larger ``change_id``).
-
-    Deletes stay as tombstones, so a late put older than a delete cannot
-    bring the key back."""
-    rows = incoming if current is None else current.select(*DECISION_COLUMNS).unionByName(incoming)
-    order = F.struct(F.col("changed_at").alias("at"), F.col("change_id").alias("id"))
-    return (
-        rows.groupBy("row_key")
-        .agg(F.max_by(F.struct("op", "value", "changed_at", "change_id"), order).alias("w"))
-        .select("row_key", "w.op", "w.value", "w.changed_at", "w.change_id")
-    )
-
-
 def stream_table_changes(
     spark: SparkSession,
     folder: str,
@@ -246,8 +231,8 @@ def stream_table_changes(
         log.write("quarantine", K.quarantine_changes(batch), batch_id)
         decided = K.last_changes(batch).persist()
         for target, store in stores.items():
-            incoming = decided.where(F.col("target") == target).select(*DECISION_COLUMNS)
-            store.write(_merge_decisions(store.read(), incoming))
+            incoming = decided.where(F.col("target") == target)
+            store.write(K.merge_decisions(store.read(), incoming))
         decided.unpersist()
 
     stream = file_stream(spark, folder, source_pattern, CHANGE_SCHEMA, files_per_batch)
