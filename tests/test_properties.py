@@ -103,3 +103,19 @@ def test_iteration_moves_no_edges(dump_graph):
     assert edge_scans == 1
     assert "Exchange hashpartitioning(src" in plan  # only the rank state is repartitioned
     assert plan.count("Exchange hashpartitioning(src") == 1
+
+
+def test_late_change_logs_merge_by_time(spark, scratch):
+    import datetime
+
+    schema = "change_id long, batch_id long, changed_at timestamp, target string, op string, row_key string, value string"
+    t = datetime.datetime(2026, 2, 1)
+    hour = datetime.timedelta(hours=1)
+    newer = [(10, 1, t, "ranks", "put", "A", "2.0"), (11, 1, t, "index", "delete", "the", None)]
+    older = [(1, 0, t - hour, "ranks", "put", "A", "1.0"), (2, 0, t - hour, "index", "put", "the", "X##")]
+    tables_dir = f"{scratch}/tables"
+    for i, rows in enumerate([newer, older]):
+        folder = f"{scratch}/log{i}"
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/table_changes.parquet")
+        result = {(r.target, r.row_key): r.value for r in table_jobs.apply_table_changes(spark, folder, tables_dir).collect()}
+        assert result == {("ranks", "A"): "2.0"}
