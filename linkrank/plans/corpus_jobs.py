@@ -18,6 +18,16 @@ from linkrank.operators.pages import page_lines
 from linkrank.operators.rank import pagerank
 
 
+def rank_dump(dump: DataFrame, iterations: int = 1) -> DataFrame:
+    """``title, rank`` after ``iterations`` PageRank rounds over the dump's link graph."""
+    return pagerank(G.LinkGraph.from_pages(page_lines(dump)), iterations)
+
+
+def index_dump(dump: DataFrame) -> DataFrame:
+    """``term, titles, pages``: the inverted index of the dump."""
+    return X.inverted_index(X.distinct_postings(page_lines(dump)))
+
+
 def search_dump(dump: DataFrame, word: str = "the", k: int = Q.DEFAULT_K, iterations: int = 1) -> DataFrame:
     """``position, title, rank``: the ``k`` best-ranked pages whose body holds ``word``."""
     pages = page_lines(dump)

@@ -19,6 +19,16 @@ def scan_page_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).where(F.col("value") != "")
 
 
+def scan_dump_text(spark: SparkSession, path: str) -> DataFrame:
+    """``line_id, dump_file, value``: a raw text dump (file, folder or glob), one line per row.
+
+    Every line is kept, so the quarantine jobs can report the ones that are
+    not pages. ``line_id`` grows with file and position and is unique."""
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"), F.input_file_name().alias("dump_file"), "value"
+    )
+
+
 def scan_kv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read part files as ``key, value``, split at the first tab."""
     return split_kv(spark.read.text(path))
