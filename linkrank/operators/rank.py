@@ -44,6 +44,7 @@ DAMPING = 0.85
 HOT_FACTOR = 4
 HOT_FLOOR = 100_000
 ADAPTIVE = "spark.sql.adaptive.enabled"
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
 @dataclass(frozen=True)
@@ -65,14 +66,20 @@ def _checkpoint_keeping_partitioning(frame: DataFrame) -> DataFrame:
     """Checkpoint ``frame`` so that later plans still see its hash partitioning.
 
     Adaptive execution reports an unknown partitioning for what it ran, so it
-    is switched off for the duration of this one write."""
+    is switched off for the duration of this one write. Without it, join
+    strategies would be picked from size estimates alone, so automatic
+    broadcasts are switched off too: the joins stay partition-wise, and only
+    the explicit broadcasts of one-row aggregates remain."""
     spark = frame.sparkSession
-    before = spark.conf.get(ADAPTIVE)
-    spark.conf.set(ADAPTIVE, "false")
+    settings = {ADAPTIVE: "false", BROADCAST_LIMIT: "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         return frame.checkpoint(eager=True)
     finally:
-        spark.conf.set(ADAPTIVE, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def prepare(
