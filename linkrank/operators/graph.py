@@ -65,17 +65,21 @@ class LinkGraph:
     row per distinct resolved pair with its multiplicity. ``parsed``, when
     known, is the one projection of the input (``title, targets``) that both
     are derived from, so that materializing the graph reads the input once.
+    ``links``, when known, counts every raw link per ``(src, dst)``, broken
+    ones included.
     """
 
     nodes: DataFrame
     edges: DataFrame
     parsed: DataFrame | None = None
+    checkpointed: bool = False
+    links: DataFrame | None = None
 
     @classmethod
     def from_pages(cls, pages: DataFrame) -> LinkGraph:
         parsed = pages.select("title", markup.link_targets(F.col("tail")).alias("targets"))
-        nodes, edges = cls._derive(parsed)
-        return cls(nodes, edges, parsed)
+        nodes, links = cls._derive(parsed)
+        return cls(nodes, resolve_links(links, nodes), parsed, links=links)
 
     @staticmethod
     def _derive(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -85,25 +89,26 @@ class LinkGraph:
             .groupBy("src", "dst")
             .agg(F.count(F.lit(1)).alias("links"))
         )
-        return nodes, resolve_links(links, nodes)
+        return nodes, links
 
     def materialized(self) -> LinkGraph:
         """The same graph with its parts checkpointed.
 
         The input is parsed once into ``title, targets`` (the bodies are
         dropped, so this is far smaller than the input); nodes and edges are
-        then derived from that and checkpointed in turn."""
+        then derived from that and checkpointed in turn. A graph that is
+        already materialized is returned as it is."""
+        if self.checkpointed:
+            return self
         if self.parsed is None:
             nodes = self.nodes.checkpoint(eager=True)
-            return LinkGraph(nodes, self.edges.checkpoint(eager=True))
+            return LinkGraph(nodes, self.edges.checkpoint(eager=True), checkpointed=True)
         parsed = self.parsed.checkpoint(eager=True)
-        nodes = parsed.select("title").distinct().checkpoint(eager=True)
-        links = (
-            parsed.select(F.col("title").alias("src"), F.explode("targets").alias("dst"))
-            .groupBy("src", "dst")
-            .agg(F.count(F.lit(1)).alias("links"))
-        )
-        return LinkGraph(nodes, resolve_links(links, nodes).checkpoint(eager=True))
+        nodes, links = self._derive(parsed)
+        nodes = nodes.checkpoint(eager=True)
+        links = links.checkpoint(eager=True)
+        edges = resolve_links(links, nodes).checkpoint(eager=True)
+        return LinkGraph(nodes, edges, checkpointed=True, links=links)
 
     @classmethod
     def from_links(cls, nodes: DataFrame, links: DataFrame) -> LinkGraph:

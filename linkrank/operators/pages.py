@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions import markup
+from linkrank.session import work_dir
 
 # Null fetch times count as the earliest when picking a page's latest version.
 EARLIEST_TEXT = "0001-01-01 00:00:00"
@@ -106,27 +107,39 @@ def dump_file_summary(dump: DataFrame) -> DataFrame:
 
     A copy is a line whose value already occurred at a smaller ``line_id``
     anywhere. Each distinct value has exactly one first occurrence, so copies
-    per file = lines per file - first occurrences per file; the first
-    occurrences come from one ``min_by`` aggregate keyed by the line's digest.
+    per file = lines per file - first occurrences per file. The dump is read
+    once: one aggregate by ``(digest, dump_file)``, checkpointed (it is far
+    smaller than the dump), feeds both the per-file totals and, per digest,
+    the file of its first occurrence.
     """
-    per_file = dump.groupBy("dump_file").agg(
+    value = F.col("value")
+    per_value = dump.groupBy(line_digest(value).alias("digest"), "dump_file").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(markup.is_page(F.col("value"))).alias("pages"),
+        F.count_if(markup.is_page(value)).alias("pages"),
         F.min("fetched_at").alias("first_fetched"),
         F.max("fetched_at").alias("last_fetched"),
+        F.min("line_id").alias("first_id"),
+    )
+    work_dir(dump.sparkSession)
+    per_value = per_value.checkpoint(eager=True)
+    per_file = per_value.groupBy("dump_file").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("pages").alias("pages"),
+        F.min("first_fetched").alias("first_fetched"),
+        F.max("last_fetched").alias("last_fetched"),
     )
     firsts = (
-        dump.groupBy(line_digest(F.col("value")).alias("digest"))
-        .agg(F.min_by("dump_file", "line_id").alias("dump_file"))
+        per_value.groupBy("digest")
+        .agg(F.min_by("dump_file", "first_id").alias("dump_file"))
         .groupBy("dump_file")
         .agg(F.count(F.lit(1)).alias("firsts"))
     )
     return per_file.join(firsts, "dump_file", "left").select(
         "dump_file",
-        "lines",
-        "pages",
-        (F.col("lines") - F.col("pages")).alias("rejected"),
-        (F.col("lines") - F.coalesce("firsts", F.lit(0))).alias("copies"),
+        F.col("lines").cast("long").alias("lines"),
+        F.col("pages").cast("long").alias("pages"),
+        (F.col("lines") - F.col("pages")).cast("long").alias("rejected"),
+        (F.col("lines") - F.coalesce("firsts", F.lit(0))).cast("long").alias("copies"),
         "first_fetched",
         "last_fetched",
     )

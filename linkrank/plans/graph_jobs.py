@@ -21,16 +21,14 @@ def extract_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def broken_links(spark: SparkSession, folder: str) -> DataFrame:
     """Link targets that match no page title, with occurrences and distinct sources."""
-    pages = dump_pages(spark, folder)
-    return G.broken_link_counts(G.link_counts(pages), G.page_nodes(pages))
+    graph = dump_graph(spark, folder)
+    return G.broken_link_counts(graph.links, graph.nodes)
 
 
 def graph_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row with the size and shape of the dump's link graph."""
-    pages = dump_pages(spark, folder)
-    links = G.link_counts(pages)
-    graph = G.LinkGraph(G.page_nodes(pages), G.resolve_links(links, G.page_nodes(pages)))
-    return graph.summary(links)
+    graph = dump_graph(spark, folder)
+    return graph.summary(graph.links)
 
 
 def dangling_pages(spark: SparkSession, folder: str) -> DataFrame:
