@@ -62,17 +62,33 @@ def term_frequency(pages: DataFrame) -> DataFrame:
     return term_occurrences(pages).groupBy("term", "title").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def tf_idf(pages: DataFrame, n_pages: DataFrame) -> DataFrame:
+def term_counts(pages: DataFrame) -> DataFrame:
+    """``term, title, tf`` for every term and page, plus one row with a null
+    ``term`` for each page line without terms.
+
+    One pass over the pages gives every statistic of the index, including
+    the pages that hold no term; it is aggregated per ``(term, title)``, so it
+    is far smaller than the bodies and is the thing to checkpoint."""
+    return (
+        pages.select(F.explode_outer(markup.terms_of(F.col("text"))).alias("term"), "title")
+        .groupBy("term", "title")
+        .agg(F.count(F.lit(1)).alias("tf"))
+    )
+
+
+def tf_idf(counts: DataFrame) -> DataFrame:
     """``term, title, tf, df, score`` with ``score = tf * ln(n / df) * 0.43``.
 
-    ``n_pages`` is a one-row frame with column ``n`` (distinct titles). The
-    one-row frame is broadcast; tf and df meet in a join on ``term``.
+    ``counts`` is :func:`term_counts` output; ``n`` is its number of distinct
+    titles, pages without terms included. ``n`` is a one-row aggregate
+    (broadcast); tf and df meet in a join on ``term``.
     """
-    tf = term_frequency(pages)
+    tf = counts.where(F.col("term").isNotNull())
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    n_pages = counts.agg(F.count_distinct("title").alias("n"))
     return (
         tf.join(df, "term")
-        .crossJoin(F.broadcast(n_pages.select("n")))
+        .crossJoin(F.broadcast(n_pages))
         .select(
             "term",
             "title",
@@ -116,27 +132,26 @@ def term_offsets(pages: DataFrame) -> DataFrame:
     )
 
 
-def index_summary(pages: DataFrame) -> DataFrame:
+def index_summary(counts: DataFrame) -> DataFrame:
     """One row: tokens, postings, terms, empty_pages, hot_term, hot_pages.
 
-    Every part is a one-row global aggregate; the cross joins are bounded.
+    ``counts`` is :func:`term_counts` output. Every part is a one-row global
+    aggregate; the cross joins that put them side by side are bounded.
     """
-    lines = pages.select("title", markup.terms_of(F.col("text")).alias("terms"))
-    tokens = lines.agg(F.coalesce(F.sum(F.size("terms")), F.lit(0)).cast("long").alias("tokens"))
-    empty = (
-        lines.groupBy("title")
-        .agg(F.max(F.size("terms")).alias("most"))
-        .agg(F.count_if(F.col("most") == 0).alias("empty_pages"))
-    )
-    df = document_frequency(
-        lines.select(F.explode(F.array_distinct("terms")).alias("term"), "title").distinct()
-    )
+    present = counts.where(F.col("term").isNotNull())
+    df = present.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     stats = df.agg(
         F.coalesce(F.sum("df"), F.lit(0)).cast("long").alias("postings"),
         F.count(F.lit(1)).alias("terms"),
         F.min_by("term", F.struct((-F.col("df")).alias("d"), F.col("term").alias("t"))).alias("hot_term"),
         F.coalesce(F.max("df"), F.lit(0)).cast("long").alias("hot_pages"),
     )
+    tokens = present.agg(F.coalesce(F.sum("tf"), F.lit(0)).cast("long").alias("tokens"))
+    empty = (
+        counts.groupBy("title")
+        .agg(F.max(F.col("term").isNotNull()).alias("has_terms"))
+        .agg(F.count_if(~F.col("has_terms")).alias("empty_pages"))
+    )
     return (
         tokens.crossJoin(F.broadcast(stats))
         .crossJoin(F.broadcast(empty))

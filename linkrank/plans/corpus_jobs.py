@@ -46,5 +46,5 @@ def corpus_summary(dump: DataFrame) -> DataFrame:
     links = G.link_counts(pages)
     nodes = G.page_nodes(pages)
     graph = G.LinkGraph(nodes, G.resolve_links(links, nodes)).summary(links)
-    index = X.index_summary(pages)
+    index = X.index_summary(X.term_counts(pages))
     return graph.crossJoin(F.broadcast(index))

@@ -18,8 +18,7 @@ def test_inverted_index(golden_pages):
 
 
 def test_tf_idf(spark, golden_pages):
-    n = spark.createDataFrame([(5,)], "n long")
-    scores = {(r.term, r.title): r.score for r in X.tf_idf(golden_pages, n).collect()}
+    scores = {(r.term, r.title): r.score for r in X.tf_idf(X.term_counts(golden_pages)).collect()}
     assert scores[("apple", "D")] == pytest.approx(0.439310036, abs=1e-9)
     assert scores[("apple", "A")] == pytest.approx(0.219655018, abs=1e-9)
     assert scores[("apple", "D")] == pytest.approx(2 * math.log(5 / 3) * 0.43)
@@ -41,7 +40,7 @@ def test_entities_and_apostrophes(spark):
 
 
 def test_index_summary(golden_pages):
-    row = X.index_summary(golden_pages).first()
+    row = X.index_summary(X.term_counts(golden_pages)).first()
     assert row.terms == 10
     assert row.hot_term == "C" and row.hot_pages == 3
     assert row.empty_pages == 0
