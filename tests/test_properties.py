@@ -119,3 +119,13 @@ def test_late_change_logs_merge_by_time(spark, scratch):
         spark.createDataFrame(rows, schema).write.parquet(f"{folder}/table_changes.parquet")
         result = {(r.target, r.row_key): r.value for r in table_jobs.apply_table_changes(spark, folder, tables_dir).collect()}
         assert result == {("ranks", "A"): "2.0"}
+
+
+def test_uncommitted_version_is_invisible_and_replaced(spark, scratch):
+    store = KeyedStore(spark, f"{scratch}/store", "title")
+    store.write(spark.createDataFrame([("A", 1.0)], "title string, rank double"))
+    # A run that stopped after writing version 2 but before committing it.
+    spark.createDataFrame([("Z", 9.0)], "title string, rank double").write.parquet(f"{scratch}/store/v000002")
+    assert [r.title for r in store.read().collect()] == ["A"]
+    store.write(spark.createDataFrame([("B", 2.0)], "title string, rank double"))
+    assert [r.title for r in store.read().collect()] == ["B"]
