@@ -97,3 +97,27 @@ def search_misses(requests: DataFrame, postings: DataFrame) -> DataFrame:
         | (F.coalesce("k", F.lit(DEFAULT_K)) <= 0)
     )
     return flagged.where(miss).groupBy("query").agg(F.count_distinct("request_id").alias("requests"))
+
+
+def hit_depth(requests: DataFrame, postings: DataFrame) -> DataFrame:
+    """``request_id, query, k, matches, returned`` for every distinct request.
+
+    ``matches`` is how many pages hold the query as a term (every page has a
+    rank, so all of them are candidates); ``returned`` is how many of them a
+    request for ``k`` hits gets. Matches are counted once per distinct query
+    on flat postings, then joined to the requests."""
+    unique = distinct_requests(requests).select(
+        "request_id", "query", F.coalesce("k", F.lit(DEFAULT_K)).alias("k")
+    )
+    matches = (
+        query_postings(postings, unique)
+        .groupBy("query")
+        .agg(F.count(F.lit(1)).alias("matches"))
+    )
+    return unique.join(matches, "query", "left").select(
+        "request_id",
+        "query",
+        F.col("k").cast("int").alias("k"),
+        F.coalesce("matches", F.lit(0)).cast("long").alias("matches"),
+        F.least(F.greatest(F.col("k"), F.lit(0)).cast("long"), F.coalesce("matches", F.lit(0))).cast("long").alias("returned"),
+    )

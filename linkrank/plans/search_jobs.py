@@ -75,3 +75,9 @@ def search_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
     requests = tables.search_requests(spark, folder)
     hits = stored_hits(index, ranks, requests, Q.deepest_request(requests))
     return Q.answer_requests(hits, requests)
+
+
+def search_hit_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """``request_id, query, k, matches, returned``: how deep each request's result list could go."""
+    pages = dump_pages(spark, folder)
+    return Q.hit_depth(tables.search_requests(spark, folder), X.distinct_postings(pages))
