@@ -33,3 +33,8 @@ def test_key_lookup_reaches_parquet_scan(spark, small_dir, scratch):
     plan = physical(found)
     assert "PushedFilters: [In(term" in plan or "PushedFilters: [IsNotNull(term), In(term" in plan
     assert {r.term for r in found.collect()} <= {"the", "The"}
+
+
+def test_top_k_per_query_is_limited_before_the_shuffle(spark, small_dir):
+    plan = physical(search_jobs.search_top_k(spark, small_dir))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
