@@ -32,38 +32,47 @@ def graph_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dangling_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages with no resolved out-link; their rank is pooled and shared by every page."""
     return dump_graph(spark, folder).dangling_pages()
 
 
 def out_degree(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolved out-links per page, repeats and self-links included, 0 for dangling pages."""
     return dump_graph(spark, folder).out_degree()
 
 
 def in_degree(spark: SparkSession, folder: str) -> DataFrame:
+    """Incoming resolved links per page and how many distinct pages they come from."""
     return dump_graph(spark, folder).in_degree()
 
 
 def orphan_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages no other page links to (self-links do not count), with their out-degree."""
     return dump_graph(spark, folder).orphan_pages()
 
 
 def self_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages that link to themselves and how many times."""
     return dump_graph(spark, folder).self_links()
 
 
 def adjacency_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's sorted out-links with seed rank 1.0, the input of a ranking run."""
     return dump_graph(spark, folder).adjacency_lists()
 
 
 def scan_edge_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved edge file lines read back as source and target, without marker lines."""
     return S.scan_edge_text(tables.edge_lines(spark, folder))
 
 
 def scan_graph_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved graph file lines read back as title, rank and links, without the root line."""
     return S.scan_graph_text(tables.graph_lines(spark, folder))
 
 
 def saved_graph_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Problems in saved graph files: malformed lines, unreadable ranks, links to absent pages."""
     return S.saved_graph_check(tables.graph_lines(spark, folder))
 
 

@@ -22,10 +22,12 @@ def scan_kv_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_rank_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank file lines that cannot be loaded, with the first rule they fail."""
     return K.quarantine_rank_lines(tables.rank_lines(spark, folder))
 
 
 def quarantine_index_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Index file lines that cannot be loaded or whose title lists are malformed."""
     return K.quarantine_index_lines(tables.index_lines(spark, folder))
 
 
@@ -128,6 +130,7 @@ def table_scan_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys changed more than once in one load batch, flagging ties that time cannot order."""
     return K.batch_key_conflicts(tables.table_changes(spark, folder))
 
 

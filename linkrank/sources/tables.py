@@ -44,24 +44,30 @@ def dump_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def edge_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of saved edge files."""
     return read_table(spark, folder, EDGE_LINES)
 
 
 def graph_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of saved graph files."""
     return read_table(spark, folder, GRAPH_LINES)
 
 
 def rank_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of saved rank files."""
     return read_table(spark, folder, RANK_LINES)
 
 
 def index_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of saved index files."""
     return read_table(spark, folder, INDEX_LINES)
 
 
 def search_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged search requests."""
     return read_table(spark, folder, SEARCH_REQUESTS)
 
 
 def table_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged puts and deletes against the keyed tables."""
     return read_table(spark, folder, TABLE_CHANGES)
