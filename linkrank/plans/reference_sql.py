@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the jobs, one ``<query>.sql`` file per query in ``sql/``.
+"""DuckDB reference SQL for the jobs, one ``<job>.sql`` file per job beside the job modules.
 
 Each file states, over the raw Parquet tables registered as views under
 their names, what the job of the same name returns. Tests run both and
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-SQL_DIR = Path(__file__).with_name("sql")
+SQL_DIR = Path(__file__).parent
 
 
 def reference_sql(name: str) -> str:
