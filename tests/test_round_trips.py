@@ -90,3 +90,14 @@ def test_text_dump_gives_the_same_ranks(spark, small_dir, scratch):
     for title, rank in from_table.items():
         assert from_text[title] == pytest.approx(rank, rel=1e-12)
     assert index_dump(scan_dump_text(spark, f"{scratch}/dump")).count() == index_dump(single_lines).count()
+
+
+def test_command_line_runs_a_job(spark, small_dir, scratch):
+    from linkrank.__main__ import jobs, main
+    from linkrank.plans.search_jobs import search_one_word
+
+    assert {"pagerank", "search_one_word", "build_inverted_index", "stream_link_graph"} <= set(jobs())
+    main(["search_one_word", small_dir, f"{scratch}/out", "--word", "the", "--iterations", "2"])
+    saved = spark.read.parquet(f"{scratch}/out").orderBy("position").collect()
+    expected = search_one_word(spark, small_dir, word="the", iterations=2).orderBy("position").collect()
+    assert [(r.position, r.title) for r in saved] == [(r.position, r.title) for r in expected]
