@@ -1,7 +1,7 @@
 """Run one job from the command line and save its result as Parquet.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/work \\
-        -m linkrank pagerank hdfs:///data/wiki hdfs:///out/ranks --iterations 10
+    spark-submit --py-files linkrank.zip --conf spark.checkpoint.dir=hdfs:///shared/work \\
+        linkrank/__main__.py pagerank hdfs:///data/wiki hdfs:///out/ranks --iterations 10
 
 or ``python -m linkrank ...`` with a local Spark. ``JOB`` is any job function
 of ``linkrank.plans`` or ``linkrank.streaming.jobs`` that takes
