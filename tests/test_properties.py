@@ -129,3 +129,23 @@ def test_uncommitted_version_is_invisible_and_replaced(spark, scratch):
     assert [r.title for r in store.read().collect()] == ["A"]
     store.write(spark.createDataFrame([("B", 2.0)], "title string, rank double"))
     assert [r.title for r in store.read().collect()] == ["B"]
+
+
+def test_sort_by_rank_positions_follow_the_order(spark, small_dir):
+    rows = rank_jobs.sort_by_rank(spark, small_dir).orderBy("position").collect()
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+    expected = sorted(rows, key=lambda r: (-r.rank, r.title.encode("utf-8")))
+    assert [r.title for r in rows] == [r.title for r in expected]
+
+
+def test_rank_pages_writes_lines_in_position_order(spark, small_dir, scratch):
+    ranked = rank_jobs.rank_pages(spark, small_dir, 2, out_dir=f"{scratch}/ranks").orderBy("position").collect()
+    ranks = [r.rank for r in ranked]
+    assert all(a >= b - 1e-9 * max(abs(a), abs(b)) for a, b in zip(ranks, ranks[1:]))
+    import glob
+
+    written = []
+    for part in sorted(glob.glob(f"{scratch}/ranks/part-*")):
+        with open(part, encoding="utf-8") as lines:
+            written += [line.rstrip("\n").split("\t")[0] for line in lines]
+    assert written == [r.title for r in ranked if "\t" not in r.title and "\n" not in r.title and "\r" not in r.title]
