@@ -9,11 +9,14 @@ With N nodes, damping d and out(u) the number of edges leaving u::
 Ranks sum to N.
 
 Layout. The graph is prepared once: each distinct edge carries its weight
-``links / out(src)`` and is hash-partitioned by ``(src, salt)``, then
-checkpointed. An iteration moves only the rank state (one row per node) to
-the edges, never the edges to the state: the state is repartitioned the same
-way and joined partition by partition, and the only other shuffle is the sum
-of contributions by target, which Spark combines map-side first.
+``links / out(src)`` and is hash-partitioned by ``(src, salt)``; the nodes are
+hash-partitioned by title. Both are cached (memory, then disk), which keeps
+their partitioning visible to later plans; a lost block is recomputed from the
+checkpointed graph. An iteration moves only the rank state (one row per node)
+to the edges, never the edges to the state: the state is repartitioned the
+same way and joined partition by partition, and the only other shuffle is the
+sum of contributions by target, which Spark combines map-side first and joins
+to the cached nodes in place.
 
 Skew. A source with a very large fan-out would put all its edges in one
 task. Such a source gets ``salts > 1``: its edges are spread over that many
@@ -22,8 +25,8 @@ The copies cost one row each, so the state that moves stays about N rows.
 
 Scalars. N and D are computed inside the plan as a one-row aggregate that is
 broadcast (its size is fixed), so an iteration needs no round trip through
-the driver. Every state except the last is checkpointed, which keeps the
-plan the same size however many iterations run.
+the driver. Every state is checkpointed, which keeps the plan the same size
+however many iterations run and lets a run survive lost executors.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,17 +47,16 @@ DAMPING = 0.85
 # partition's share of edges is split over several salts.
 HOT_FACTOR = 4
 HOT_FLOOR = 100_000
-ADAPTIVE = "spark.sql.adaptive.enabled"
-BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
 @dataclass(frozen=True)
 class RankGraph:
     """A link graph prepared for ranking.
 
-    ``vertices``: ``title, out_degree, salts``. ``edges``: ``src, salt, dst,
-    links, weight`` with ``weight = links / out_degree(src)``, partitioned by
-    ``(src, salt)`` into ``partitions`` parts when materialized.
+    ``vertices``: ``title, out_degree, salts``, partitioned by ``title``.
+    ``edges``: ``src, salt, dst, links, weight`` with ``weight = links /
+    out_degree(src)``, partitioned by ``(src, salt)``. Both have
+    ``partitions`` parts and are cached when materialized.
     """
 
     vertices: DataFrame
@@ -61,25 +64,11 @@ class RankGraph:
     partitions: int
     materialized: bool
 
-
-def _checkpoint_keeping_partitioning(frame: DataFrame) -> DataFrame:
-    """Checkpoint ``frame`` so that later plans still see its hash partitioning.
-
-    Adaptive execution reports an unknown partitioning for what it ran, so it
-    is switched off for the duration of this one write. Without it, join
-    strategies would be picked from size estimates alone, so automatic
-    broadcasts are switched off too: the joins stay partition-wise, and only
-    the explicit broadcasts of one-row aggregates remain."""
-    spark = frame.sparkSession
-    settings = {ADAPTIVE: "false", BROADCAST_LIMIT: "-1"}
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        return frame.checkpoint(eager=True)
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+    def release(self) -> None:
+        """Drop the cached vertices and edges; plans that still use them recompute them."""
+        if self.materialized:
+            self.vertices.unpersist()
+            self.edges.unpersist()
 
 
 def prepare(
@@ -118,7 +107,7 @@ def prepare(
         F.coalesce(salts, F.lit(1)).cast("int").alias("salts"),
     )
     if materialize:
-        vertices = vertices.checkpoint(eager=True)
+        vertices = _cached(vertices.repartition(parts, "title"))
     senders = vertices.where(F.col("out_degree") > 0).select(F.col("title").alias("src"), "out_degree", "salts")
     edges = graph.edges.join(senders, "src").select(
         "src",
@@ -128,10 +117,15 @@ def prepare(
         (F.col("links") / F.col("out_degree")).alias("weight"),
     )
     if materialize:
-        edges = _checkpoint_keeping_partitioning(edges.repartition(parts, "src", "salt"))
+        edges = _cached(edges.repartition(parts, "src", "salt"))
     return RankGraph(vertices, edges, parts, materialize)
 
 
+def _cached(frame: DataFrame) -> DataFrame:
+    """Cache ``frame`` in memory and on disk; the first plan that reads it fills the cache."""
+    return frame.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def seed_state(graph: RankGraph, initial: DataFrame | None = None) -> DataFrame:
     """``title, out_degree, salts, rank`` before the first iteration: 1.0, or ``initial`` ranks."""
     if initial is None:
@@ -167,15 +161,15 @@ def accumulate(graph: RankGraph, state: DataFrame, d: float = DAMPING) -> DataFr
     """``title, out_degree, salts, partial_rank``: ``(1 - d) + d * sum of r(u)/out(u)``
     over in-edges, for every node, including those nothing links to.
 
-    The sums are joined to the state itself, which a checkpointed state
-    keeps partitioned by title, so only the summed contributions move."""
+    The sums are joined to the cached vertices, which are partitioned by
+    title, so only the summed contributions move."""
     incoming = (
         graph.edges.join(_senders(graph, state), ["src", "salt"])
         .groupBy("dst")
         .agg(F.sum(F.col("weight") * F.col("rank")).alias("incoming"))
         .withColumnRenamed("dst", "title")
     )
-    return state.select("title", "out_degree", "salts").join(incoming, "title", "left").select(
+    return graph.vertices.join(incoming, "title", "left").select(
         "title",
         "out_degree",
         "salts",
@@ -212,9 +206,8 @@ Materialize = Callable[[DataFrame, int], DataFrame]
 
 
 def checkpointed(state: DataFrame, iteration: int) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the session's work folder,
-    keeping the state's partitioning by title for the next iteration."""
-    return _checkpoint_keeping_partitioning(state)
+    """Cut lineage with a reliable checkpoint in the session's work folder."""
+    return state.checkpoint(eager=True)
 
 
 def iterate(
@@ -224,17 +217,18 @@ def iterate(
     initial: DataFrame | None = None,
     materialize: Materialize = checkpointed,
     start: int = 0,
+    materialize_last: bool = False,
 ) -> Iterator[tuple[int, DataFrame]]:
     """Yield ``(i, state_i)`` for i = start+1 .. iterations.
 
     Every yielded state except the last has been materialized, so later
-    plans start from it."""
+    plans start from it; ``materialize_last`` materializes the last one too."""
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     state = seed_state(graph, initial)
     for i in range(start + 1, iterations + 1):
         state = step(graph, state, d)
-        if i < iterations:
+        if i < iterations or materialize_last:
             state = materialize(state, i)
         yield i, state
 
@@ -254,8 +248,10 @@ def pagerank(
         raise ValueError("iterations must be at least 1")
     prepared = graph if isinstance(graph, RankGraph) else prepare(graph)
     state = None
-    for _, state in iterate(prepared, iterations, d, initial):
+    for _, state in iterate(prepared, iterations, d, initial, materialize_last=True):
         pass
+    if prepared is not graph:
+        prepared.release()
     return state.select("title", "rank")
 
 
@@ -264,8 +260,10 @@ def pagerank_history(graph: LinkGraph | RankGraph, iterations: int = 1, d: float
     prepared = graph if isinstance(graph, RankGraph) else prepare(graph)
     parts = [
         state.select(F.lit(i).cast("int").alias("iteration"), "title", "rank")
-        for i, state in iterate(prepared, iterations, d)
+        for i, state in iterate(prepared, iterations, d, materialize_last=True)
     ]
+    if prepared is not graph:
+        prepared.release()
     history = parts[0]
     for part in parts[1:]:
         history = history.unionByName(part)

@@ -98,11 +98,16 @@ def test_iteration_moves_no_edges(dump_graph):
     from linkrank.operators.rank import prepare, seed_state, step
 
     prepared = prepare(dump_graph)
-    plan = step(prepared, seed_state(prepared).checkpoint(eager=True))._jdf.queryExecution().executedPlan().toString()
-    edge_scans = plan.count("Scan ExistingRDD[src")
-    assert edge_scans == 1
-    assert "Exchange hashpartitioning(src" in plan  # only the rank state is repartitioned
-    assert plan.count("Exchange hashpartitioning(src") == 1
+    out = step(prepared, seed_state(prepared).checkpoint(eager=True))
+    out.collect()
+    final = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    exchanges = [line.strip() for line in final.splitlines() if "Exchange hashpartitioning" in line]
+    # The cached edges and vertices are read in place: the only shuffles on
+    # their keys are the explicit repartitions (the senders, and the cached
+    # frames' own), never one Spark adds to move them again.
+    assert not [e for e in exchanges if ("(src" in e or "(title" in e) and "ENSURE_REQUIREMENTS" in e]
+    assert "InMemoryTableScan" in final
+    prepared.release()
 
 
 def test_late_change_logs_merge_by_time(spark, scratch):
