@@ -232,12 +232,20 @@ def index_delete_keys(changes: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ table algebra
 
 
-def table_upsert(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+def table_upsert(table: DataFrame, updates: DataFrame, key: str, order_by: str | Column | None = None) -> DataFrame:
     """Insert new keys, replace existing values, keep the rest.
 
-    ``updates`` must hold one row per key. Idempotent: upserting the same
-    updates twice gives the same table."""
-    return table.join(updates.select(key), key, "left_anti").unionByName(updates)
+    A key repeated among ``updates`` takes its row with the largest
+    ``order_by``; without ``order_by`` a repeated key is an error, because
+    nothing says which row should win. Idempotent: upserting the same updates
+    twice gives the same table."""
+    if order_by is not None:
+        updates = latest_per_key(updates, key, order_by)
+    else:
+        repeated = updates.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+        if repeated.limit(1).count():
+            raise ValueError(f"updates repeat a {key}; pass order_by to choose the winning row")
+    return table.join(updates.select(key), key, "left_anti").unionByName(updates.select(*table.columns))
 
 
 def table_delete_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:

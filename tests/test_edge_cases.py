@@ -141,3 +141,12 @@ def test_latest_change_decides(spark):
     assert rejected == {4: "bad_rank", 6: "null_value"}
     conflicts = {r.row_key: (r.changes, r.tied) for r in K.batch_key_conflicts(changes).collect()}
     assert conflicts == {"A": (3, True), "the": (2, True)}
+
+
+def test_upsert_with_repeated_keys_needs_an_order(spark):
+    table = spark.createDataFrame([("A", 1.0)], "title string, rank double")
+    updates = spark.createDataFrame([("B", 2.0, 1), ("B", 3.0, 2)], "title string, rank double, seq int")
+    with pytest.raises(ValueError):
+        K.table_upsert(table, updates.drop("seq"), "title")
+    result = {r.title: r.rank for r in K.table_upsert(table, updates, "title", order_by="seq").collect()}
+    assert result == {"A": 1.0, "B": 3.0}
