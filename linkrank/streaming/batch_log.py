@@ -39,9 +39,20 @@ class BatchLog:
         return rows if before is None else rows.where(F.col("batch") < before)
 
 
+# The file source skips a newly landed file whose modification time is more
+# than this older than the newest file it has seen. Files copied with their
+# original times must still be read, so the window is made long; the cost is
+# that the source remembers every file name it has taken.
+MAX_FILE_AGE = "36500d"
+
+
 def file_stream(spark: SparkSession, folder: str, file_pattern: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the rows of Parquet files named like ``file_pattern`` landing in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
+    reader = (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", file_pattern)
+        .option("maxFileAge", MAX_FILE_AGE)
+    )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -91,3 +91,20 @@ def test_stream_search_requests_answers_once(spark, small_dir, scratch):
                 os.link(os.path.join(scratch, part, name), os.path.join(landing, f"req-{part}-{name}"))
         answered = S.stream_search_requests(spark, landing, state_dir=state, source_pattern="req-*.parquet")
     assert rows(answered) == rows(search_jobs.search_stored_tables(spark, small_dir))
+
+
+def test_late_file_with_an_old_time_is_still_read(spark, small_dir, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    staged = land(spark, small_dir, "rank_lines", os.path.join(scratch, "staged"), 2)
+    state = os.path.join(scratch, "state")
+    for i, folder in enumerate(staged):
+        for name in os.listdir(folder):
+            if name.endswith(".parquet"):
+                target = os.path.join(landing, f"{i}-{name}")
+                os.link(os.path.join(folder, name), target)
+                if i == 1:
+                    os.utime(target, (0, 0))  # lands later, but carries a 1970 time
+        streamed = S.stream_load_rank_files(spark, landing, state_dir=state, source_pattern="*.parquet")
+    batch = table_jobs.load_rank_table(spark, small_dir, os.path.join(scratch, "table"))
+    assert [(t, r) for t, r, _ in rows(streamed)] == rows(batch)
