@@ -94,9 +94,17 @@ def _state(spark: SparkSession, state_dir: str | None, purpose: str) -> str:
 # ----------------------------------------------------------------- link graph
 
 
-def _latest_batch(rows: DataFrame) -> DataFrame:
-    """Rows of the newest batch in a log of full snapshots."""
-    newest = rows.agg(F.max("batch").alias("b")).first()["b"]
+BATCH_SCHEMA = T.StructType([T.StructField("written", T.LongType())])
+
+
+def _latest_snapshot(log: BatchLog, name: str, schema: T.StructType, before: int) -> DataFrame:
+    """Rows of the newest complete snapshot ``name`` written before batch ``before``.
+
+    Each snapshot is followed by a one-row marker, so an empty snapshot is
+    still found as the newest one."""
+    markers = log.read(f"{name}_written", BATCH_SCHEMA, before=before)
+    newest = markers.agg(F.max("batch").alias("b")).first()["b"]
+    rows = log.read(name, schema, before=before)
     return rows.where(F.col("batch") == newest) if newest is not None else rows.limit(0)
 
 
@@ -123,7 +131,7 @@ def stream_link_graph(
         new_titles = pages.select("title").distinct().join(known, "title", "left_anti").persist()
         targets = known.unionByName(new_titles).select(F.col("title").alias("dst"))
         arrived = new_titles.select(F.col("title").alias("dst"))
-        pending = _latest_batch(log.read("pending", LINK_SCHEMA, before=batch_id)).drop("batch")
+        pending = _latest_snapshot(log, "pending", LINK_SCHEMA, batch_id).drop("batch")
         edges = links.join(targets, "dst", "left_semi").unionByName(pending.join(arrived, "dst", "left_semi"))
         still_pending = (
             pending.join(arrived, "dst", "left_anti")
@@ -134,6 +142,7 @@ def stream_link_graph(
         log.write("nodes", new_titles, batch_id)
         log.write("edges", edges, batch_id)
         log.write("pending", still_pending, batch_id)
+        log.write("pending_written", batch.sparkSession.createDataFrame([(batch_id,)], BATCH_SCHEMA), batch_id)
         links.unpersist()
         new_titles.unpersist()
 

@@ -108,3 +108,27 @@ def test_late_file_with_an_old_time_is_still_read(spark, small_dir, scratch):
         streamed = S.stream_load_rank_files(spark, landing, state_dir=state, source_pattern="*.parquet")
     batch = table_jobs.load_rank_table(spark, small_dir, os.path.join(scratch, "table"))
     assert [(t, r) for t, r, _ in rows(streamed)] == rows(batch)
+
+
+def test_pending_links_are_released_once_and_not_kept(spark, scratch):
+    from tests.fixtures import dump_frame
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    state = os.path.join(scratch, "state")
+    rounds = [
+        ["<page><title>A</title><text>[[B]] [[B]]</text></page>"],
+        ["<page><title>B</title><text>x</text></page>"],
+        ["<page><title>C</title><text>[[A]] [[Z]]</text></page>"],
+    ]
+    for i, lines in enumerate(rounds):
+        frame = dump_frame(spark, lines)
+        frame.withColumn("line_id", F.col("line_id") + 10 * i).coalesce(1).write.parquet(os.path.join(scratch, f"r{i}"))
+        for name in os.listdir(os.path.join(scratch, f"r{i}")):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(scratch, f"r{i}", name), os.path.join(landing, f"{i}-{name}"))
+        edges = S.stream_link_graph(spark, landing, state_dir=state, source_pattern="*.parquet")
+    assert rows(edges) == [("A", "B", 2), ("C", "A", 1)]
+    pending = spark.read.parquet(os.path.join(state, "pending"))
+    newest = pending.agg(F.max("batch")).first()[0]
+    assert [(r.src, r.dst) for r in pending.where(F.col("batch") == newest).collect()] == [("C", "Z")]
