@@ -154,3 +154,41 @@ def test_rank_pages_writes_lines_in_position_order(spark, small_dir, scratch):
         with open(part, encoding="utf-8") as lines:
             written += [line.rstrip("\n").split("\t")[0] for line in lines]
     assert written == [r.title for r in ranked if "\t" not in r.title and "\n" not in r.title and "\r" not in r.title]
+
+
+def _power_iteration(nodes, links, iterations, d=0.85):
+    """PageRank by the recurrence, in plain Python, for checking."""
+    node_set = set(nodes)
+    edges = [(s, t) for s, t in links if s in node_set and t in node_set]
+    out = {n: 0 for n in nodes}
+    for s, _ in edges:
+        out[s] += 1
+    rank = {n: 1.0 for n in nodes}
+    for _ in range(iterations):
+        mass = sum(rank[n] for n in nodes if out[n] == 0)
+        incoming = {n: 0.0 for n in nodes}
+        for s, t in edges:
+            incoming[t] += rank[s] / out[s]
+        rank = {n: (1 - d) + d * incoming[n] + d * mass / len(nodes) for n in nodes}
+    return rank
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_random_graphs_match_power_iteration(spark, seed):
+    import random
+
+    from linkrank.operators.rank import prepare
+
+    rng = random.Random(seed)
+    nodes = [f"P{i}" for i in range(25)]
+    # Made-up links: repeats, self-links and targets that are not pages.
+    links = [(rng.choice(nodes[:18]), rng.choice(nodes + ["Missing", "p1"])) for _ in range(90)]
+    node_frame = spark.createDataFrame([(n,) for n in nodes], "title string")
+    link_frame = spark.createDataFrame(links, "src string, dst string")
+    graph = LinkGraph.from_links(node_frame, link_frame)
+    expected = _power_iteration(nodes, links, 4)
+    for prepared in (graph, prepare(graph, hot_fanout=2)):
+        got = {r.title: r.rank for r in pagerank(prepared, 4).collect()}
+        assert got.keys() == expected.keys()
+        for title, rank in expected.items():
+            assert got[title] == pytest.approx(rank, rel=1e-12)
