@@ -39,10 +39,11 @@ def accumulate_rank(spark: SparkSession, folder: str) -> DataFrame:
 def dangling_mass(spark: SparkSession, folder: str, iterations: int = 0) -> DataFrame:
     """One row ``n, dangling, mass`` for the ranks after ``iterations`` rounds (0: seed ranks)."""
     graph = R.prepare(dump_graph(spark, folder))
-    state = R.seed_state(graph)
+    state = R.seed_state(graph).checkpoint(eager=True)
     if iterations > 0:
-        for _, state in R.iterate(graph, iterations):
+        for _, state in R.iterate(graph, iterations, materialize_last=True):
             pass
+    graph.release()
     return state.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("out_degree") == 0).alias("dangling"),
@@ -76,7 +77,7 @@ def rank_change_per_iteration(spark: SparkSession, folder: str, iterations: int
     graph = R.prepare(dump_graph(spark, folder))
     previous = R.seed_state(graph).select("title", F.col("rank").alias("before"))
     rows = []
-    for i, state in R.iterate(graph, iterations):
+    for i, state in R.iterate(graph, iterations, materialize_last=True):
         moved = state.join(previous, "title").select("title", "rank", F.abs(F.col("rank") - F.col("before")).alias("change"))
         rows.append(
             moved.agg(
@@ -87,6 +88,7 @@ def rank_change_per_iteration(spark: SparkSession, folder: str, iterations: int
             )
         )
         previous = state.select("title", F.col("rank").alias("before"))
+    graph.release()
     result = rows[0]
     for row in rows[1:]:
         result = result.unionByName(row)
@@ -195,11 +197,11 @@ def restartable_pagerank(
         initial = store.read(done).select("title", "rank") if done else None
 
         def save(state: DataFrame, i: int) -> DataFrame:
+            """Commit iteration ``i`` as table version ``i`` and continue from what was written."""
             store.write(state)
             return store.read(i)
 
-        final = None
-        for i, final in R.iterate(graph, iterations, initial=initial, materialize=save, start=done):
+        for _ in R.iterate(graph, iterations, initial=initial, materialize=save, start=done, materialize_last=True):
             pass
-        save(final, iterations)
+        graph.release()
     return store.read(iterations).select("title", "rank", F.lit(iterations).cast("int").alias("completed"))
