@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import decontaminate, embedding_dedup, language_id, mixing, simhash_dedup, toxicity, url_reputation
+from linkrank.llm import chat, decontaminate, embedding_dedup, language_id, licenses, mixing, pii, simhash_dedup, toxicity, url_reputation
 from linkrank.sources.tables import read_table
 
 #: Weights of the sources in the mix, taken in turn, and the most a source may be repeated.
@@ -77,3 +77,23 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(docs, read_table(spark, folder, "labels").where(~held_out(3, 1)))
     scored = docs.select("doc_id", held_out(3, 1).alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score``: license wording in every document."""
+    docs = read_table(spark, folder, "documents")
+    return docs.select("doc_id", licenses.license_scan(F.col("text")).alias("found")).select("doc_id", "found.*")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id``, counts of confirmed emails, addresses, cards and phones, their digest, and all ``spans`` found."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = pii.with_personal_data(docs, pii.train(docs))
+    counts = [F.size(F.filter("confirmed", lambda s: s["kind"] == n)).cast("long").alias(f"n_{kind}") for n, kind in enumerate(pii.KINDS)]
+    digest = F.sha2(pii.spans_text(F.col("confirmed")), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, pii.spans_text(F.col("personal")).alias("spans"))
+
+
+def chat_turns(spark: SparkSession, folder: str) -> DataFrame:
+    """``conv_id, turn, role, rendered``: every conversation turn with its recovered speaker, in canonical form."""
+    return chat.rendered_turns(read_table(spark, folder, "conversations"))

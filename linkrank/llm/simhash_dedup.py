@@ -110,3 +110,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return marked.join(prints.join(first, "component").select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id"
     )
+
+
+def representatives(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3) -> DataFrame:
+    """One row of ``docs`` for each group of near-duplicates, columns unchanged: that of the smallest ``doc_id``.
+
+    Of repeated rows with that id one stays. Rows without an id stay, as nothing
+    tells which of them to keep."""
+    groups = near_duplicates(docs, doc_id, text, shingle, distance)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
+    named = docs.join(kept, F.col(doc_id) == F.col("_kept"), "left_semi").dropDuplicates([doc_id])
+    return named.unionByName(docs.where(F.col(doc_id).isNull()))
