@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions import markup
+from linkrank.session import work_dir
 
 
 def extract_links(pages: DataFrame) -> DataFrame:
@@ -114,9 +115,12 @@ class LinkGraph:
     def from_links(cls, nodes: DataFrame, links: DataFrame) -> LinkGraph:
         """From ``title`` nodes and raw ``src, dst`` links (repeats are repeated edges).
 
-        Links whose source or target is not a node are dropped."""
-        titles = nodes.select("title").distinct()
-        counted = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links"))
+        Links whose source or target is not a node are dropped. Nodes and
+        counted links are checkpointed, so that the joins can split the links
+        of a much-linked page over several tasks."""
+        work_dir(nodes.sparkSession)
+        titles = nodes.select("title").distinct().checkpoint()
+        counted = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links")).checkpoint()
         edges = resolve_links(counted, titles).join(
             titles.select(F.col("title").alias("src")), "src", "left_semi"
         )

@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from linkrank.session import work_dir
 
 
+#: Parts in which a group is thinned out before its rows meet.
+PARTS = 64
+
+
 def with_positions(frame: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add a 1-based ``bigint`` position following ``order`` (which must be total)."""
     work_dir(frame.sparkSession)
@@ -44,6 +48,18 @@ def top_k(frame: DataFrame, order: list[Column], k: int, name: str = "position")
     return best.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def top_per_group(frame: DataFrame, group: list[str], order: list[Column], depth: str, spread: str, name: str = "position") -> DataFrame:
+    """The first rows of each group, as many as its own column ``depth`` says, with a 1-based ``int`` position.
+
+    Each group is first thinned out in parts dealt by the column ``spread``, so
+    the task that numbers a group gets no more than ``PARTS`` times its depth."""
+    part = F.pmod(F.xxhash64(spread), F.lit(PARTS)).alias("part")
+    place = F.row_number().over(Window.partitionBy(*group, part).orderBy(*order))
+    thinned = frame.withColumn(name, place.cast("int")).where(F.col(name) <= F.col(depth))
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return thinned.withColumn(name, place.cast("int")).where(F.col(name) <= F.col(depth))
+
+
 def top_k_per_group(frame: DataFrame, group: list[str], order: list[Column], k: int, name: str = "position") -> DataFrame:
     """The first ``k`` rows of each group with a 1-based ``int`` position.
 

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.ordering import rank_desc_title_asc
-from linkrank.operators.order import top_k, top_k_per_group
+from linkrank.operators.order import top_k, top_k_per_group, top_per_group
 
 DEFAULT_K = 10
 _SINGLE_TERM = re.compile(r"[A-Za-z]+")
@@ -76,10 +76,19 @@ def answer_requests(hits_by_query: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def deepest_request(requests: DataFrame) -> int:
-    """The largest number of hits any request asks for (``k`` null means the default)."""
-    row = requests.agg(F.max(F.coalesce("k", F.lit(DEFAULT_K))).alias("k")).first()
-    return int(row["k"] or 0)
+def query_depths(requests: DataFrame) -> DataFrame:
+    """``query, depth``: the most hits any request for a query asks for (``k`` null means the default)."""
+    deepest = requests.groupBy("query").agg(F.max(F.coalesce("k", F.lit(DEFAULT_K))).alias("depth"))
+    return deepest.where(F.col("query").isNotNull() & (F.col("depth") > 0))
+
+
+def hits_for_requests(postings: DataFrame, ranks: DataFrame, requests: DataFrame, order: list[Column]) -> DataFrame:
+    """``query, position, title, rank``: for each query its best pages, as many as a request for it asks for.
+
+    ``postings`` holds ``term, title``; one deep request does not deepen the others."""
+    wanted = postings.withColumnRenamed("term", "query").join(query_depths(requests), "query")
+    hits = top_per_group(wanted.join(ranks.select("title", "rank"), "title"), ["query"], order, "depth", "title")
+    return hits.select("query", "position", "title", "rank")
 
 
 def search_misses(requests: DataFrame, postings: DataFrame) -> DataFrame:

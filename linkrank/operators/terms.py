@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkrank.functions import markup
+from linkrank.session import work_dir
 
 TF_IDF_FACTOR = 0.43  # fixed factor of the TF-IDF score; deliberately not 1 / ln 10
 
@@ -81,10 +82,12 @@ def tf_idf(counts: DataFrame) -> DataFrame:
 
     ``counts`` is :func:`term_counts` output; ``n`` is its number of distinct
     titles, pages without terms included. ``n`` is a one-row aggregate
-    (broadcast); tf and df meet in a join on ``term``.
+    (broadcast); tf and df meet in a join on ``term``. df is checkpointed, so
+    that the join can split the postings of a term found on most pages.
     """
+    work_dir(counts.sparkSession)
     tf = counts.where(F.col("term").isNotNull())
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")).checkpoint()
     n_pages = counts.agg(F.count_distinct("title").alias("n"))
     return (
         tf.join(df, "term")

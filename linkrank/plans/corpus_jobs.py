@@ -16,6 +16,7 @@ from linkrank.operators import search as Q
 from linkrank.operators import terms as X
 from linkrank.operators.pages import page_lines
 from linkrank.operators.rank import pagerank
+from linkrank.session import work_dir
 
 
 def rank_dump(dump: DataFrame, iterations: int = 1) -> DataFrame:
@@ -42,9 +43,9 @@ def corpus_summary(dump: DataFrame) -> DataFrame:
     no_in_link, max_in_degree, tokens, postings, terms, empty_pages,
     hot_term, hot_pages. Both halves are one-row aggregates.
     """
+    work_dir(dump.sparkSession)
     pages = page_lines(dump)
-    links = G.link_counts(pages)
-    nodes = G.page_nodes(pages)
-    graph = G.LinkGraph(nodes, G.resolve_links(links, nodes)).summary(links)
-    index = X.index_summary(X.term_counts(pages))
+    links = G.LinkGraph.from_pages(pages).materialized()
+    graph = links.summary(links.links)
+    index = X.index_summary(X.term_counts(pages).checkpoint())
     return graph.crossJoin(F.broadcast(index))

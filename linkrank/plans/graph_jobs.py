@@ -11,7 +11,7 @@ from linkrank.operators import saved as S
 from linkrank.plans.common import dump_graph, dump_pages
 from linkrank.session import scratch_dir
 from linkrank.sources import tables
-from linkrank.sources.text import scan_kv_text, write_text_lines
+from linkrank.sources.text import write_text_lines
 
 
 def extract_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,17 +101,15 @@ def edge_file_lines(graph: G.LinkGraph) -> tuple[DataFrame, DataFrame]:
 def build_link_graph(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Whole graph build: dump -> resolved multigraph -> edge files in ``out_dir``.
 
-    The earlier content of ``out_dir`` is replaced. Returns ``src, dst, links``
-    read back from the written files, so the result is what was saved."""
+    The earlier content of ``out_dir`` is replaced. Titles the files cannot hold
+    are listed in ``out_dir/_rejected``. Returns ``src, dst, links`` of every
+    edge, those of rejected titles included."""
     out_dir = out_dir or scratch_dir(spark, "edges")
-    lines, _ = edge_file_lines(dump_graph(spark, folder))
+    graph = dump_graph(spark, folder)
+    lines, rejected = edge_file_lines(graph)
     write_text_lines(lines, out_dir)
-    saved = scan_kv_text(spark, out_dir)
-    return (
-        saved.where((F.col("key") != S.ROOT) & (F.col("value") != S.ROOT))
-        .groupBy(F.col("key").alias("src"), F.col("value").alias("dst"))
-        .agg(F.count(F.lit(1)).alias("links"))
-    )
+    rejected.select("title").write.mode("overwrite").parquet(f"{out_dir}/_rejected")
+    return graph.edges.select("src", "dst", "links")
 
 
 def build_adjacency_graph(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

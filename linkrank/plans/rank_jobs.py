@@ -186,11 +186,19 @@ def restartable_pagerank(
     version and committed only once fully written, so a stopped run never
     leaves a half-written iteration and two iterations are never mixed. A
     rerun with the same ``state_dir`` starts after the newest committed
-    iteration (the graph is rebuilt from the dump; it is deterministic).
-    Returns ``title, rank, completed``."""
+    iteration (the graph is rebuilt from the dump; it is deterministic). The
+    state belongs to the dump it was computed from: with another dump the job
+    raises an error instead of mixing the two. Returns ``title, rank, completed``."""
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    store = KeyedStore(spark, state_dir or scratch_dir(spark, "pagerank-state"), "title")
+    state_dir = state_dir or scratch_dir(spark, "pagerank-state")
+    store = KeyedStore(spark, state_dir, "title")
+    lines = tables.dump_lines(spark, folder)
+    digest = lines.agg(F.count(F.lit(1)).alias("lines"), F.bit_xor(F.xxhash64("line_id", "value")).alias("digest"))
+    if not store.latest_version():
+        digest.write.mode("overwrite").parquet(f"{state_dir}/_input")
+    elif digest.first() != spark.read.parquet(f"{state_dir}/_input").first():
+        raise ValueError(f"the ranks saved in {state_dir} belong to another dump; choose another folder to start afresh")
     done = min(store.latest_version(), iterations)
     if done < iterations:
         graph = R.prepare(dump_graph(spark, folder))

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.functions.ordering import exact_rank_desc_title_asc
+from linkrank.functions.ordering import exact_rank_desc_title_asc, rank_desc_title_asc
 from linkrank.operators import keyed as K
 from linkrank.operators import search as Q
 from linkrank.operators import terms as X
 from linkrank.operators.graph import LinkGraph
-from linkrank.operators.order import top_k_per_group
 from linkrank.operators.rank import pagerank
 from linkrank.plans.common import dump_pages
 from linkrank.sources import tables
@@ -44,8 +43,7 @@ def answer_search_requests(spark: SparkSession, folder: str, iterations: int = 1
     """``request_id, position, title, rank`` for every logged request."""
     pages, ranks = _pages_and_ranks(spark, folder, iterations)
     requests = tables.search_requests(spark, folder)
-    depth = Q.deepest_request(requests)
-    hits = Q.search_top_k(X.distinct_postings(pages), ranks, requests, depth)
+    hits = Q.hits_for_requests(X.distinct_postings(pages), ranks, requests, rank_desc_title_asc())
     return Q.answer_requests(hits, requests)
 
 
@@ -55,17 +53,16 @@ def search_misses(spark: SparkSession, folder: str) -> DataFrame:
     return Q.search_misses(tables.search_requests(spark, folder), X.distinct_postings(pages))
 
 
-def stored_hits(index: DataFrame, ranks: DataFrame, requests: DataFrame, depth: int) -> DataFrame:
+def stored_hits(index: DataFrame, ranks: DataFrame, requests: DataFrame) -> DataFrame:
     """``query, position, title, rank`` from an index table and a rank table.
 
     The index rows of the logged queries are fetched by key, their titles
     deduplicated and joined to ranks; titles without a rank are omitted."""
     wanted = requests.select(F.col("query").alias("term")).where(F.col("term").isNotNull()).distinct()
     postings = K.table_lookup(index, wanted, "term").select(
-        F.col("term").alias("query"), F.explode(F.array_distinct("titles")).alias("title")
+        "term", F.explode(F.array_distinct("titles")).alias("title")
     )
-    hits = postings.join(ranks.select("title", "rank"), "title")
-    return top_k_per_group(hits, ["query"], exact_rank_desc_title_asc(), depth)
+    return Q.hits_for_requests(postings, ranks, requests, exact_rank_desc_title_asc())
 
 
 def search_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +70,7 @@ def search_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
     index = K.index_table(tables.index_lines(spark, folder))
     ranks = K.rank_table(tables.rank_lines(spark, folder))
     requests = tables.search_requests(spark, folder)
-    hits = stored_hits(index, ranks, requests, Q.deepest_request(requests))
+    hits = stored_hits(index, ranks, requests)
     return Q.answer_requests(hits, requests)
 
 

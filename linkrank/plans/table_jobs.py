@@ -36,16 +36,16 @@ def load_rank_table(
 ) -> DataFrame:
     """Load rank lines into the rank table at ``table_dir`` (created if absent).
 
-    Rejected lines go to ``table_dir/_quarantine``. Loading puts rows: keys
+    Rejected lines go to ``table_dir/_quarantine``, in a folder for each table version. Loading puts rows: keys
     already in the table and absent from the lines survive, unless
     ``replace`` rebuilds the table from the lines alone. Returns ``title, rank``
     of the committed version."""
     table_dir = table_dir or scratch_dir(spark, "rank-table")
     lines = tables.rank_lines(spark, folder)
-    K.quarantine_rank_lines(lines).write.mode("append").parquet(f"{table_dir}/_quarantine")
     store = KeyedStore(spark, table_dir, "title")
     rows = K.rank_table_rows(lines)
-    store.replace(rows) if replace else store.upsert(rows)
+    version = store.replace(rows) if replace else store.upsert(rows)
+    K.quarantine_rank_lines(lines).write.mode("overwrite").parquet(f"{table_dir}/_quarantine/version={version}")
     return store.read().select("title", "rank")
 
 
@@ -54,13 +54,15 @@ def load_index_table(
 ) -> DataFrame:
     """Load index lines into the index table at ``table_dir``; lists are replaced whole.
 
-    Returns ``term, titles`` of the committed version."""
+    Rejected lines go to ``table_dir/_quarantine``, in a folder for each table
+    version. Returns ``term, titles`` of the committed version."""
     table_dir = table_dir or scratch_dir(spark, "index-table")
     lines = tables.index_lines(spark, folder)
-    K.quarantine_index_lines(lines).write.mode("append").parquet(f"{table_dir}/_quarantine")
     store = KeyedStore(spark, table_dir, "term")
     rows = K.index_table_rows(lines)
-    store.replace(rows) if replace else store.upsert(rows)
+    version = store.replace(rows) if replace else store.upsert(rows)
+    rejected = K.quarantine_index_lines(lines.where(~K.loadable_index_line(F.col("value"))))
+    rejected.write.mode("overwrite").parquet(f"{table_dir}/_quarantine/version={version}")
     return store.read().select("term", "titles")
 
 

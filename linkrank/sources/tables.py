@@ -25,22 +25,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread_small_input(frame: DataFrame) -> DataFrame:
-    """Spread an input that Spark reads in fewer tasks than it has cores.
+#: Session setting: deal the raw dump out to so many tasks before parsing it. Unset, it is parsed as it is read.
+INPUT_PARTITIONS = "spark.linkrank.inputPartitions"
 
-    Parsing page lines is CPU-bound regex work, and a dump stored in a few
-    large row groups would otherwise be parsed by a few tasks. A large input
-    already has more partitions than cores and is returned unchanged, so this
-    never adds a shuffle of a big table."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < cores:
-        return frame.repartition(cores)
-    return frame
+
+def spread_input(frame: DataFrame) -> DataFrame:
+    """Deal rows out to as many tasks as ``spark.linkrank.inputPartitions`` says, if it is set.
+
+    Worth its shuffle for a small dump stored in a few large row groups, which
+    a few tasks would otherwise parse. Leave it unset for a large one."""
+    partitions = frame.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return frame.repartition(int(partitions)) if partitions else frame
 
 
 def dump_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``line_id, dump_file, line_no, fetched_at, value``: one raw page line per row."""
-    return spread_small_input(read_table(spark, folder, DUMP_LINES))
+    return spread_input(read_table(spark, folder, DUMP_LINES))
 
 
 def edge_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,9 @@ class BatchLog:
         full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
         try:
             rows = self.spark.read.schema(full).parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], full)
         return rows if before is None else rows.where(F.col("batch") < before)
 
@@ -47,15 +49,11 @@ MAX_FILE_AGE = "36500d"
 
 
 def file_stream(spark: SparkSession, folder: str, file_pattern: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the rows of Parquet files named like ``file_pattern`` landing in ``folder``."""
-    reader = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_pattern)
-        .option("maxFileAge", MAX_FILE_AGE)
-    )
+    """A stream of the rows of Parquet files, or folders of them, named like ``file_pattern`` landing in ``folder``."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_pattern}")
 
 
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:

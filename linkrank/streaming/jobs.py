@@ -83,7 +83,10 @@ ANSWER_SCHEMA = T.StructType(
 
 
 def _pattern(name: str) -> str:
-    return f"{name}.parquet"
+    """Matches the table ``name`` whether it is one file or a folder of part files.
+
+    The bracket makes it a pattern, which a stream may watch where it may not watch a single file."""
+    return f"{name}.parque[t]"
 
 
 def _state(spark: SparkSession, state_dir: str | None, purpose: str) -> str:
@@ -282,8 +285,7 @@ def stream_search_requests(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         requests = batch.select("request_id", "query", "k").persist()
-        depth = Q.deepest_request(requests)
-        hits = stored_hits(index, ranks, requests, max(depth, 0))
+        hits = stored_hits(index, ranks, requests)
         log.write("answers", Q.answer_requests(hits, requests), batch_id)
         requests.unpersist()
 
