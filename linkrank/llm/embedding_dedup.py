@@ -23,6 +23,8 @@ from linkrank.session import work_dir
 
 #: Blocks of dimensions, and how many dimensions of a block the grid cuts.
 BLOCKS, GRID_DIMENSIONS = 4, 6
+#: Rows from which on a group is compared by matrix products, and rows compared with the others at once.
+LARGE_GROUP, STRIPE = 24, 256
 
 
 @lru_cache(maxsize=4)
@@ -86,6 +88,28 @@ class Grid:
         return keys
 
 
+def close_pairs(keys: np.ndarray, half: np.ndarray, values: np.ndarray, squared: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows to compare among equal sorted ``keys`` whose ``values`` lie within ``squared`` distance.
+
+    Small groups are compared together, large ones by a matrix product each, some rows at a time."""
+    begins, ends = np.searchsorted(keys, keys), np.searchsorted(keys, keys, side="right")
+    few = np.flatnonzero(ends - begins <= LARGE_GROUP)
+    for left, right in pairs_by_lag(keys[few], half[few]):
+        left, right = few[left], few[right]
+        apart = values[left] - values[right]
+        near = np.einsum("ij,ij->i", apart, apart) <= squared[left]
+        yield left[near], right[near]
+    norms = (values**2).sum(1)
+    for begin in np.unique(begins[ends - begins > LARGE_GROUP]):
+        for at in range(begin, ends[begin], STRIPE):
+            rows, others = slice(at, min(at + STRIPE, ends[begin])), slice(at, ends[begin])
+            distance = norms[rows, None] + norms[others] - 2 * values[rows] @ values[others].T
+            left, right = np.nonzero(np.triu(distance <= squared[begin], 1))
+            left, right = left + at, right + at
+            apart = (half[left] == 2) | (half[left] != half[right])
+            yield left[apart], right[apart]
+
+
 def vector_links(classes: DataFrame, dimensions: int, cosine: float, block: int = BLOCK) -> DataFrame:
     """``a, b, links`` between the distinct vectors of ``classes`` (``node, group, copies, embedding``).
 
@@ -111,10 +135,7 @@ def vector_links(classes: DataFrame, dimensions: int, cosine: float, block: int
             own = np.where(columns >= 0, np.take_along_axis(turned, columns, 1), 0.0)
             reach = np.array(grid.reach)[number] ** 2
             forest, linked = Forest(len(node)), np.zeros(len(node), np.int64)
-            for left, right in pairs_by_lag(table["key"].to_numpy(), table["half"].to_numpy()):
-                apart = own[left] - own[right]
-                near = np.einsum("ij,ij->i", apart, apart) <= reach[left]
-                left, right = left[near], right[near]
+            for left, right in close_pairs(table["key"].to_numpy(), table["half"].to_numpy(), own, reach):
                 near = (np.einsum("ij,ij->i", unit[left], unit[right]) >= cosine) & (group[left] == group[right])
                 left, right = left[near], right[near]
                 if not len(left):

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.words import chunks, hashed_words
@@ -64,7 +64,7 @@ def select_terms(rows: np.ndarray, buckets: np.ndarray, toxic: np.ndarray, most:
     share = toxic[rows]
     hits = np.bincount(buckets[share], minlength=2 * BUCKETS)
     total = np.bincount(buckets, minlength=2 * BUCKETS)
-    rate = total / all_texts
+    rate = total / max(all_texts, 1)
     error = np.sqrt(rate * (1 - rate) * (1 / positive + 1 / max(all_texts - positive, 1))) + 1e-12
     lift = (hits / positive - (total - hits) / max(all_texts - positive, 1)) / error
     lift[hits < 4] = 0
@@ -103,9 +103,9 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
 
     ``labels`` has ``doc_id`` and a 0/1 column; rows with a null are left out.
     Without labels of both classes every text gets about the share of toxic ones."""
-    order = Window.partitionBy("_toxic").orderBy(F.xxhash64("_id"), "_id")
     chosen = labels.select(F.col(doc_id).alias("_id"), F.col(toxic).cast("int").alias("_toxic")).where("_id is not null and _toxic is not null")
-    chosen = chosen.withColumn("_turn", F.row_number().over(order)).where(F.col("_turn") <= sample).drop("_turn")
+    either = [chosen.where(F.col("_toxic") == toxic_or_not).orderBy(F.xxhash64("_id"), "_id").limit(sample) for toxic_or_not in (0, 1)]
+    chosen = either[0].union(either[1])
 
     @F.arrow_udf("array<int>")
     def terms(texts: pa.Array) -> pa.Array:
