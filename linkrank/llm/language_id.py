@@ -20,6 +20,8 @@ from linkrank.llm.words import WORD_BYTES
 #: Bytes read in one stretch, and stretches read at once.
 STRETCH, AT_ONCE = 48, 2048
 SPACE = 0x20
+#: Shares of a language's documents among which its training sample is chosen first, so that no task sees them all.
+SHARES = 64
 #: Turns everything but letters (a-z and non-ASCII) into spaces.
 LETTERS = bytes(i if WORD_BYTES[i] and not 0x30 <= i < 0x3A else SPACE for i in range(256))
 
@@ -153,8 +155,11 @@ def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str
     rows = docs.select(F.xxhash64(doc_id).alias("draw"), F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     place = F.pmod(F.col("draw"), F.greatest(F.length("text") - length, F.lit(1))).cast("int") + 1
     rows = rows.select("draw", "lang", F.lower(F.substring("text", place, F.lit(length))).alias("text"))
-    order = Window.partitionBy("lang").orderBy("draw", "text")
-    chosen = rows.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= sample).select("lang", "text").orderBy("lang", "text").collect()
+    rows = rows.withColumn("share", F.pmod("draw", F.lit(SHARES)))
+    for group in (["lang", "share"], ["lang"]):  # the first documents of a language are among the first of its shares
+        order = Window.partitionBy(*group).orderBy("draw", "text")
+        rows = rows.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= sample).drop("turn")
+    chosen = rows.select("lang", "text").orderBy("lang", "text").collect()
     return fit([r["text"].encode() for r in chosen], [r["lang"] for r in chosen])
 
 
