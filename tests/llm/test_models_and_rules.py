@@ -72,7 +72,7 @@ def test_toxicity_learns_terms_and_their_meeting(spark):
 
 def test_mix_targets_and_copies(spark):
     sizes = {"a": 100, "b": 1000, "c": 4000, None: 900}
-    rows = [(i, "w " * 10, source, 0) for source, size in sizes.items() for i in range(hash(str(source)) % 7 * 1000, hash(str(source)) % 7 * 1000 + size // 10)]
+    rows = [(i, "w " * 10, source, 0) for n, (source, size) in enumerate(sizes.items()) for i in range(1000 * n, 1000 * n + size // 10)]
     rows += [(-1, None, "d", 0), (-2, " ", "d", 0), (None, "w " * 10, "c", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copy int")
     found = mixing.with_copies(docs, (5, 2, 1)).collect()
