@@ -5,8 +5,8 @@
 
 or ``python -m linkrank ...`` with a local Spark. ``JOB`` is any job function
 of ``linkrank.plans`` or ``linkrank.streaming.jobs`` that takes
-``(spark, folder)``; ``--iterations``, ``--word`` and ``--k`` are passed to
-jobs that accept them.
+``(spark, folder)``; the options are parameters of the jobs, and one that the
+chosen job does not have is an error.
 """
 
 from __future__ import annotations
@@ -21,6 +21,10 @@ from linkrank.streaming import jobs as stream_jobs
 MODULES = [dump_jobs, graph_jobs, index_jobs, rank_jobs, search_jobs, table_jobs, stream_jobs]
 
 
+#: Job parameters that name folders: where to write files, and which files, tables or saved state to use.
+FOLDERS = ("out_dir", "text_dir", "table_dir", "tables_dir", "index_dir", "rank_dir", "state_dir")
+
+
 def jobs() -> dict:
     """Job name -> function, for every public job defined in the job modules."""
     found = {}
@@ -41,15 +45,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--iterations", type=int)
     parser.add_argument("--word")
     parser.add_argument("--k", type=int)
+    for name in FOLDERS:
+        parser.add_argument("--" + name.replace("_", "-"))
     parser.add_argument("--master")
     args = parser.parse_args(argv)
     fn = available[args.job]
     accepted = inspect.signature(fn).parameters
-    options = {
-        name: value
-        for name, value in (("iterations", args.iterations), ("word", args.word), ("k", args.k))
-        if value is not None and name in accepted
-    }
+    options = {name: getattr(args, name) for name in ("iterations", "word", "k", *FOLDERS) if getattr(args, name) is not None}
+    if unknown := options.keys() - accepted.keys():
+        parser.error(f"{args.job} has no parameter {', '.join(sorted(unknown))}")
     spark = build_session(f"linkrank-{args.job}", args.master)
     fn(spark, args.folder, **options).write.mode("overwrite").parquet(args.out)
 

@@ -112,14 +112,17 @@ def build_link_graph(spark: SparkSession, folder: str, out_dir: str | None = Non
     return graph.edges.select("src", "dst", "links")
 
 
-def build_adjacency_graph(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def build_adjacency_graph(
+    spark: SparkSession, folder: str, out_dir: str | None = None, text_dir: str | None = None
+) -> DataFrame:
     """Second graph step: edge files -> one adjacency row per page with seed rank 1.0.
 
     Writes graph text lines ``title<TAB>1.0]]|L1|L2`` (``]]|[]`` when
     dangling) to ``out_dir``; titles the layout cannot hold are left out of
-    the files. Returns ``title, rank, links, out_degree``."""
+    the files. The edges come from the edge files in ``text_dir`` where it is
+    given. Returns ``title, rank, links, out_degree``."""
     out_dir = out_dir or scratch_dir(spark, "graph")
-    adjacency = S.saved_edge_graph(tables.edge_lines(spark, folder)).adjacency_lists()
+    adjacency = S.saved_edge_graph(tables.edge_lines(spark, folder, text_dir)).adjacency_lists()
     adjacency = adjacency.withColumn("out_degree", F.size("links").cast("long")).checkpoint(eager=True)
     writable = adjacency.where(~S.unwritable_graph_title(F.col("title")))
     write_text_lines(writable.select(S.graph_text_line().alias("line")), out_dir)

@@ -145,16 +145,17 @@ def rank_pages(spark: SparkSession, folder: str, iterations: int = 1, out_dir: s
 
 
 def resume_ranking(
-    spark: SparkSession, folder: str, iterations: int = 1, out_dir: str | None = None
+    spark: SparkSession, folder: str, iterations: int = 1, out_dir: str | None = None, text_dir: str | None = None
 ) -> DataFrame:
     """Resume PageRank from saved graph files: their ranks are the start, their links the graph.
 
     Rejected graph lines are written to ``out_dir/quarantine`` and the new
-    ranks as ``title<TAB>rank`` lines to ``out_dir/ranks``. Returns ``title, rank``."""
+    ranks as ``title<TAB>rank`` lines to ``out_dir/ranks``. The graph files in
+    ``text_dir`` are read where it is given. Returns ``title, rank``."""
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     out_dir = out_dir or scratch_dir(spark, "resume")
-    lines = tables.graph_lines(spark, folder)
+    lines = tables.graph_lines(spark, folder, text_dir)
     S.quarantine_graph_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     graph, start = S.saved_rank_graph(lines)
     ranks = R.pagerank(graph, iterations, initial=start).checkpoint(eager=True)
@@ -162,9 +163,9 @@ def resume_ranking(
     return ranks
 
 
-def rank_saved_edges(spark: SparkSession, folder: str, iterations: int = 1) -> DataFrame:
-    """``title, rank``: PageRank over the graph stored in edge files."""
-    return R.pagerank(S.saved_edge_graph(tables.edge_lines(spark, folder)), iterations)
+def rank_saved_edges(spark: SparkSession, folder: str, iterations: int = 1, text_dir: str | None = None) -> DataFrame:
+    """``title, rank``: PageRank over the graph stored in edge files, those in ``text_dir`` where it is given."""
+    return R.pagerank(S.saved_edge_graph(tables.edge_lines(spark, folder, text_dir)), iterations)
 
 
 def rank_nodes_and_links(nodes: DataFrame, links: DataFrame, iterations: int = 1) -> DataFrame:

@@ -13,6 +13,7 @@ from linkrank.operators.graph import LinkGraph
 from linkrank.operators.rank import pagerank
 from linkrank.plans.common import dump_pages
 from linkrank.sources import tables
+from linkrank.sources.keyed_store import KeyedStore
 
 
 def _pages_and_ranks(spark: SparkSession, folder: str, iterations: int) -> tuple[DataFrame, DataFrame]:
@@ -65,11 +66,24 @@ def stored_hits(index: DataFrame, ranks: DataFrame, requests: DataFrame) -> Data
     return Q.hits_for_requests(postings, ranks, requests, exact_rank_desc_title_asc())
 
 
-def search_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer logged requests from the index and rank tables loaded from text lines."""
-    index = K.index_table(tables.index_lines(spark, folder))
-    ranks = K.rank_table(tables.rank_lines(spark, folder))
+def search_stored_tables(
+    spark: SparkSession, folder: str, index_dir: str | None = None, rank_dir: str | None = None
+) -> DataFrame:
+    """Answer logged requests from the index and rank tables.
+
+    ``index_dir`` and ``rank_dir`` name tables committed by ``load_index_table``
+    and ``load_rank_table``, of which only the rows asked for are read. A table
+    that is not named is made from the folder's text lines."""
     requests = tables.search_requests(spark, folder)
+    if index_dir:
+        index = KeyedStore(spark, index_dir, "term").lookup_all(requests.select("query")).select("term", "titles")
+    else:
+        index = K.index_table(tables.index_lines(spark, folder))
+    if rank_dir:
+        asked = K.table_lookup(index, requests.select(F.col("query").alias("term")), "term")
+        ranks = KeyedStore(spark, rank_dir, "title").lookup_all(asked.select(F.explode("titles"))).select("title", "rank")
+    else:
+        ranks = K.rank_table(tables.rank_lines(spark, folder))
     hits = stored_hits(index, ranks, requests)
     return Q.answer_requests(hits, requests)
 

@@ -32,16 +32,17 @@ def quarantine_index_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_rank_table(
-    spark: SparkSession, folder: str, table_dir: str | None = None, replace: bool = False
+    spark: SparkSession, folder: str, table_dir: str | None = None, replace: bool = False, text_dir: str | None = None
 ) -> DataFrame:
     """Load rank lines into the rank table at ``table_dir`` (created if absent).
 
     Rejected lines go to ``table_dir/_quarantine``, in a folder for each table version. Loading puts rows: keys
     already in the table and absent from the lines survive, unless
-    ``replace`` rebuilds the table from the lines alone. Returns ``title, rank``
-    of the committed version."""
+    ``replace`` rebuilds the table from the lines alone. The rank files in
+    ``text_dir`` are loaded where it is given. Returns ``title, rank`` of the
+    committed version."""
     table_dir = table_dir or scratch_dir(spark, "rank-table")
-    lines = tables.rank_lines(spark, folder)
+    lines = tables.rank_lines(spark, folder, text_dir)
     store = KeyedStore(spark, table_dir, "title")
     rows = K.rank_table_rows(lines)
     version = store.replace(rows) if replace else store.upsert(rows)
@@ -50,14 +51,15 @@ def load_rank_table(
 
 
 def load_index_table(
-    spark: SparkSession, folder: str, table_dir: str | None = None, replace: bool = False
+    spark: SparkSession, folder: str, table_dir: str | None = None, replace: bool = False, text_dir: str | None = None
 ) -> DataFrame:
     """Load index lines into the index table at ``table_dir``; lists are replaced whole.
 
     Rejected lines go to ``table_dir/_quarantine``, in a folder for each table
-    version. Returns ``term, titles`` of the committed version."""
+    version. The index files in ``text_dir`` are loaded where it is given.
+    Returns ``term, titles`` of the committed version."""
     table_dir = table_dir or scratch_dir(spark, "index-table")
-    lines = tables.index_lines(spark, folder)
+    lines = tables.index_lines(spark, folder, text_dir)
     store = KeyedStore(spark, table_dir, "term")
     rows = K.index_table_rows(lines)
     version = store.replace(rows) if replace else store.upsert(rows)
@@ -116,11 +118,17 @@ def table_delete_keys(spark: SparkSession, folder: str, table_dir: str | None =
     return store.read()
 
 
-def table_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """``query, titles, requests``: index rows fetched by exact key for every logged query."""
+def table_lookup(spark: SparkSession, folder: str, index_dir: str | None = None) -> DataFrame:
+    """``query, titles, requests``: index rows fetched by exact key for every logged query.
+
+    They come from the table that ``load_index_table`` committed at
+    ``index_dir``, or else from the folder's index lines."""
     requests = tables.search_requests(spark, folder).where(F.col("query").isNotNull())
     asked = requests.groupBy(F.col("query").alias("term")).agg(F.count(F.lit(1)).alias("requests"))
-    index = K.index_table(tables.index_lines(spark, folder))
+    if index_dir:
+        index = KeyedStore(spark, index_dir, "term").lookup_all(asked.select("term"))
+    else:
+        index = K.index_table(tables.index_lines(spark, folder))
     return index.join(asked, "term").select(F.col("term").alias("query"), "titles", "requests")
 
 

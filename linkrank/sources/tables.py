@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkrank.sources.text import scan_saved_lines
+
 DUMP_LINES = "dump_lines"
 EDGE_LINES = "edge_lines"
 GRAPH_LINES = "graph_lines"
@@ -43,24 +45,29 @@ def dump_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spread_input(read_table(spark, folder, DUMP_LINES))
 
 
-def edge_lines(spark: SparkSession, folder: str) -> DataFrame:
+def saved_lines(spark: SparkSession, folder: str, name: str, text_dir: str | None) -> DataFrame:
+    """Lines of a table of saved text files, or of the text files in ``text_dir`` where it is given."""
+    return scan_saved_lines(spark, text_dir) if text_dir else read_table(spark, folder, name)
+
+
+def edge_lines(spark: SparkSession, folder: str, text_dir: str | None = None) -> DataFrame:
     """Lines of saved edge files."""
-    return read_table(spark, folder, EDGE_LINES)
+    return saved_lines(spark, folder, EDGE_LINES, text_dir)
 
 
-def graph_lines(spark: SparkSession, folder: str) -> DataFrame:
+def graph_lines(spark: SparkSession, folder: str, text_dir: str | None = None) -> DataFrame:
     """Lines of saved graph files."""
-    return read_table(spark, folder, GRAPH_LINES)
+    return saved_lines(spark, folder, GRAPH_LINES, text_dir)
 
 
-def rank_lines(spark: SparkSession, folder: str) -> DataFrame:
+def rank_lines(spark: SparkSession, folder: str, text_dir: str | None = None) -> DataFrame:
     """Lines of saved rank files."""
-    return read_table(spark, folder, RANK_LINES)
+    return saved_lines(spark, folder, RANK_LINES, text_dir)
 
 
-def index_lines(spark: SparkSession, folder: str) -> DataFrame:
+def index_lines(spark: SparkSession, folder: str, text_dir: str | None = None) -> DataFrame:
     """Lines of saved index files."""
-    return read_table(spark, folder, INDEX_LINES)
+    return saved_lines(spark, folder, INDEX_LINES, text_dir)
 
 
 def search_requests(spark: SparkSession, folder: str) -> DataFrame:

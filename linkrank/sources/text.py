@@ -8,17 +8,12 @@ the CSV writer, neither quotes nor trims.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.kv import key_of, rest_of
 
 
-def scan_page_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a dump file or folder, one page per line, skipping empty lines."""
-    return spark.read.text(path).where(F.col("value") != "")
-
-
 def scan_dump_text(spark: SparkSession, path: str) -> DataFrame:
     """``line_id, dump_file, value``: a raw text dump (file, folder or glob), one line per row.
 
@@ -29,6 +24,16 @@ def scan_dump_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def scan_saved_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_id, run_dir, value``: the text files an earlier job wrote to ``path``.
+
+    ``line_id`` is unique. Files come in no set order, so where a key stands on
+    several lines, which of them counts as the latest is arbitrary; the jobs of
+    this library write each key once."""
+    folder = F.regexp_extract(F.input_file_name(), r"\A(.*)/", 1)
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"), folder.alias("run_dir"), "value")
+
+
 def scan_kv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read part files as ``key, value``, split at the first tab."""
     return split_kv(spark.read.text(path))
@@ -42,14 +47,6 @@ def split_kv(lines: DataFrame, column: str = "value") -> DataFrame:
     return lines.select(*others, key_of(text).alias("key"), rest_of(text).alias("value"))
 
 
-def write_text_lines(lines: DataFrame | Column, path: str, line: str = "line") -> None:
+def write_text_lines(lines: DataFrame, path: str, line: str = "line") -> None:
     """Replace ``path`` with text files holding one ``line`` per row."""
     lines.select(F.col(line).alias("value")).write.mode("overwrite").text(path)
-
-
-def write_sorted_text_lines(lines: DataFrame, path: str, order: list[Column], line: str = "line") -> None:
-    """Replace ``path`` with text files whose concatenation, in part order, follows ``order``.
-
-    The sort is range-partitioned, so no single task holds all lines.
-    """
-    lines.orderBy(*order).select(F.col(line).alias("value")).write.mode("overwrite").text(path)
