@@ -20,8 +20,6 @@ from linkrank.llm.words import WORD_BYTES
 #: Bytes read in one stretch, and stretches read at once.
 STRETCH, AT_ONCE = 48, 2048
 SPACE = 0x20
-#: Shares of a language's documents among which its training sample is chosen first, so that no task sees them all.
-SHARES = 64
 #: Turns everything but letters (a-z and non-ASCII) into spaces.
 LETTERS = bytes(i if WORD_BYTES[i] and not 0x30 <= i < 0x3A else SPACE for i in range(256))
 
@@ -150,15 +148,18 @@ def fit(texts: list[bytes], languages: list[str], size: int = 8, steps: int = 24
 def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", sample: int = 500, length: int = 400) -> Network:
     """Fit on passages of ``length`` characters from at most ``sample`` documents of each language.
 
-    Documents and the places of their passages are chosen by a hash of their id.
-    Rows without a text or language are left out."""
-    rows = docs.select(F.xxhash64(doc_id).alias("draw"), F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
+    Documents and the places of their passages are chosen by a hash of their id
+    and text. Documents are counted by language first, so that only about twice
+    the sample of each is ever sorted. Rows without a text or language are left out."""
+    known = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
+    sizes = known.groupBy(F.col(lang).alias("lang")).agg(F.count(F.lit(1)).alias("size"))  # no more rows than the network has outputs
+    rows = known.select(F.xxhash64(doc_id, text).alias("draw"), F.col(text).alias("text"), F.col(lang).alias("lang"))
+    share = F.shiftrightunsigned("draw", 11) * 2.0**-53
+    rows = rows.join(F.broadcast(sizes), "lang").where(share * F.col("size") < 2 * sample + 50)
     place = F.pmod(F.col("draw"), F.greatest(F.length("text") - length, F.lit(1))).cast("int") + 1
     rows = rows.select("draw", "lang", F.lower(F.substring("text", place, F.lit(length))).alias("text"))
-    rows = rows.withColumn("share", F.pmod("draw", F.lit(SHARES)))
-    for group in (["lang", "share"], ["lang"]):  # the first documents of a language are among the first of its shares
-        order = Window.partitionBy(*group).orderBy("draw", "text")
-        rows = rows.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= sample).drop("turn")
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
+    rows = rows.withColumn("turn", turn).where(F.col("turn") <= sample)
     chosen = rows.select("lang", "text").orderBy("lang", "text").collect()
     return fit([r["text"].encode() for r in chosen], [r["lang"] for r in chosen])
 
