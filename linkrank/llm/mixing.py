@@ -75,8 +75,19 @@ def with_copies(
     )
 
 
-def mixed(docs: DataFrame, weights: Sequence[float], most: float = 3.0, **columns: str) -> DataFrame:
-    """The mix itself: each document as often as it is taken, numbered from 1 in ``copy``."""
-    plan = with_copies(docs, weights, most, **columns).where("mix_copies > 0")
-    numbered = plan.withColumn("mix_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("mix_copies"))))
-    return numbered.select(*[F.col(f"`{c}`") for c in docs.columns], F.col("mix_copy").alias("copy"))
+def mixed(
+    docs: DataFrame,
+    weights: Sequence[float],
+    most: float = 3.0,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    seed: int = 11,
+) -> DataFrame:
+    """The mix itself: each document as often as it is taken, numbered from 1 in ``copy``.
+
+    All columns of ``docs`` stay as they are, whatever their names; only one named ``copy`` is replaced."""
+    packed = docs.select(F.struct("*").alias("doc"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(source).alias("source"))
+    plan = with_copies(packed, weights, most, seed=seed).where("mix_copies > 0")
+    numbered = plan.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), F.col("mix_copies"))).alias("copy"))
+    return numbered.select(F.col("doc").withField("copy", F.col("copy")).alias("doc")).select("doc.*")

@@ -119,5 +119,5 @@ def representatives(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     tells which of them to keep."""
     groups = near_duplicates(docs, doc_id, text, shingle, distance)
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    named = docs.join(kept, F.col(doc_id) == F.col("_kept"), "left_semi").dropDuplicates([doc_id])
+    named = docs.join(kept, docs[doc_id] == kept["_kept"], "left_semi").dropDuplicates([doc_id])
     return named.unionByName(docs.where(F.col(doc_id).isNull()))
