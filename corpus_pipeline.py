@@ -33,9 +33,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with personal data in their texts replaced by its kind."""
-    found = pii.with_personal_data(docs.select(F.struct("*").alias("doc"), "text"), pii.train(docs))
-    text = F.when(F.col("text").isNotNull(), pii.redacted(F.col("text"), F.col("personal")))
-    return found.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*").withColumn("n_chars", F.length("text").cast("long"))
+    return docs.withColumn("text", pii.without_personal_data(F.col("text"), pii.train(docs))).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

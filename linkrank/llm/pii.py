@@ -39,14 +39,32 @@ ADDRESSES = (
     r"(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z0-9-]++)*+"
 )
 
+#: Long texts are worked through in pieces of about so many characters.
+PIECE = 1024
+#: Where a text may be cut without cutting a match of any pattern: after a sign that none of them
+#: takes, or between two words.
+CUT = r"(?:[^A-Za-z0-9._%+@()\[\]/\x20-]|[A-Za-z0-9]\x20(?=[A-Za-z]))"
+
+#: How many numbers describe a proposal.
+FEATURES = 7
+
 #: A part of an IP address, at most 255.
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` worked out once, however often it is used."""
     return F.transform(F.array(value), use)[0]
 
 
+def pieces(text: Column) -> Column:
+    """The text as an array of pieces in which all patterns match as in the whole.
+
+    Work on a piece may take quadratic time in its matches; on the whole it then stays linear."""
+    cut = F.regexp_extract_all(text, F.lit(rf"(?s).{{{PIECE}}}.*?{CUT}|.+"), F.lit(0))
+    return F.when(F.length(text) > PIECE, cut).otherwise(F.array(text))
+
+
 def found(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as ``start, end, value, before, after``.
 
@@ -188,21 +206,46 @@ def train(docs: DataFrame, text: str = "text", precision: float = 0.95) -> dict[
     Spark counts how often each pattern of features occurs and is confirmed as
     each kind. Features are capped, so the table of patterns that reaches the
     driver has a bounded number of rows whatever the input."""
-    value = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(confirmed_spans(value).alias("confirmed"), F.explode(proposals(value)).alias("p"))
-    hits = [
-        F.sum(F.exists("confirmed", lambda s: (s["kind"] == n) & (s["end"] == F.col("p.end")) & (F.col("p.start") - s["start"]).between(0, 1)).cast("int")).alias(kind)
-        for n, kind in enumerate(KINDS)
-    ]
+
+    def labelled(confirmed: Column) -> Column:
+        def hit(p: Column, number: int) -> Column:
+            same = F.exists(confirmed, lambda s: (s["kind"] == number) & (s["end"] == p["end"]) & (p["start"] - s["start"]).between(0, 1))
+            return same.cast("int").alias(KINDS[number])
+
+        marks = lambda p: F.struct(p["address"].alias("address"), p["features"].alias("features"), *[hit(p, n) for n in range(len(KINDS))])
+        return F.transform(proposals(F.col("piece")), marks)
+
+    parts = docs.select(F.explode(pieces(F.coalesce(F.col(text), F.lit("")))).alias("piece"))
+    rows = parts.select(F.explode(let(confirmed_spans(F.col("piece")), labelled)).alias("p"))  # labelled first: once a piece, not once a row
+    hits = [F.sum(f"p.{kind}").alias(kind) for kind in KINDS]
     seen = rows.groupBy("p.address", "p.features").agg(F.count(F.lit(1)).alias("count"), *hits).orderBy("address", "features").collect()
     models = {}
     for kind in KINDS:
         own = [r for r in seen if r["address"] == (kind == "email")]
-        x = np.array([r["features"] for r in own], int).reshape(len(own), -1)
+        x = np.array([r["features"] for r in own], int).reshape(-1, FEATURES)
         models[kind] = boost(x, np.array([r["count"] for r in own], float), np.array([r[kind] for r in own], float), precision)
     return models
 
 
+def found_in_piece(piece: Column, models: dict[str, Trees]) -> Column:
+    """``struct<confirmed, personal>`` of one of a text's ``pieces``, places counted from its start."""
+
+    def chosen(own: Column, kind: str, number: int) -> Column:
+        def counts(p: Column) -> Column:
+            free = ~F.exists(own["confirmed"], lambda s: (s["start"] < p["end"]) & (p["start"] < s["end"]))
+            check = passes(kind, p["value"] if kind != "ip" else F.regexp_replace(p["value"], r"\x20", ""))
+            return (p["address"] == (kind == "email")) & free & check & (models[kind].score(p["features"]) >= models[kind].threshold)
+
+        spans = F.transform(F.filter(own["proposals"], counts), lambda p: F.struct(F.lit(number).alias("kind"), p["start"].alias("start"), p["end"].alias("end")))
+        return spans.cast(SPANS)
+
+    def both(own: Column) -> Column:
+        learned = [chosen(own, kind, number) for number, kind in enumerate(KINDS) if math.isfinite(models[kind].threshold)]
+        return F.struct(own["confirmed"].alias("confirmed"), F.concat(own["confirmed"], *learned).alias("personal"))
+
+    return let(F.struct(confirmed_spans(piece).alias("confirmed"), proposals(piece).alias("proposals")), both)
+
+
 def with_personal_data(docs: DataFrame, models: dict[str, Trees], text: str = "text") -> DataFrame:
     """``docs`` with ``confirmed`` and ``personal``: arrays of ``kind, start, end``, by kind and place.
 
@@ -210,23 +253,31 @@ def with_personal_data(docs: DataFrame, models: dict[str, Trees], text: str = "t
     of them, pass the kind's own check and reach the kind's score. Places count
     code points, the end exclusive, over the whole text. A null or empty text
     has none."""
-    value = F.coalesce(F.col(text), F.lit(""))
+    names = ("confirmed", "personal")
 
-    def chosen(kind: str, number: int) -> Column:
-        def counts(p: Column) -> Column:
-            free = ~F.exists("confirmed", lambda s: (s["start"] < p["end"]) & (p["start"] < s["end"]))
-            check = passes(kind, p["value"] if kind != "ip" else F.regexp_replace(p["value"], r"\x20", ""))
-            return (p["address"] == (kind == "email")) & free & check & (models[kind].score(p["features"]) >= models[kind].threshold)
+    def joined(done: Column, part: Column) -> Column:
+        def moved(s: Column) -> Column:
+            return F.struct(s["kind"].alias("kind"), (s["start"] + done["at"]).alias("start"), (s["end"] + done["at"]).alias("end"))
+
+        spans = [F.array_append(done[name], F.transform(part["own"][name], moved)).alias(name) for name in names]
+        return F.struct((done["at"] + part["length"]).alias("at"), *spans)
+
+    value = F.coalesce(F.col(text), F.lit(""))
+    parts = F.transform(pieces(value), lambda p: F.struct(F.length(p).alias("length"), found_in_piece(p, models).alias("own")))
+    start = F.struct(F.lit(0).alias("at"), *[F.array().cast(f"array<{SPANS}>").alias(name) for name in names])
+    whole = F.aggregate(parts, start, joined, lambda done: F.struct(*[F.array_sort(F.flatten(done[name])).alias(name) for name in names]))
+    marked = docs.withColumn("_found", whole)
+    return marked.withColumns({name: F.col("_found")[name] for name in names}).drop("_found")
 
-        return F.transform(F.filter("_proposals", counts), lambda p: F.struct(F.lit(number).alias("kind"), p["start"].alias("start"), p["end"].alias("end"))).cast(SPANS)
 
-    learned = [chosen(kind, number) for number, kind in enumerate(KINDS) if math.isfinite(models[kind].threshold)]
-    marked = docs.withColumn("confirmed", confirmed_spans(value)).withColumn("_proposals", proposals(value))
-    return marked.withColumn("personal", F.array_sort(F.concat("confirmed", *learned))).drop("_proposals")
+def without_personal_data(text: Column, models: dict[str, Trees]) -> Column:
+    """The whole text with all personal data found in it replaced by its kind; null stays null."""
+    parts = F.transform(pieces(text), lambda p: let(found_in_piece(p, models)["personal"], lambda spans: redacted(p, spans)))
+    return F.when(text.isNotNull(), F.array_join(parts, ""))
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; of overlapping spans the first names them all."""
+    """A short text with each span replaced by its kind in brackets; of overlapping spans the first names them all."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     names = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
 

@@ -119,3 +119,18 @@ def test_speakers_are_recovered(spark):
     assert not any("User:" in r.rendered or "###" in r.rendered for r in found)
     assert [r.rendered for r in found if r.conv_id == 902] == ["<|system|>\nRules.\n<|end|>"]
     assert chat.rendered_turns(frame.limit(0)).count() == 0
+
+
+def test_cutting_long_texts_into_pieces_changes_nothing(spark, monkeypatch):
+    draw = random.Random(8)
+    signs = ["1", "23", "456", ".", "-", " ", " ", "+", "(", ")", "@", "a", "Bc", "\n", ",", "é", "😀", "(at)", "x@y.zz", "10.2.3.4", "+49 30 1234567", "4111 1111 1111 1111"]
+    texts = ["".join(draw.choices(signs, k=400)) for _ in range(40)] + [None, ""]  # made up for the test
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2).cache()
+    models = {kind: pii.Trees([], 0.0) for kind in pii.KINDS}  # every proposal counts
+    found = []
+    for piece in (4096, 20):
+        monkeypatch.setattr(pii, "PIECE", piece)
+        rows = pii.with_personal_data(docs, models).withColumn("clean", pii.without_personal_data(F.col("text"), models))
+        found.append(sorted(rows.collect()[:40]))
+        assert [r.clean for r in rows.where("doc_id >= 40").orderBy("doc_id").collect()] == [None, ""]
+    assert found[0] == found[1] and any(r.personal for r in found[0])
