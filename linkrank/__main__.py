@@ -44,6 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("out", help="folder to write the result to, as Parquet (replaced)")
     parser.add_argument("--iterations", type=int)
     parser.add_argument("--word")
+    parser.add_argument("--start")
     parser.add_argument("--k", type=int)
     for name in FOLDERS:
         parser.add_argument("--" + name.replace("_", "-"))
@@ -51,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     fn = available[args.job]
     accepted = inspect.signature(fn).parameters
-    options = {name: getattr(args, name) for name in ("iterations", "word", "k", *FOLDERS) if getattr(args, name) is not None}
+    options = {name: getattr(args, name) for name in ("iterations", "word", "start", "k", *FOLDERS) if getattr(args, name) is not None}
     if unknown := options.keys() - accepted.keys():
         parser.error(f"{args.job} has no parameter {', '.join(sorted(unknown))}")
     spark = build_session(f"linkrank-{args.job}", args.master)

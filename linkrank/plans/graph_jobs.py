@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.kv import has_line_break
 from linkrank.operators import graph as G
 from linkrank.operators import saved as S
+from linkrank.operators.depth import click_depths
 from linkrank.plans.common import dump_graph, dump_pages
 from linkrank.session import scratch_dir
 from linkrank.sources import tables
@@ -56,6 +57,11 @@ def self_links(spark: SparkSession, folder: str) -> DataFrame:
     return dump_graph(spark, folder).self_links()
 
 
+def click_depth(spark: SparkSession, folder: str, start: str = "Wiki Sandbox") -> DataFrame:
+    """Fewest clicks from the page ``start`` to every page, null for pages it does not lead to."""
+    return click_depths(dump_graph(spark, folder), start)
+
+
 def adjacency_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's sorted out-links with seed rank 1.0, the input of a ranking run."""
     return dump_graph(spark, folder).adjacency_lists()
@@ -133,12 +139,13 @@ def graph_text_lines(spark: SparkSession, folder: str, out_dir: str | None = Non
     """``title, line``: the dump's graph as graph text lines a ranking run can resume from.
 
     Lines go to ``out_dir/lines`` (replaced). Titles holding a tab, ``|``,
-    ``]]`` or a line break cannot be written; they get no row and are listed
-    in ``out_dir/rejected``."""
+    ``]]`` or a line break, and the root's ``[]``, cannot be written; they get
+    no row, are left out of other pages' links and are listed in
+    ``out_dir/rejected``."""
     out_dir = out_dir or scratch_dir(spark, "graph-lines")
-    adjacency = dump_graph(spark, folder).adjacency_lists().checkpoint(eager=True)
-    bad = S.unwritable_graph_title(F.col("title"))
-    lines = adjacency.where(~bad).select("title", S.graph_text_line().alias("line"))
+    graph, bad = dump_graph(spark, folder), S.unwritable_graph_title
+    kept = G.LinkGraph(graph.nodes.where(~bad(F.col("title"))), graph.edges.where(~bad(F.col("dst"))))
+    lines = kept.adjacency_lists().select("title", S.graph_text_line().alias("line")).checkpoint(eager=True)
     write_text_lines(lines, f"{out_dir}/lines")
-    adjacency.where(bad).select("title").write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    graph.nodes.where(bad(F.col("title"))).write.mode("overwrite").parquet(f"{out_dir}/rejected")
     return lines
