@@ -3,14 +3,13 @@
 Every window of a document that is about as long as a benchmark item gets a
 64-bit SimHash of its word pairs. Fingerprints are cut into four blocks; one within
 ``distance`` bits of an item's agrees with it in some block up to a quarter of
-those bits, so looking up every block's close values finds all of them. Each
-window found is verified by the weighted overlap of its word shingles with the
-item's.
+those bits, so looking up every block's close values finds all of them. Around each
+window found, every passage of the item's length is compared with the item by
+the weighted overlap of their word shingles.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -19,21 +18,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.words import chunks, hashed_words, mix
+from linkrank.llm.words import BASE, chunks, hashed_words, mix
 
 #: Texts are searched about this many bytes at a time, windows this many words at a time.
 CHUNK, STRETCH = 1 << 20, 4096
 #: Bytes of items searched for in one pass over the documents; more items take more passes.
 PASS_BYTES = 4 << 20
-#: Word pairs in the largest window; a longer item is found by its first words and verified whole.
-LARGEST = 248
 
 LEAKS = "array<struct<item_id:bigint,similarity:double>>"
 
 
 def window_size(pairs: int) -> int:
-    """Word pairs in the windows searched for an item: its own, from 8 on rounded down to a multiple of 8."""
-    return pairs if pairs < 8 else min(pairs // 8 * 8, LARGEST)
+    """Word pairs in the windows searched for an item: its own, from 8 on rounded down to a multiple of 8.
+
+    From 256 on the multiples grow with the item, so that long items of many lengths share few sizes."""
+    return pairs if pairs < 8 else pairs - pairs % max(8, (1 << pairs.bit_length()) >> 5)
 
 
 def word_pairs(words: np.ndarray) -> np.ndarray:
@@ -43,14 +42,15 @@ def word_pairs(words: np.ndarray) -> np.ndarray:
 
 def window_prints(hashes: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, int, np.ndarray]]:
     """``size, start, fingerprints`` of all windows of the given sizes, a stretch of starts at a time."""
-    for start in range(0, len(hashes), STRETCH):
-        part = hashes[start : start + STRETCH + max(sizes) - 1]
+    stretch = max(STRETCH, *sizes)
+    for start in range(0, len(hashes), stretch):
+        part = hashes[start : start + stretch + max(sizes) - 1]
         sums = {1: np.unpackbits(part.view(np.uint8)).reshape(-1, 64)}
         while 2 * max(sums) <= min(max(sizes), len(part)):
             half = max(sums)
-            sums[2 * half] = sums[half][:-half] + sums[half][half:]
+            sums[2 * half] = np.add(sums[half][:-half], sums[half][half:], dtype=np.min_scalar_type(2 * half))
         for size in sizes:
-            count = min(STRETCH, len(part) - size + 1)
+            count = min(stretch, len(part) - size + 1)
             if count <= 0:
                 continue
             at, total = 0, None
@@ -61,14 +61,33 @@ def window_prints(hashes: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, i
             yield size, start, np.packbits(total > size // 2, axis=1).view(np.uint64)[:, 0]
 
 
-def shingle_weights(words: np.ndarray, shingle: int) -> Counter:
-    """How often each run of ``shingle`` words occurs."""
-    return Counter(zip(*(words[i : max(len(words) - shingle + 1, 0) + i].tolist() for i in range(shingle)), strict=False))
+def shingle_hashes(words: np.ndarray, shingle: int) -> np.ndarray:
+    """Hashes of all runs of ``shingle`` words."""
+    count = max(len(words) - shingle + 1, 0)
+    total = np.zeros(count, np.uint64)
+    for i in range(shingle):
+        total = total * np.uint64(BASE) + words[i : i + count]
+    return mix(total)
+
 
+def best_overlap(text: np.ndarray, values: np.ndarray, counts: np.ndarray, starts: int, left: int) -> float:
+    """Highest shared over joint weight of an item's shingles and those of an equally long passage of ``text``.
 
-def weighted_overlap(a: Counter, b: Counter) -> float:
-    """Shared over joint weight of two shingle multisets."""
-    return (a & b).total() / max((a | b).total(), 1)
+    The item has each of the sorted ``values`` as often as ``counts`` says. The
+    first ``starts`` shingles of ``text`` are tried as the passage's start; it ends
+    early where the document does, ``left`` shingles on."""
+    length = int(counts.sum())
+    kind = np.minimum(np.searchsorted(values, text), len(values) - 1)
+    place = np.flatnonzero(values[kind] == text)
+    place = place[np.argsort(kind[place], kind="stable")]
+    kind = kind[place]
+    # A shingle counts for passages that hold it, unless they hold as many equal ones before it as the item has.
+    before = np.arange(len(place)) - counts[kind]
+    full = np.where((before >= 0) & (kind[before] == kind), place[before], -1)
+    first = np.maximum(full, place - length) + 1
+    change = np.bincount(np.maximum(first, 0), minlength=len(text) + 1) - np.bincount(place + 1, minlength=len(text) + 1)
+    shared = np.cumsum(change)[:starts]
+    return float((shared / (length + np.minimum(length, left - np.arange(starts)) - shared)).max())
 
 
 class Items:
@@ -76,7 +95,7 @@ class Items:
 
     def __init__(self, items: list[tuple[int, bytes]], distance: int, shingle: int):
         self.distance, self.shingle = distance, shingle
-        self.ids, self.words, self.prints, by_size = [], [], [], {}
+        self.ids, self.shingles, self.prints, by_size = [], [], [], {}
         for item, text in items:
             words = hashed_words(text)[1]
             if len(words) >= shingle:
@@ -84,9 +103,9 @@ class Items:
                 size = window_size(len(pairs))
                 by_size.setdefault(size, []).append(len(self.ids))
                 self.ids.append(item)
-                self.words.append(words)
+                self.shingles.append(np.unique(shingle_hashes(words, shingle), return_counts=True))
                 self.prints.append(next(window_prints(pairs[:size], [size]))[2][0])
-        self.weights = [shingle_weights(w, shingle) for w in self.words]
+        self.lengths = np.array([counts.sum() for _, counts in self.shingles], np.int64)
         self.prints = np.array(self.prints, np.uint64)
         flips = [sum(1 << b for b in bits) for n in range(distance // 4 + 1) for bits in combinations(range(16), n)]
         self.tables = {size: self._blocks(np.array(rows), np.array(flips, np.uint16)) for size, rows in by_size.items()}
@@ -101,39 +120,52 @@ class Items:
             tables.append((np.diff(starts) > 0, starts, np.repeat(rows, len(flips))[order]))
         return tables
 
-    def close(self, size: int, prints: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Window numbers and items whose fingerprints differ in at most ``distance`` bits, closest first."""
-        blocks, found = np.ascontiguousarray(prints.view(np.uint16).reshape(-1, 4).T), []
+    def close(self, size: int, prints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Window numbers and items whose fingerprints differ in at most ``distance`` bits, some of them repeatedly."""
+        blocks = np.ascontiguousarray(prints.view(np.uint16).reshape(-1, 4).T)
         for values, (some, starts, items) in zip(blocks, self.tables[size], strict=True):
             windows = np.flatnonzero(some[values])
             first = starts[values[windows]]
             counts = starts[values[windows].astype(np.int64) + 1] - first
             windows = np.repeat(windows, counts)
             item = items[np.arange(len(windows)) - np.repeat(np.cumsum(counts) - counts - first, counts)]
-            bits = np.bitwise_count(prints[windows] ^ self.prints[item])
-            near = bits <= self.distance
-            found += zip(bits[near].tolist(), windows[near].tolist(), item[near].tolist(), strict=True)
-        for _, window, item in sorted(set(found)):
-            yield window, item
+            near = np.bitwise_count(prints[windows] ^ self.prints[item]) <= self.distance
+            yield windows[near], item[near]
+
+    def places(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Word numbers near which an item may be found, and the items."""
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for size, at, prints in window_prints(word_pairs(words), sorted(self.tables)):
+            found += ((at + windows, item) for windows, item in self.close(size, prints))
+        places, items = map(np.concatenate, zip(*found, strict=True))
+        return places, items
 
 
 def leaks_in(texts: Iterator[tuple[int, bytes]], items: Items, similarity: float) -> dict[int, dict[int, float]]:
     """For each text's key, the items found in it with the best similarity of each."""
     found: dict[int, dict[int, float]] = {}
-    overlap = 4 * max((8 * len(w) for w in items.words), default=0)
+    if not items.ids:
+        return found
+    overlap = 32 * (int(items.lengths.max()) + items.shingle - 1)
     for keys, data, offsets in chunks(texts, CHUNK, overlap):
         starts, words = hashed_words(data)
         text = np.searchsorted(offsets, starts, side="right") - 1
-        ends = np.searchsorted(text, np.arange(len(keys)), side="right")
-        for size, at, prints in window_prints(word_pairs(words), sorted(items.tables)) if items.tables else ():
-            for window, item in items.close(size, prints):
-                start = at + window
-                own = found.setdefault(keys[text[start]], {})
-                if own.get(items.ids[item], 0) < 1:
-                    passage = words[start : min(start + len(items.words[item]), ends[text[start]])]
-                    alike = weighted_overlap(shingle_weights(passage, items.shingle), items.weights[item])
-                    if alike >= similarity:
-                        own[items.ids[item]] = max(alike, own.get(items.ids[item], 0))
+        begins, ends = (np.searchsorted(text, np.arange(len(keys)), side=side) for side in ("left", "right"))
+        shingles = shingle_hashes(words, items.shingle)
+        place, item = items.places(words)
+        order = np.lexsort((place, item))
+        place, item = place[order], item[order]
+        apart = (np.diff(item) != 0) | (np.diff(text[place]) != 0) | (np.diff(place) > items.lengths[item[1:]])
+        firsts, lasts = (np.flatnonzero(edge[: len(place)]) for edge in (np.append(True, apart), np.append(apart, True)))
+        for first, last in zip(firsts, lasts, strict=True):
+            own, length = text[place[first]], items.lengths[item[first]]
+            low, end = max(begins[own], place[first] - length), ends[own] - items.shingle + 1
+            high = min(end, place[last] + length)
+            if low < high:
+                alike = best_overlap(shingles[low : min(end, high + length)], *items.shingles[item[first]], high - low, end - low)
+                if alike >= similarity:
+                    leaks = found.setdefault(keys[own], {})
+                    leaks[items.ids[item[first]]] = max(alike, leaks.get(items.ids[item[first]], 0))
     return found
 
 

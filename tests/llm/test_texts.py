@@ -96,6 +96,17 @@ def test_benchmark_passages_are_found_and_clean_texts_left_alone(spark):
     assert decontaminate.contaminated(frame, benchmark.limit(0)).count() == 0
 
 
+def test_long_benchmark_passages_with_a_new_opening_are_found(spark):
+    draw = random.Random(9)  # made-up words
+    passage = lambda n: [f"w{draw.randrange(3000)}" for _ in range(n)]
+    items = [passage(1000) for _ in range(20)]
+    docs = [(i, " ".join(passage(200) + passage(60) + item[60:] + passage(200))) for i, item in enumerate(items)]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = decontaminate.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(20)]
+    assert all(abs(r.similarity - 936 / 1056) < 0.01 for r in found)
+
+
 def test_speakers_are_recovered(spark):
     # Invented chat turns: questions from users, longer answers from assistants, a fifth of the markers missing.
     draw, rows, truth = random.Random(6), [], {}
