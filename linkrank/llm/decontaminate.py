@@ -3,9 +3,13 @@
 Every window of a document that is about as long as a benchmark item gets a
 64-bit SimHash of its word pairs. Fingerprints are cut into four blocks; one within
 ``distance`` bits of an item's agrees with it in some block up to a quarter of
-those bits, so looking up every block's close values finds all of them. Around each
-window found, every passage of the item's length is compared with the item by
-the weighted overlap of their word shingles.
+those bits, so looking up every block's close values finds all of them.
+
+A passage may be alike enough and still have a fingerprint further off. But it
+can't lack more than a certain share of the item's word shingles, so wherever one
+of slightly more than that share occurs, the item is looked for as well. Around
+each place found, every passage of the item's length is compared with the item by
+the weighted overlap of their shingles, so no passage alike enough is missed.
 """
 
 from __future__ import annotations
@@ -91,11 +95,11 @@ def best_overlap(text: np.ndarray, values: np.ndarray, counts: np.ndarray, start
 
 
 class Items:
-    """Benchmark items indexed by the blocks of their fingerprints."""
+    """Benchmark items indexed by the blocks of their fingerprints and by some of their shingles."""
 
-    def __init__(self, items: list[tuple[int, bytes]], distance: int, shingle: int):
-        self.distance, self.shingle = distance, shingle
-        self.ids, self.shingles, self.prints, by_size = [], [], [], {}
+    def __init__(self, items: list[tuple[int, bytes]], distance: int, shingle: int, similarity: float):
+        self.distance, self.shingle, self.similarity = distance, shingle, similarity
+        self.ids, self.shingles, self.prints, by_size, signs = [], [], [], {}, [np.zeros(0, np.uint64)]
         for item, text in items:
             words = hashed_words(text)[1]
             if len(words) >= shingle:
@@ -103,10 +107,18 @@ class Items:
                 size = window_size(len(pairs))
                 by_size.setdefault(size, []).append(len(self.ids))
                 self.ids.append(item)
-                self.shingles.append(np.unique(shingle_hashes(words, shingle), return_counts=True))
+                shingles = shingle_hashes(words, shingle)
+                self.shingles.append(np.unique(shingles, return_counts=True))
+                # A passage alike enough lacks at most a share of 1 - similarity, so it holds one of these.
+                signs.append(np.unique(shingles[: int((1 - similarity) * len(shingles) + 1e-6) + 1]))
                 self.prints.append(next(window_prints(pairs[:size], [size]))[2][0])
         self.lengths = np.array([counts.sum() for _, counts in self.shingles], np.int64)
         self.prints = np.array(self.prints, np.uint64)
+        owners, signs = np.repeat(np.arange(-1, len(self.ids)), [len(own) for own in signs]), np.concatenate(signs)
+        order = np.argsort(signs, kind="stable")
+        self.signs, self.owners = signs[order], owners[order]
+        self.some = np.zeros(1 << 20, bool)
+        self.some[signs >> np.uint64(44)] = True
         flips = [sum(1 << b for b in bits) for n in range(distance // 4 + 1) for bits in combinations(range(16), n)]
         self.tables = {size: self._blocks(np.array(rows), np.array(flips, np.uint16)) for size, rows in by_size.items()}
 
@@ -132,16 +144,23 @@ class Items:
             near = np.bitwise_count(prints[windows] ^ self.prints[item]) <= self.distance
             yield windows[near], item[near]
 
-    def places(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def sharing(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the shingles that items are looked up by, and the items."""
+        places = np.flatnonzero(self.some[shingles >> np.uint64(44)])
+        first, last = (np.searchsorted(self.signs, shingles[places], side=side) for side in ("left", "right"))
+        counts = last - first
+        return np.repeat(places, counts), self.owners[np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - first, counts)]
+
+    def places(self, words: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers near which an item may be found, and the items."""
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        found = [self.sharing(shingles)]
         for size, at, prints in window_prints(word_pairs(words), sorted(self.tables)):
             found += ((at + windows, item) for windows, item in self.close(size, prints))
         places, items = map(np.concatenate, zip(*found, strict=True))
         return places, items
 
 
-def leaks_in(texts: Iterator[tuple[int, bytes]], items: Items, similarity: float) -> dict[int, dict[int, float]]:
+def leaks_in(texts: Iterator[tuple[int, bytes]], items: Items) -> dict[int, dict[int, float]]:
     """For each text's key, the items found in it with the best similarity of each."""
     found: dict[int, dict[int, float]] = {}
     if not items.ids:
@@ -152,7 +171,7 @@ def leaks_in(texts: Iterator[tuple[int, bytes]], items: Items, similarity: float
         text = np.searchsorted(offsets, starts, side="right") - 1
         begins, ends = (np.searchsorted(text, np.arange(len(keys)), side=side) for side in ("left", "right"))
         shingles = shingle_hashes(words, items.shingle)
-        place, item = items.places(words)
+        place, item = items.places(words, shingles)
         order = np.lexsort((place, item))
         place, item = place[order], item[order]
         apart = (np.diff(item) != 0) | (np.diff(text[place]) != 0) | (np.diff(place) > items.lengths[item[1:]])
@@ -163,7 +182,7 @@ def leaks_in(texts: Iterator[tuple[int, bytes]], items: Items, similarity: float
             high = min(end, place[last] + length)
             if low < high:
                 alike = best_overlap(shingles[low : min(end, high + length)], *items.shingles[item[first]], high - low, end - low)
-                if alike >= similarity:
+                if alike >= items.similarity:
                     leaks = found.setdefault(keys[own], {})
                     leaks[items.ids[item[first]]] = max(alike, leaks.get(items.ids[item[first]], 0))
     return found
@@ -189,9 +208,9 @@ def benchmark_leaks(
         @F.arrow_udf(LEAKS)
         def found(texts: pa.Array) -> pa.Array:
             if not index:
-                index.append(Items(part, distance, shingle))
+                index.append(Items(part, distance, shingle, similarity))
             rows = ((i, t.as_py()) for i, t in enumerate(texts) if t.is_valid)
-            leaks = leaks_in(rows, index[0], similarity)
+            leaks = leaks_in(rows, index[0])
             lists = [[{"item_id": k, "similarity": v} for k, v in leaks.get(i, {}).items()] for i in range(len(texts))]
             return pa.array(lists, pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64())])))
 

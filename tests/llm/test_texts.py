@@ -107,6 +107,20 @@ def test_long_benchmark_passages_with_a_new_opening_are_found(spark):
     assert all(abs(r.similarity - 936 / 1056) < 0.01 for r in found)
 
 
+def test_every_passage_above_the_limit_is_found():
+    draw = random.Random(10)  # made-up words
+    passage = lambda n: [f"w{draw.randrange(3000)}" for _ in range(n)]
+    items, docs = [], []
+    for i in range(600):
+        item = passage(15 + i % 45)
+        new = (len(item) - 4) // 9  # the most new words at the start that leave a similarity of 0.8
+        items.append((i, " ".join(item).encode()))
+        docs.append((i, " ".join(passage(40) + passage(new) + item[new:] + passage(40)).encode()))
+    found = decontaminate.leaks_in(iter(docs), decontaminate.Items(items, 11, 5, 0.8))
+    assert {doc: list(leaks) for doc, leaks in found.items()} == {i: [i] for i in range(600)}
+    assert decontaminate.leaks_in(iter([(0, b"nothing of them")]), decontaminate.Items(items, 11, 5, 0.8)) == {}
+
+
 def test_speakers_are_recovered(spark):
     # Invented chat turns: questions from users, longer answers from assistants, a fifth of the markers missing.
     draw, rows, truth = random.Random(6), [], {}
