@@ -14,7 +14,8 @@ the weighted overlap of their shingles, so no passage alike enough is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from itertools import combinations
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.words import BASE, chunks, hashed_words, mix
+from linkrank.session import work_dir
 
 #: Texts are searched about this many bytes at a time, windows this many words at a time.
 CHUNK, STRETCH = 1 << 20, 4096
@@ -190,11 +192,12 @@ def leaks_in(texts: Iterator[tuple[int, bytes]], items: Items) -> dict[int, dict
 
 def benchmark_leaks(
     text: Column, benchmark: DataFrame, item_id: str = "item_id", item_text: str = "text", similarity: float = 0.8, distance: int = 11, shingle: int = 5
-) -> list[Column]:
-    """Columns of ``array<struct<item_id, similarity>>``: the benchmark items found in ``text``.
+) -> list[Callable[[], Column]]:
+    """Makers of columns of ``array<struct<item_id, similarity>>``: the benchmark items found in ``text``.
 
-    There is one column for each ``PASS_BYTES`` of items, so that a task never
-    holds more of them. An item is found where a passage shares ``similarity`` of
+    There is one for each ``PASS_BYTES`` of items, which reads its items when called.
+    Finish the job of one column before making the next, and neither the driver nor a
+    task holds more of them. An item is found where a passage shares ``similarity`` of
     the weight of its ``shingle``-word shingles. Items with fewer words than a
     shingle can't be told from ordinary prose and are left out. Words are
     compared without case and punctuation. Null and empty texts hold nothing."""
@@ -202,8 +205,9 @@ def benchmark_leaks(
     items = items.where("text is not null").distinct()
     passes = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES) + 1
 
-    def search(part: list[tuple[int, bytes]]) -> Column:
-        index = []
+    def search(number: int) -> Column:
+        rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == number).collect()
+        part, index = [(r["id"], bytes(r["text"])) for r in rows], []
 
         @F.arrow_udf(LEAKS)
         def found(texts: pa.Array) -> pa.Array:
@@ -216,21 +220,33 @@ def benchmark_leaks(
 
         return found(F.lower(text).cast("binary"))
 
-    return [
-        search([(r["id"], bytes(r["text"])) for r in items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == part).collect()])
-        for part in range(passes)
-    ]
+    return [partial(search, number) for number in range(passes)]
+
+
+def finished(rows: DataFrame, passes: int) -> DataFrame:
+    """The rows; where there are several passes computed now, so that the next one runs without this one's items."""
+    if passes == 1:
+        return rows
+    work_dir(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, item_id, similarity``: a row for each document row and benchmark item found in it."""
-    found = F.concat(*benchmark_leaks(F.col(text), benchmark))
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.explode(found).alias("leak"))
-    return rows.select("doc_id", "leak.item_id", "leak.similarity")
+    """``doc_id, item_id, similarity``: a row for each document row and benchmark item found in it.
+
+    With a benchmark of several passes, the search runs when this is called."""
+    searches, found = benchmark_leaks(F.col(text), benchmark), []
+    for leaks in searches:
+        rows = docs.select(F.col(doc_id).alias("doc_id"), F.explode(leaks()).alias("leak")).select("doc_id", "leak.item_id", "leak.similarity")
+        found.append(finished(rows, len(searches)))
+    return reduce(DataFrame.unionAll, found)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item is found, columns unchanged."""
-    for leaks in benchmark_leaks(F.col(text), benchmark):
-        docs = docs.where(F.size(leaks) == 0)
+    """The rows of ``docs`` in which no benchmark item is found, columns unchanged.
+
+    With a benchmark of several passes, the search runs when this is called."""
+    searches = benchmark_leaks(F.col(text), benchmark)
+    for leaks in searches:
+        docs = finished(docs.where(F.size(leaks()) == 0), len(searches))
     return docs

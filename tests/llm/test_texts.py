@@ -121,6 +121,20 @@ def test_every_passage_above_the_limit_is_found():
     assert decontaminate.leaks_in(iter([(0, b"nothing of them")]), decontaminate.Items(items, 11, 5, 0.8)) == {}
 
 
+def test_a_large_benchmark_is_searched_for_one_part_after_another(spark, monkeypatch):
+    draw = random.Random(11)  # made-up words
+    passage = lambda n: " ".join(f"w{draw.randrange(3000)}" for _ in range(n))
+    items = [(i, passage(30)) for i in range(40)]
+    docs = spark.createDataFrame([(i, passage(50) + " " + text) for i, text in items] + [(40, passage(90)), (41, None), (42, "")], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    monkeypatch.setattr(decontaminate, "PASS_BYTES", 2000)
+    found, left = decontaminate.contaminated(docs, benchmark), decontaminate.without_leaks(docs, benchmark)
+    for frame in (found, left):
+        assert frame._jdf.queryExecution().optimizedPlan().toString().count("found(") <= 1
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(40)]
+    assert sorted(r.doc_id for r in left.collect()) == [40, 41, 42]
+
+
 def test_speakers_are_recovered(spark):
     # Invented chat turns: questions from users, longer answers from assistants, a fifth of the markers missing.
     draw, rows, truth = random.Random(6), [], {}
