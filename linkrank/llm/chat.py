@@ -2,7 +2,8 @@
 
 A hidden Markov model runs over a conversation's lines: its states are the
 roles, and each line shows a speaker marker (or none), whether it asks a question
-and how long it is. The most likely roles are found by Viterbi's algorithm.
+and how long it is. The most likely roles are found by Viterbi's algorithm. A text
+that holds several speakers is first cut into their turns.
 
 A conversation is worked through in parts of bounded length. Each part is first
 summed up by the best score between every role before it and every role at its
@@ -33,8 +34,11 @@ MARKERS = {
     "assistant": ("assistant", "ai", "bot", "agent", "answer", "a", "gpt", "model"),
 }
 
-#: A speaker's name at the start of a line, perhaps in brackets or after signs, and a colon or closing bracket.
-MARKED = r"(?i)\A[\s#>*]*(?:<\|?|\[)?({})(?:\|?>|\])?\s*(?::|(?<=[>\]]))[\s*]*".format("|".join(re.escape(m) for ms in MARKERS.values() for m in ms))
+#: A speaker's name, perhaps in brackets, and a colon or closing bracket.
+NAMED = r"(?:<\|?|\[)?({})(?:\|?>|\])?\s*(?::|(?<=[>\]]))".format("|".join(re.escape(m) for ms in MARKERS.values() for m in ms))
+
+#: A speaker named at the start of a text, perhaps after signs, and the end of a line before one named on the next.
+MARKED, NEXT = rf"(?i)\A[\s#>*]*{NAMED}[\s*]*", rf"(?i)\n(?=[ \t#>*]*{NAMED})"
 
 #: Turn numbers in one part of a conversation.
 PART = 512
@@ -54,6 +58,12 @@ def marker(role: Column, text: Column) -> Column:
     return F.when(number(name) > 0, number(name)).otherwise(number(inline))
 
 
+def segments(role: Column, text: Column) -> Column:
+    """The text cut before each line that names a speaker; in one piece where its speaker is declared."""
+    cut = F.filter(F.transform(F.split(text, NEXT), lambda part: F.rtrim(part, F.lit(" \t\r\n"))), lambda part: part != "")
+    return F.when((marker(role, F.lit("")) == 0) & (F.size(cut) > 1), cut).otherwise(F.array(text))
+
+
 def style(text: Column) -> Column:
     """Whether the text ends in a question (0 or 4) and which of four lengths it has."""
     length = F.coalesce(F.length(text), F.lit(0))
@@ -130,11 +140,13 @@ def groups_of(table: pa.Table, key: str) -> Iterator[pa.Table]:
 
 
 def rendered_turns(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
-    """``conv_id, turn, role, rendered``: each turn's recovered role and its text in canonical form.
+    """``conv_id, turn, role, rendered, segment``: each turn's recovered role and its text in canonical form.
 
     Turns follow each other by their number, null ones first, and by text where
     numbers are equal. The declared ``role`` and a speaker marker at the start of
     the text are evidence for a turn's role; either may be missing or unknown.
+    Where no known role is declared, each line that begins with a speaker marker
+    starts a turn of its own; ``segment`` numbers the turns of one text from 0.
     Repeated rows count once. A null text is rendered as an empty one. An empty
     table gives an empty result; other columns are ignored."""
     work_dir(turns.sparkSession)
@@ -142,6 +154,8 @@ def rendered_turns(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn
     rows = turns.select(*[F.col(own).alias(name) for name, own in names.items()]).distinct()
     part = F.coalesce(F.floor(F.col("turn") / PART), F.lit(0)).cast("long")
     rows = rows.withColumn("part", part).withColumn("key", F.xxhash64("conv_id", "part")).withColumn("tie", F.xxhash64("text", "role"))
+    rows = rows.select("*", F.posexplode(segments(F.col("role"), F.col("text"))).alias("segment", "own")).withColumn("text", F.col("own")).drop("own")
+    rows = rows.withColumn("tie", F.struct("tie", "segment"))
     rows = rows.withColumn("marker", marker(F.col("role"), F.col("text"))).withColumn("style", style(F.coalesce("text", F.lit("")))).checkpoint()
     model = train(rows)
 
@@ -161,7 +175,7 @@ def rendered_turns(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "key", 2000):
             found = [model.roles(p["seen"].to_numpy(), p["before"][0].as_py(), p["last"][0].as_py()) for p in groups_of(table, "key")]
-            yield from table.select(["conv_id", "turn", "text"]).append_column("state", pa.array(np.concatenate(found))).to_batches()
+            yield from table.select(["conv_id", "turn", "segment", "text"]).append_column("state", pa.array(np.concatenate(found))).to_batches()
 
     seen = (F.col("marker") * 8 + F.col("style")).cast("int").alias("seen")
     signs = rows.select(F.xxhash64("conv_id").alias("conv"), "part", "key", "turn", "tie", seen)
@@ -169,10 +183,11 @@ def rendered_turns(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn
     parts = signs.mapInArrow(summaries, "conv long, part long, key long, scores array<double>")
     known = parts.repartition("conv").sortWithinPartitions("conv", "part").mapInArrow(borders, "key long, before long, last long").checkpoint()
     kinds = dict(rows.dtypes)
-    full = rows.join(known, "key").select("key", "turn", "tie", "conv_id", "text", seen, "before", "last")
+    full = rows.join(known, "key").select("key", "turn", "tie", "segment", "conv_id", "text", seen, "before", "last")
     found = full.repartition("key").sortWithinPartitions("key", "turn", "tie").mapInArrow(
-        decoded, f"conv_id {kinds['conv_id']}, turn {kinds['turn']}, text {kinds['text']}, state long"
+        decoded, f"conv_id {kinds['conv_id']}, turn {kinds['turn']}, segment int, text {kinds['text']}, state long"
     )
     name = F.element_at(F.array(*[F.lit(r) for r in ROLES]), (F.col("state") + 1).cast("int"))
     body = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), MARKED, ""))
-    return found.select("conv_id", "turn", name.alias("role"), F.concat(F.lit("<|"), name, F.lit("|>\n"), body, F.lit("\n<|end|>")).alias("rendered"))
+    rendered = F.concat(F.lit("<|"), name, F.lit("|>\n"), body, F.lit("\n<|end|>")).alias("rendered")
+    return found.select("conv_id", "turn", name.alias("role"), rendered, "segment")

@@ -95,5 +95,5 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chat_turns(spark: SparkSession, folder: str) -> DataFrame:
-    """``conv_id, turn, role, rendered``: every conversation turn with its recovered speaker, in canonical form."""
+    """``conv_id, turn, role, rendered, segment``: every conversation turn with its recovered speaker, in canonical form."""
     return chat.rendered_turns(read_table(spark, folder, "conversations"))

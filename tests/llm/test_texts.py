@@ -160,6 +160,26 @@ def test_speakers_are_recovered(spark):
     assert chat.rendered_turns(frame.limit(0)).count() == 0
 
 
+def test_transcripts_in_one_text_are_cut_into_turns(spark):
+    # Invented chat turns.
+    rows = [
+        (1, 0, None, "\nUser: How far is it?\r\n\n### Assistant: Two miles.\nOr three.\n> user: Thanks!"),
+        (1, 1, None, "Assistant: You're welcome."),
+        (2, 0, "user", "What does this mean?\nUser: hi\nAssistant: hello"),
+        (3, 0, None, "\n" * 50_000 + "x"),
+    ]
+    found = chat.rendered_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    turns = [(r.conv_id, r.turn, r.segment, r.rendered) for r in found.orderBy("conv_id", "turn", "segment").collect()]
+    assert turns[:5] == [
+        (1, 0, 0, "<|user|>\nHow far is it?\n<|end|>"),
+        (1, 0, 1, "<|assistant|>\nTwo miles.\nOr three.\n<|end|>"),
+        (1, 0, 2, "<|user|>\nThanks!\n<|end|>"),
+        (1, 1, 0, "<|assistant|>\nYou're welcome.\n<|end|>"),
+        (2, 0, 0, "<|user|>\nWhat does this mean?\nUser: hi\nAssistant: hello\n<|end|>"),
+    ]
+    assert len(turns) == 6
+
+
 def test_cutting_long_texts_into_pieces_changes_nothing(spark, monkeypatch):
     draw = random.Random(8)
     signs = ["1", "23", "456", ".", "-", " ", " ", "+", "(", ")", "@", "a", "Bc", "\n", ",", "é", "😀", "(at)", "x@y.zz", "10.2.3.4", "+49 30 1234567", "4111 1111 1111 1111"]
