@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import chat, decontaminate, embedding_dedup, language_id, licenses, mixing, pii, simhash_dedup, toxicity, url_reputation
+from linkrank.llm import chat, decontaminate, embedding_dedup, language_id, licenses, merkle, mixing, pii, simhash_dedup, toxicity, url_reputation
 from linkrank.sources.tables import read_table
 
 #: Weights of the sources in the mix, taken in turn, and the most a source may be repeated.
@@ -97,3 +97,18 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def chat_turns(spark: SparkSession, folder: str) -> DataFrame:
     """``conv_id, turn, role, rendered, segment``: every conversation turn with its recovered speaker, in canonical form."""
     return chat.rendered_turns(read_table(spark, folder, "conversations"))
+
+
+def dataset_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, leaf, subroot, root, proof_sha256, folded_root, verified``: a manifest of all documents and a check by it.
+
+    The check reads a copy in which every third text, by a checksum of its id, was lower-cased: it
+    must reject those that this changes and accept all others."""
+    docs = read_table(spark, folder, "documents")
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    spoilt = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    hashed = lambda text: merkle.leaf_hash(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    found = merkle.proofs(docs, hashed(F.col("text")), F.col("lang"), F.col("doc_id"), doc_id=F.col("doc_id"), copy=hashed(spoilt))
+    proof = F.sha2(merkle.proof_text(F.col("steps")), 256).alias("proof_sha256")
+    checked = found.select("doc_id", "leaf", "subroot", "root", proof, merkle.folded(F.col("copy"), F.col("steps")).alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
