@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import chat, decontaminate, embedding_dedup, language_id, licenses, merkle, mixing, pii, simhash_dedup, toxicity, url_reputation
+from linkrank.llm import chat, decontaminate, embedding_dedup, language_id, licenses, merkle, mixing, pii, simhash_dedup, token_files, toxicity, url_reputation
+from linkrank.llm.tokenizers_by_chunk import WORDS, encode_chunks
+from linkrank.session import scratch_dir
 from linkrank.sources.tables import read_table
 
 #: Weights of the sources in the mix, taken in turn, and the most a source may be repeated.
@@ -112,3 +117,19 @@ def dataset_proofs(spark: SparkSession, folder: str) -> DataFrame:
     proof = F.sha2(merkle.proof_text(F.col("steps")), 256).alias("proof_sha256")
     checked = found.select("doc_id", "leaf", "subroot", "root", proof, merkle.folded(F.col("copy"), F.col("steps")).alias("folded_root"))
     return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """The tokenizer file ``name`` in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def token_ids(spark: SparkSession, folder: str, out_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """``doc_id, start, n_tokens, ids_crc32``: all documents written as token files to ``out_dir`` and read back.
+
+    Every document ends with the id 2."""
+    out_dir = out_dir or scratch_dir(spark, "token-files")
+    encode = partial(encode_chunks, path=tokenizer_path("word_bpe_49k.json", tokenizer_dir), pattern=WORDS)
+    token_files.write_texts(read_table(spark, folder, "documents"), encode, out_dir, end=2)
+    found = token_files.read(spark, out_dir)
+    return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
