@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import chat, decontaminate, embedding_dedup, language_id, licenses, merkle, mixing, pii, simhash_dedup, token_files, toxicity, url_reputation
+from linkrank.llm import chat, decontaminate, embedding_dedup, language_id, licenses, merkle, mixing, pii, simhash_dedup, token_alignment, token_files, toxicity, url_reputation
 from linkrank.llm.tokenizers_by_chunk import WORDS, encode_chunks
 from linkrank.session import scratch_dir
 from linkrank.sources.tables import read_table
@@ -133,3 +133,14 @@ def token_ids(spark: SparkSession, folder: str, out_dir: str | None = None, toke
     token_files.write_texts(read_table(spark, folder, "documents"), encode, out_dir, end=2)
     found = token_files.read(spark, out_dir)
     return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def token_groups(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """``doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256``: two tokenizers aligned on every document.
+
+    Tokens take at least one byte each, so every group ends with exactly one link."""
+    paths = [tokenizer_path(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    found = token_alignment.align(read_table(spark, folder, "documents"), *paths)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    found = token_alignment.with_support(found.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
