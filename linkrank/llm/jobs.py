@@ -129,7 +129,7 @@ def token_ids(spark: SparkSession, folder: str, out_dir: str | None = None, toke
 
     Every document ends with the id 2."""
     out_dir = out_dir or scratch_dir(spark, "token-files")
-    encode = partial(encode_chunks, path=tokenizer_path("word_bpe_49k.json", tokenizer_dir), pattern=WORDS)
+    encode = partial(encode_chunks, path=tokenizer_path("word_bpe_49k.json", tokenizer_dir), pattern=WORDS, lower=True)
     token_files.write_texts(read_table(spark, folder, "documents"), encode, out_dir, end=2)
     found = token_files.read(spark, out_dir)
     return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -12,6 +12,8 @@ doubles the distance covered, so a tree of any height takes a handful of joins.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ WIDTH = 8
 TOP = -1
 #: Joins send their targets to every task up to so many rows, each of at most a few kilobytes.
 FEW_RUNS = 4096
+#: Runs for which a task is worth starting. Upper levels have few, whatever the number of partitions.
+RUNS_PER_TASK = 20_000
 
 
 def leaf_hash(*fields: Column) -> Column:
@@ -56,13 +60,17 @@ def levels(nodes: DataFrame) -> list[DataFrame]:
     ``nodes`` has ``tree, place, size, hash, item``. A run has its own ``id`` (tree, height, place),
     the ``nodes`` in it (``hash, item``), its ``hash``, whether it is ``last`` in its tree, and ``size``,
     the number of nodes on its level. A tree of one node has one run, which takes that node's hash."""
-    found, most = [], nodes.agg(F.max("size")).first()[0] or 0
+    found = []
+    most, total = nodes.groupBy("tree").agg(F.max("size").alias("size")).agg(F.max("size"), F.sum("size")).first()
+    most, total = most or 0, total or 0
     while not found or most > 1:
         member = F.struct(F.col("place").alias("at"), "hash", "item")
         runs = nodes.groupBy("tree", "size", F.floor(F.col("place") / WIDTH).alias("run")).agg(F.sort_array(F.collect_list(member)).alias("nodes"))
         own = F.when(F.col("size") == 1, F.col("nodes")[0]["hash"]).otherwise(F.sha2(F.array_join("nodes.hash", ""), 256))
         name = F.struct("tree", F.lit(len(found)).alias("height"), F.col("run").alias("place"))
-        found.append(runs.select(name.alias("id"), "nodes", own.alias("hash"), (F.col("size") <= WIDTH).alias("last"), "size").checkpoint())
+        found.append(runs.select(name.alias("id"), "nodes", own.alias("hash"), (F.col("size") <= WIDTH).alias("last"), "size"))
+        total = -(-total // WIDTH)
+        found[-1] = found[-1].coalesce(1 + total // RUNS_PER_TASK).checkpoint()
         above = found[-1].where("not last")
         nodes = above.select("id.tree", "id.place", F.ceil(F.col("size") / WIDTH).alias("size"), "hash", F.col("id").alias("item"))
         most = -(-most // WIDTH)
@@ -92,14 +100,14 @@ def paths(runs: DataFrame) -> DataFrame:
     top = F.col("run.tree") == TOP
     subroot = F.when(top & (F.col("item.tree") != TOP), F.col("hash"))
     state = members(runs).select(F.col("item").alias("id"), F.when(~(top & F.col("last")), F.col("run")).alias("up"), subroot.alias("subroot"), "steps").checkpoint()
-    distance = 1
-    while state.where("up is not null").limit(1).count():
+    distance, tasks = 1, 1 + state.count() // RUNS_PER_TASK
+    while not state.where("up is not null").isEmpty():
         far = state.where((F.col("id.height") >= distance) | (F.col("id.tree") == TOP))
         far = far.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("subroot").alias("above"), F.col("steps").alias("more"))
         if far.limit(FEW_RUNS + 1).count() <= FEW_RUNS:  # few runs that many paths lead to
             far = F.broadcast(far)
         jumped = state.join(far, "up").select("id", F.col("next").alias("up"), F.coalesce("subroot", "above").alias("subroot"), F.concat("steps", "more").alias("steps"))
-        state, distance = state.where("up is null").unionByName(jumped).checkpoint(), 2 * distance
+        state, distance = state.where("up is null").unionByName(jumped).coalesce(tasks).checkpoint(), 2 * distance
     return state.select("id", "subroot", "steps")
 
 
@@ -114,16 +122,11 @@ def proofs(rows: DataFrame, leaf: Column, group: Column, order: Column, **kept:
     item = F.struct(*[column.alias(name) for name, column in kept.items()])
     leaves, *inner = levels(placed(rows.select(group.alias("group"), order.alias("order"), leaf.alias("hash"), item.alias("item"))))
     roots = [level.where("last").select("id", "hash") for level in (leaves, *inner)]
-    subroots = roots[0]
-    for more in roots[1:]:
-        subroots = subroots.union(more)
+    subroots = reduce(DataFrame.union, roots)
     subroots = subroots.select(F.lit(TOP).cast("long").alias("tree"), F.col("id.tree").alias("place"), "hash", F.col("id").alias("item")).checkpoint()
     top = levels(subroots.withColumn("size", F.lit(subroots.count())))
     root = top[-1].first()
-    linked = top[0]
-    for level in inner + top[1:]:
-        linked = linked.unionByName(level)
-    ways = paths(linked).select(F.col("id").alias("run"), "subroot", F.col("steps").alias("more"))
+    ways = paths(reduce(DataFrame.union, inner + top)).select(F.col("id").alias("run"), "subroot", F.col("steps").alias("more"))
     whole = F.concat("steps", "more").alias("steps")
     found = members(leaves).join(ways, "run")
     return found.select("item.*", F.col("hash").alias("leaf"), "subroot", F.lit(root and root["hash"]).cast("string").alias("root"), whole)

@@ -20,6 +20,9 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = rf"[^{WHITE}]+"
 #: For byte-level tokenizers: such a run with the space before it, and white space as they divide it.
 SPACED_WORDS = rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
+#: A word without the plain punctuation behind it, then the rest. An apostrophe may belong to the
+#: letters after it and a mark to the letter before, so words with these stay whole.
+PARTS = r"(?s) ?[^\W\d_]++(?=[!-&(-/:-@\[-`{-~]*+\Z)|.+"
 #: How many chunks a worker remembers before it starts afresh, and the longest it remembers.
 REMEMBERED, LONGEST = 1_000_000, 64
 
@@ -27,15 +30,17 @@ REMEMBERED, LONGEST = 1_000_000, 64
 class ChunkTokenizer:
     """The tokenizer in ``path``, applied to the chunks that ``pattern`` finds.
 
-    Strings of special tokens inside texts are plain text where ``plain`` is set."""
+    Strings of special tokens inside texts are plain text where ``plain`` is set. ``lower`` says
+    that the tokenizer ignores case, so that a word is tokenized once for all its spellings."""
 
-    def __init__(self, path: str, pattern: str, plain: bool = False):
+    def __init__(self, path: str, pattern: str, plain: bool = False, lower: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark has a task for every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain
-        self.chunks = re.compile(pattern).findall
+        self.chunks, self.parts = re.compile(pattern).findall, re.compile(PARTS).findall
+        self.spelling = (lambda chunk: chunk.lower() if chunk.isascii() else chunk) if lower else str
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
@@ -45,22 +50,24 @@ class ChunkTokenizer:
         known, found = self.known, []
         for text in texts:
             chunks = self.chunks(text)
-            if fresh := [chunk for chunk in set(chunks) if chunk not in known]:
-                encoded = self.tokenizer.encode_batch(fresh, add_special_tokens=False)
-                known.update((chunk, np.array(e.ids, "<u4").tobytes()) for chunk, e in zip(fresh, encoded, strict=True))
-            found.append(b"".join([known[chunk] for chunk in chunks]))
-            for chunk in fresh:
+            fresh = {chunk: self.parts(self.spelling(chunk)) for chunk in set(chunks).difference(known)}
+            new = list({part for parts in fresh.values() for part in parts}.difference(known))
+            encoded = self.tokenizer.encode_batch(new, add_special_tokens=False) if new else []
+            known.update((part, np.array(e.ids, "<u4").tobytes()) for part, e in zip(new, encoded, strict=True))
+            known.update([(chunk, b"".join([known[part] for part in parts])) for chunk, parts in fresh.items()])
+            found.append(b"".join(map(known.__getitem__, chunks)))
+            for chunk in {*fresh, *new}:
                 if len(chunk) > LONGEST:
                     del known[chunk]
         return found
 
 
 @cache
-def chunk_tokenizer(path: str, pattern: str, plain: bool = False) -> ChunkTokenizer:
+def chunk_tokenizer(path: str, pattern: str, plain: bool = False, lower: bool = False) -> ChunkTokenizer:
     """One tokenizer for all tasks of a worker."""
-    return ChunkTokenizer(path, pattern, plain)
+    return ChunkTokenizer(path, pattern, plain, lower)
 
 
-def encode_chunks(texts: Iterable[str], path: str, pattern: str, plain: bool = False) -> list[bytes]:
+def encode_chunks(texts: Iterable[str], path: str, pattern: str, plain: bool = False, lower: bool = False) -> list[bytes]:
     """Each text's token ids by the tokenizer in ``path``; see :class:`ChunkTokenizer`."""
-    return chunk_tokenizer(path, pattern, plain).encode(texts)
+    return chunk_tokenizer(path, pattern, plain, lower).encode(texts)

@@ -17,7 +17,8 @@ from linkrank.llm.tokenizers_by_chunk import SPACED_WORDS, WORDS, ChunkTokenizer
 #: Made up to try every kind of white space and sign.
 ODD_TEXTS = [
     "", " ", "\n", "a", "Two  spaces \n\n new\nline\t\ttab ", "<|endoftext|>a <|endoftext|> b", "it's we'LL 'S don' t a' 's",
-    "a\x1cb !\x1c!  x\x85y\x00", "　　x  y​ z﻿", "é ́x ΑΣ Σ ßİ", "1234 5,6 [x](y) ...", "word " * 30_000,
+    "a\x1cb !\x1c!  x\x85y\x00", "　　x  y​ z﻿", "é ́x ΑΣ Σ ßİ", "1234 5,6 [x](y) ...", "Word, word's, WORD WORDʼs e\u0301, e, x² 3², ǅ! no-one's 'll",
+    "word " * 30_000,
 ]
 
 
@@ -27,7 +28,7 @@ def word_path() -> str:
 
 @pytest.mark.parametrize(("name", "pattern", "plain"), [("word_bpe_49k.json", WORDS, False), ("byte_bpe_50k.json", SPACED_WORDS, True)])
 def test_chunks_get_the_ids_of_whole_texts(name, pattern, plain):
-    tokenizer = ChunkTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name), pattern, plain)
+    tokenizer = ChunkTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name), pattern, plain, lower=not plain)
     whole = [tokenizer.tokenizer.encode(text, add_special_tokens=False).ids for text in ODD_TEXTS]
     for _ in range(2):  # the second time from memory
         assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode(ODD_TEXTS)] == whole
