@@ -12,6 +12,7 @@ from linkrank.operators import saved as S
 from linkrank.operators.graph import LinkGraph
 from linkrank.operators.keyed import rank_table
 from linkrank.operators.order import top_k, with_positions
+from linkrank.operators.repair import repaired_graph
 from linkrank.plans.common import dump_graph
 from linkrank.session import scratch_dir
 from linkrank.sources import tables
@@ -24,6 +25,14 @@ def pagerank(spark: SparkSession, folder: str, iterations: int = 1) -> DataFrame
     return R.pagerank(dump_graph(spark, folder), iterations)
 
 
+def rank_repaired_links(spark: SparkSession, folder: str, iterations: int = 1) -> DataFrame:
+    """``title, rank, repaired``: ranks over the dump's graph with its labelled, sectioned, padded or
+    differently capitalised links repaired, and how many repaired links each page gets."""
+    graph, received = repaired_graph(dump_graph(spark, folder))
+    ranks = R.pagerank(graph, iterations).join(received, "title", "left")
+    return ranks.select("title", "rank", F.coalesce("repaired", F.lit(0)).cast("long").alias("repaired"))
+
+
 def rank_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """``src, dst, edges, contribution`` of the first iteration from seed ranks."""
     graph = R.prepare(dump_graph(spark, folder))

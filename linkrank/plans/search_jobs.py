@@ -9,9 +9,11 @@ from linkrank.functions.ordering import exact_rank_desc_title_asc, rank_desc_tit
 from linkrank.operators import keyed as K
 from linkrank.operators import search as Q
 from linkrank.operators import terms as X
+from linkrank.operators import word_search as W
 from linkrank.operators.graph import LinkGraph
 from linkrank.operators.rank import pagerank
 from linkrank.plans.common import dump_pages
+from linkrank.session import work_dir
 from linkrank.sources import tables
 from linkrank.sources.keyed_store import KeyedStore
 
@@ -48,6 +50,18 @@ def answer_search_requests(spark: SparkSession, folder: str, iterations: int = 1
     return Q.answer_requests(hits, requests)
 
 
+def search_with_operators(spark: SparkSession, folder: str, iterations: int = 1) -> DataFrame:
+    """``request_id, position, title, rank``: answers to requests of several words with ``AND``, ``OR`` and ``-word``."""
+    pages, ranks = _pages_and_ranks(spark, folder, iterations)
+    return W.search_with_operators(pages, ranks, tables.search_requests(spark, folder))
+
+
+def search_by_relevance(spark: SparkSession, folder: str) -> DataFrame:
+    """``request_id, position, title, score, terms``: the pages most relevant to each request, whatever their rank."""
+    work_dir(spark)
+    return W.search_by_relevance(dump_pages(spark, folder), tables.search_requests(spark, folder))
+
+
 def search_misses(spark: SparkSession, folder: str) -> DataFrame:
     """``query, requests``: requests that find no page, per query text."""
     pages = dump_pages(spark, folder)
