@@ -14,11 +14,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from linkrank.plans import dump_jobs, graph_jobs, index_jobs, rank_jobs, search_jobs, table_jobs
+from linkrank.plans import dump_jobs, graph_jobs, index_jobs, rank_jobs, search_jobs, service_jobs, table_jobs
 from linkrank.session import build_session
 from linkrank.streaming import jobs as stream_jobs
 
-MODULES = [dump_jobs, graph_jobs, index_jobs, rank_jobs, search_jobs, table_jobs, stream_jobs]
+MODULES = [dump_jobs, graph_jobs, index_jobs, rank_jobs, search_jobs, service_jobs, table_jobs, stream_jobs]
 
 
 #: Job parameters that name folders: where to write files, and which files, tables or saved state to use.
@@ -46,13 +46,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--word")
     parser.add_argument("--start")
     parser.add_argument("--k", type=int)
+    parser.add_argument("--block-size", type=int)
     for name in FOLDERS:
         parser.add_argument("--" + name.replace("_", "-"))
     parser.add_argument("--master")
     args = parser.parse_args(argv)
     fn = available[args.job]
     accepted = inspect.signature(fn).parameters
-    options = {name: getattr(args, name) for name in ("iterations", "word", "start", "k", *FOLDERS) if getattr(args, name) is not None}
+    options = {name: getattr(args, name) for name in ("iterations", "word", "start", "k", "block_size", *FOLDERS) if getattr(args, name) is not None}
     if unknown := options.keys() - accepted.keys():
         parser.error(f"{args.job} has no parameter {', '.join(sorted(unknown))}")
     spark = build_session(f"linkrank-{args.job}", args.master)

@@ -47,6 +47,8 @@ DAMPING = 0.85
 # partition's share of edges is split over several salts.
 HOT_FACTOR = 4
 HOT_FLOOR = 100_000
+# Rounds after which settling ranks are compared with the round before.
+ROUNDS_BETWEEN_CHECKS = 4
 
 
 @dataclass(frozen=True)
@@ -255,6 +257,24 @@ def pagerank(
     return state.select("title", "rank")
 
 
+def settled_ranks(graph: LinkGraph | RankGraph, tolerance: float = 1e-4, d: float = DAMPING, initial: DataFrame | None = None) -> DataFrame:
+    """``title, rank``: the ranks that further rounds no longer change, each within about ``tolerance`` of its limit.
+
+    Starts from ``initial`` ranks (1.0 for pages without one); the closer they are, the fewer
+    rounds it takes. What is still to come after a round is at most ``d / (1 - d)`` times its
+    change, so rounds end when no rank changes by more than half the tolerance over that."""
+    prepared = graph if isinstance(graph, RankGraph) else prepare(graph)
+    state, change = seed_state(prepared, initial).checkpoint(), math.inf
+    while change > tolerance * (1 - d) / d / 2:
+        for _ in range(ROUNDS_BETWEEN_CHECKS):
+            before, state = state, step(prepared, state, d).checkpoint()
+        moved = state.join(before.select("title", F.col("rank").alias("before")), "title")
+        change = moved.agg(F.max(F.abs(F.col("rank") / F.col("before") - 1))).first()[0] or 0.0
+    if prepared is not graph:
+        prepared.release()
+    return state.select("title", "rank")
+
+
 def pagerank_history(graph: LinkGraph | RankGraph, iterations: int = 1, d: float = DAMPING) -> DataFrame:
     """``iteration, title, rank`` for every iteration 1..iterations."""
     prepared = graph if isinstance(graph, RankGraph) else prepare(graph)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -177,6 +177,11 @@ def index_text_lines(index: DataFrame) -> DataFrame:
     )
 
 
+def misread_index_title(title: Column) -> Column:
+    """Titles that index files hold but give back changed: their last ``#`` runs into the ``##`` behind them."""
+    return title.endswith("#")
+
+
 def unwritable_index_titles(postings: DataFrame) -> DataFrame:
     """``title`` values that index files cannot hold (``##``, tab or line break)."""
     t = F.col("title")

@@ -12,7 +12,9 @@ from linkrank.operators import terms as X
 from linkrank.operators import word_search as W
 from linkrank.operators.graph import LinkGraph
 from linkrank.operators.rank import pagerank
+from linkrank.operators.ranked_index import best_pages
 from linkrank.plans.common import dump_pages
+from linkrank.plans.index_jobs import build_ranked_index
 from linkrank.session import work_dir
 from linkrank.sources import tables
 from linkrank.sources.keyed_store import KeyedStore
@@ -62,6 +64,17 @@ def search_by_relevance(spark: SparkSession, folder: str) -> DataFrame:
     return W.search_by_relevance(dump_pages(spark, folder), tables.search_requests(spark, folder))
 
 
+def search_ranked_index(spark: SparkSession, folder: str, word: str = "the", k: int = Q.DEFAULT_K, table_dir: str | None = None) -> DataFrame:
+    """``position, title``: the ``k`` best pages with ``word``, from the first blocks of its list in the
+    table that ``build_ranked_index`` wrote to ``table_dir``, or else writes now."""
+    if not table_dir:
+        return best_pages(build_ranked_index(spark, folder), word, k)
+    blocks = KeyedStore(spark, table_dir, ["term", "block"]).read()
+    if blocks is None:
+        raise ValueError(f"no index has been written to {table_dir}")
+    return best_pages(blocks, word, k)
+
+
 def search_misses(spark: SparkSession, folder: str) -> DataFrame:
     """``query, requests``: requests that find no page, per query text."""
     pages = dump_pages(spark, folder)

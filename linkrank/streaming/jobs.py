@@ -23,6 +23,7 @@ from linkrank.operators import keyed as K
 from linkrank.operators import pages as P
 from linkrank.operators import search as Q
 from linkrank.operators import terms as X
+from linkrank.operators.rank import settled_ranks
 from linkrank.plans.search_jobs import stored_hits
 from linkrank.session import scratch_dir, work_dir
 from linkrank.sources import tables
@@ -126,36 +127,66 @@ def stream_link_graph(
     as edges. Link counts are pre-aggregated per ``(src, dst)``."""
     state = _state(spark, state_dir, "stream-link-graph")
     log = BatchLog(spark, state)
+    stream = file_stream(spark, folder, source_pattern, DUMP_SCHEMA, files_per_batch)
+    run_until_caught_up(stream, lambda batch, batch_id: _log_links(log, batch, batch_id), f"{state}/_checkpoint")
+    return _logged_edges(log)
+
+
+def _log_links(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
+    """Add a batch of dump lines to the logs of nodes, resolved edges and pending links."""
+    pages = P.page_lines(batch)
+    links = G.link_counts(pages).select("src", "dst", F.col("links").cast("long").alias("links")).persist()
+    known = log.read("nodes", TITLE_SCHEMA, before=batch_id).select("title")
+    new_titles = pages.select("title").distinct().join(known, "title", "left_anti").persist()
+    targets = known.unionByName(new_titles).select(F.col("title").alias("dst"))
+    arrived = new_titles.select(F.col("title").alias("dst"))
+    pending = _latest_snapshot(log, "pending", LINK_SCHEMA, batch_id).drop("batch")
+    edges = links.join(targets, "dst", "left_semi").unionByName(pending.join(arrived, "dst", "left_semi"))
+    still_pending = (
+        pending.join(arrived, "dst", "left_anti")
+        .unionByName(links.join(targets, "dst", "left_anti"))
+        .groupBy("src", "dst")
+        .agg(F.sum("links").cast("long").alias("links"))
+    )
+    log.write("nodes", new_titles, batch_id)
+    log.write("edges", edges, batch_id)
+    log.write("pending", still_pending, batch_id)
+    log.write("pending_written", batch.sparkSession.createDataFrame([(batch_id,)], BATCH_SCHEMA), batch_id)
+    links.unpersist()
+    new_titles.unpersist()
+
+
+def _logged_edges(log: BatchLog) -> DataFrame:
+    """``src, dst, links`` of all links resolved so far."""
+    return log.read("edges", LINK_SCHEMA).groupBy("src", "dst").agg(F.sum("links").cast("long").alias("links"))
+
+
+def incremental_pagerank(
+    spark: SparkSession,
+    folder: str,
+    state_dir: str | None = None,
+    source_pattern: str = _pattern(tables.DUMP_LINES),
+    files_per_batch: int | None = None,
+    tolerance: float = 1e-4,
+) -> DataFrame:
+    """``title, rank``: the settled ranks of every page that has landed, each within ``tolerance`` of its true rank.
+
+    Each batch extends the link graph, whose unresolved links wait for their page, and then
+    ranks it anew from the ranks before the batch, so a small batch takes few rounds. New ranks are
+    committed as a complete version of the table ``state_dir/ranks``; until then the last ones stay
+    readable. A batch repeated after a restart replaces what it logged before."""
+    state = _state(spark, state_dir, "incremental-pagerank")
+    log, store = BatchLog(spark, state), KeyedStore(spark, f"{state}/ranks", "title")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pages = P.page_lines(batch)
-        links = G.link_counts(pages).select("src", "dst", F.col("links").cast("long").alias("links")).persist()
-        known = log.read("nodes", TITLE_SCHEMA, before=batch_id).select("title")
-        new_titles = pages.select("title").distinct().join(known, "title", "left_anti").persist()
-        targets = known.unionByName(new_titles).select(F.col("title").alias("dst"))
-        arrived = new_titles.select(F.col("title").alias("dst"))
-        pending = _latest_snapshot(log, "pending", LINK_SCHEMA, batch_id).drop("batch")
-        edges = links.join(targets, "dst", "left_semi").unionByName(pending.join(arrived, "dst", "left_semi"))
-        still_pending = (
-            pending.join(arrived, "dst", "left_anti")
-            .unionByName(links.join(targets, "dst", "left_anti"))
-            .groupBy("src", "dst")
-            .agg(F.sum("links").cast("long").alias("links"))
-        )
-        log.write("nodes", new_titles, batch_id)
-        log.write("edges", edges, batch_id)
-        log.write("pending", still_pending, batch_id)
-        log.write("pending_written", batch.sparkSession.createDataFrame([(batch_id,)], BATCH_SCHEMA), batch_id)
-        links.unpersist()
-        new_titles.unpersist()
+        _log_links(log, batch, batch_id)
+        graph = G.LinkGraph(log.read("nodes", TITLE_SCHEMA).select("title"), _logged_edges(log))
+        store.write(settled_ranks(graph, tolerance, initial=store.read()))
 
     stream = file_stream(spark, folder, source_pattern, DUMP_SCHEMA, files_per_batch)
     run_until_caught_up(stream, handle, f"{state}/_checkpoint")
-    return (
-        log.read("edges", LINK_SCHEMA)
-        .groupBy("src", "dst")
-        .agg(F.sum("links").cast("long").alias("links"))
-    )
+    ranks = store.read()
+    return spark.createDataFrame([], "title string, rank double") if ranks is None else ranks.select("title", "rank")
 
 
 # ---------------------------------------------------------------------- index

@@ -3,11 +3,13 @@ resumes from its checkpoint; the final result equals the batch job."""
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from linkrank.plans import graph_jobs, index_jobs, search_jobs, table_jobs
+from linkrank.plans.common import dump_graph
 from linkrank.streaming import jobs as S
 from tests.sql_compare import _key
 
@@ -132,3 +134,23 @@ def test_pending_links_are_released_once_and_not_kept(spark, scratch):
     pending = spark.read.parquet(os.path.join(state, "pending"))
     newest = pending.agg(F.max("batch")).first()[0]
     assert [(r.src, r.dst) for r in pending.where(F.col("batch") == newest).collect()] == [("C", "Z")]
+
+
+def true_ranks(graph):
+    """The ranks that one more iteration leaves as they are, by plain iteration over all links."""
+    edges = [tuple(r) for r in graph.edges.select("src", "dst", "links").collect()]
+    titles = [r["title"] for r in graph.nodes.collect()]
+    number = {title: n for n, title in enumerate(titles)}
+    src, dst, links = (np.array(c) for c in zip(*[(number[s], number[d], n) for s, d, n in edges], strict=True))
+    out = np.bincount(src, links, len(titles))
+    ranks = np.ones(len(titles))
+    for _ in range(300):
+        sent = np.bincount(dst, ranks[src] * links / out[src], len(titles))
+        ranks = 0.15 + 0.85 * (sent + ranks[out == 0].sum() / len(titles))
+    return dict(zip(titles, ranks, strict=True))
+
+
+@pytest.mark.parametrize("order_desc", [False, True], ids=["in-order", "reversed"])
+def test_incremental_ranks_are_true_in_any_order_and_after_restarts(spark, small_dir, scratch, order_desc):
+    found = dict(run_in_rounds(spark, S.incremental_pagerank, small_dir, "dump_lines", scratch, order_desc))
+    assert found == pytest.approx(true_ranks(dump_graph(spark, small_dir)), rel=1e-4)
