@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.words import BASE, chunks, hashed_words, mix
+from linkrank.llm.words import BASE, hashed_words, mix, texts_of_words
 from linkrank.session import work_dir
 
 #: Texts are searched about this many bytes at a time, windows this many words at a time.
@@ -167,10 +167,7 @@ def leaks_in(texts: Iterator[tuple[int, bytes]], items: Items) -> dict[int, dict
     found: dict[int, dict[int, float]] = {}
     if not items.ids:
         return found
-    overlap = 32 * (int(items.lengths.max()) + items.shingle - 1)
-    for keys, data, offsets in chunks(texts, CHUNK, overlap):
-        starts, words = hashed_words(data)
-        text = np.searchsorted(offsets, starts, side="right") - 1
+    for keys, words, text in texts_of_words(texts, CHUNK):
         begins, ends = (np.searchsorted(text, np.arange(len(keys)), side=side) for side in ("left", "right"))
         shingles = shingle_hashes(words, items.shingle)
         place, item = items.places(words, shingles)
@@ -245,8 +242,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` in which no benchmark item is found, columns unchanged.
 
-    With a benchmark of several passes, the search runs when this is called."""
+    With a benchmark of several passes, the search runs when this is called. The documents are
+    then written once, with a number for each row; a pass keeps only the numbers of rows in which it finds an item."""
     searches = benchmark_leaks(F.col(text), benchmark)
-    for leaks in searches:
-        docs = finished(docs.where(F.size(leaks()) == 0), len(searches))
-    return docs
+    if len(searches) == 1:
+        return docs.where(F.size(searches[0]()) == 0)
+    work_dir(docs.sparkSession)
+    row = "_" + max(docs.columns, key=len)  # a name that no column has
+    docs = docs.withColumn(row, F.monotonically_increasing_id()).checkpoint()
+    found = [docs.where(F.size(leaks()) > 0).select(row).checkpoint() for leaks in searches]
+    return docs.join(reduce(DataFrame.union, found), row, "left_anti").drop(row)

@@ -43,7 +43,10 @@ ADDRESSES = (
 PIECE = 1024
 #: Where a text may be cut without cutting a match of any pattern: after a sign that none of them
 #: takes, or between two words.
-CUT = r"(?:[^A-Za-z0-9._%+@()\[\]/\x20-]|[A-Za-z0-9]\x20(?=[A-Za-z]))"
+CUT = r"[^A-Za-z0-9._%+@()\[\]/\x20-]|[A-Za-z0-9]\x20(?=[A-Za-z])"
+#: Long lists of addresses or decimals have no such place. They may be cut at a space between two dotted
+#: numbers, far enough inside the list that each side has more digits than any card or phone.
+LIST = r"(?:[0-9]{1,7}+[./\x20]){20}[0-9]{1,7}+[./][0-9]{1,7}+\x20(?=[0-9]{1,7}+[./](?:[0-9]{1,7}+[./\x20]){20})"
 
 #: How many numbers describe a proposal.
 FEATURES = 7
@@ -61,7 +64,7 @@ def pieces(text: Column) -> Column:
     """The text as an array of pieces in which all patterns match as in the whole.
 
     Work on a piece may take quadratic time in its matches; on the whole it then stays linear."""
-    cut = F.regexp_extract_all(text, F.lit(rf"(?s).{{{PIECE}}}.*?{CUT}|.+"), F.lit(0))
+    cut = F.regexp_extract_all(text, F.lit(rf"(?s).{{{PIECE}}}.*?(?:{CUT}|{LIST})|.+"), F.lit(0))
     return F.when(F.length(text) > PIECE, cut).otherwise(F.array(text))
 
 

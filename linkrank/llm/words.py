@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +14,7 @@ BASE_INVERSE = pow(BASE, -1, 1 << 64)
 #: Bytes that belong to words in lower-cased UTF-8 text: digits, a-z and every non-ASCII byte.
 WORD_BYTES = np.zeros(256, bool)
 WORD_BYTES[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+NO_WORD = re.compile(rb"[^0-9a-z\x80-\xff]")
 
 _powers = {}
 
@@ -74,6 +76,42 @@ def chunks(rows: Iterator[tuple[object, bytes]], size: int, overlap: int) -> Ite
         yield keys, b"\n".join(parts), _offsets(parts)
 
 
+def texts_of_words(rows: Iterator[tuple[object, bytes]], size: int) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+    """Word hashes of whole texts, so many texts at a time that they take about ``size`` bytes.
+
+    Yields the texts' keys, the hashes, and for each word the number of its text. A
+    longer text comes alone; its words are hashed a piece at a time, cut between words."""
+    keys, parts, total = [], [], 0
+
+    def joined() -> tuple[list, np.ndarray, np.ndarray]:
+        starts, words = hashed_words(b"\n".join(parts))
+        return keys, words, np.searchsorted(_offsets(parts), starts, side="right") - 1
+
+    for key, text in rows:
+        if len(text) > size:
+            words = np.concatenate([hashed_words(piece)[1] for piece in _pieces(text, size)])
+            yield [key], words, np.zeros(len(words), np.int64)
+            continue
+        keys.append(key)
+        parts.append(text)
+        total += len(text) + 1
+        if total >= size:
+            yield joined()
+            keys, parts, total = [], [], 0
+    if keys:
+        yield joined()
+
+
+def _pieces(text: bytes, size: int) -> Iterator[bytes]:
+    """``text`` in pieces of ``size`` bytes or slightly more, none of which cuts a word."""
+    at = 0
+    while at < len(text):
+        between = NO_WORD.search(text, at + size)
+        end = between.start() if between else len(text)
+        yield text[at:end]
+        at = end
+
+
 def _offsets(parts: list[bytes]) -> np.ndarray:
     lengths = np.fromiter(map(len, parts), np.int64, len(parts)) + 1
     return np.cumsum(lengths) - lengths

@@ -51,6 +51,28 @@ def test_personal_data_matches_plain_patterns_and_adds_variants(spark):
     assert clean[5] == "call [PHONE] now. Or [PHONE]!"
 
 
+def test_long_lists_of_numbers_are_cut_without_changing_a_span(spark):
+    # Made-up lists in which cards and phone numbers stand beside addresses, decimals and ranges.
+    draw = random.Random(3)
+    number = lambda: ".".join(str(draw.randrange(300)) for _ in range(draw.choice([2, 4, 4, 4, 4, 5])))
+    odd = ["4111 1111 1111 1111", "+49 30 1234567", "+1", "7/8", "12345678901", "-", "5"]
+    texts = [" ".join(draw.choice(odd) if draw.random() < rare else number() for _ in range(3000)) for rare in (0, 0.002, 0.02, 0.2)]
+    assert max(len(re.findall(pii.LIST, t)) for t in texts) > 100
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = pii.with_personal_data(docs, {kind: pii.Trees([], float("inf")) for kind in pii.KINDS})
+    for r in found.select("text", pii.spans_text(F.col("confirmed")).alias("base")).collect():
+        assert r.base == ",".join(f"{k}:{m.start()}:{m.end()}" for k, (p, ok) in PLAIN.items() for m in re.finditer(p, r.text) if ok(m.group()))
+
+
+def test_passages_are_found_wherever_a_long_text_is_cut(monkeypatch):
+    # Made up: an item of very long words, as links or unspaced scripts have, at every place around the ends of pieces.
+    item = " ".join(f"{n:02d}" + "x" * 60 for n in range(20)).encode()
+    items = decontaminate.Items([(1, item)], 11, 5, 0.8)
+    monkeypatch.setattr(decontaminate, "CHUNK", 4096)
+    texts = [(n, b"filler " * n + item + b" filler" * 900) for n in range(0, 900, 13)]
+    assert decontaminate.leaks_in(iter(texts), items) == {n: {1: 1.0} for n, _ in texts}
+
+
 def test_license_templates(spark):
     texts = {
         0: "Released under the MIT License. CC BY-NC; cc by nc",
