@@ -78,7 +78,11 @@ class LinkGraph:
 
     @classmethod
     def from_pages(cls, pages: DataFrame) -> LinkGraph:
-        parsed = pages.select("title", markup.link_targets(F.col("tail")).alias("targets"))
+        return cls.from_targets(pages.select("title", markup.link_targets(F.col("tail")).alias("targets")))
+
+    @classmethod
+    def from_targets(cls, parsed: DataFrame) -> LinkGraph:
+        """From ``title`` and ``targets``, the list of its raw link targets."""
         nodes, links = cls._derive(parsed)
         return cls(nodes, resolve_links(links, nodes), parsed, links=links)
 

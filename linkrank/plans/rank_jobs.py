@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.kv import has_line_break
+from linkrank.functions.markup import link_targets
 from linkrank.functions.ordering import exact_rank_desc_title_asc, rank_desc_title_asc, rank_sort_key
 from linkrank.operators import rank as R
 from linkrank.operators import saved as S
@@ -13,8 +16,8 @@ from linkrank.operators.graph import LinkGraph
 from linkrank.operators.keyed import rank_table
 from linkrank.operators.order import top_k, with_positions
 from linkrank.operators.repair import repaired_graph
-from linkrank.plans.common import dump_graph
-from linkrank.session import scratch_dir
+from linkrank.plans.common import dump_graph, dump_pages
+from linkrank.session import scratch_dir, work_dir
 from linkrank.sources import tables
 from linkrank.sources.keyed_store import KeyedStore
 from linkrank.sources.text import write_text_lines
@@ -33,6 +36,27 @@ def rank_repaired_links(spark: SparkSession, folder: str, iterations: int = 1) -
     return ranks.select("title", "rank", F.coalesce("repaired", F.lit(0)).cast("long").alias("repaired"))
 
 
+def rank_by_month(spark: SparkSession, folder: str, iterations: int = 1) -> DataFrame:
+    """``month, title, rank``: ranks over the dump as it stood at the end of each month in which a page was fetched.
+
+    A month's snapshot has each title's latest line so far, with lines of unknown time as the
+    earliest. The pages are parsed once, into what snapshots need of them."""
+    if iterations < 1:
+        raise ValueError("iterations must be at least 1")
+    work_dir(spark)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int")).alias("day")  # in UTC
+    pages = dump_pages(spark, folder).select("title", "fetched_at", day, "line_id", link_targets(F.col("tail")).alias("targets")).checkpoint()
+    month = F.trunc("day", "month").alias("month")
+    parts = []
+    for (first,) in pages.where("day is not null").select(month).distinct().orderBy("month").collect():
+        so_far = pages.where(F.col("day").isNull() | (F.col("day") < F.add_months(F.lit(first), 1)))
+        newest = F.struct(F.col("fetched_at").isNotNull(), "fetched_at", "line_id")
+        latest = so_far.groupBy("title").agg(F.max_by("targets", newest).alias("targets"))
+        ranks = R.pagerank(LinkGraph.from_targets(latest), iterations)
+        parts.append(ranks.select(F.lit(first).alias("month"), "title", "rank"))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], "month date, title string, rank double")
+
+
 def rank_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """``src, dst, edges, contribution`` of the first iteration from seed ranks."""
     graph = R.prepare(dump_graph(spark, folder))

@@ -8,10 +8,11 @@ the CSV writer, neither quotes nor trims.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.kv import key_of, rest_of
+from linkrank.session import work_dir
 
 
 def scan_dump_text(spark: SparkSession, path: str) -> DataFrame:
@@ -24,6 +25,31 @@ def scan_dump_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def scan_page_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_id, dump_file, line_no, value``: the lines of a text dump, numbered in each file from 1.
+
+    ``dump_file`` is the file's path below ``path``, or the value of its folder where folders are
+    named ``dump_file=...``. Empty lines are left out but counted. ``line_id`` ascends with file
+    and line. Large files are read in parts; a line's number is its place in its part after
+    the lines of the earlier parts, which takes one small row a part to know."""
+    work_dir(spark)
+    lines = spark.read.text(path)
+    if "dump_file" in lines.columns:  # read again, so that a name like a number or date stays as it is
+        lines = spark.read.schema("value string, dump_file string").text(path)
+        name = F.col("dump_file")
+    else:
+        name = F.regexp_replace("_metadata.file_path", rf"\A.*?\Q{path.strip('/')}\E/", "")
+    lines = lines.select(name.alias("dump_file"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value")
+    lines = lines.withColumn("at", F.monotonically_increasing_id()).checkpoint()
+    place = ["dump_file", "file", "start"]
+    parts = lines.groupBy(*place).agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"))
+    before = lambda window: F.coalesce(F.sum("lines").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = parts.withColumns({"in_file": before(Window.partitionBy("dump_file").orderBy("file", "start")), "in_all": before(Window.orderBy(*place))})
+    found = lines.join(parts, place).withColumn("n", F.col("at") - F.col("first") + 1)
+    found = found.select((F.col("in_all") + F.col("n")).alias("line_id"), "dump_file", (F.col("in_file") + F.col("n")).alias("line_no"), "value")
+    return found.where("value != ''")
+
+
 def scan_saved_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_id, run_dir, value``: the text files an earlier job wrote to ``path``.
 
