@@ -5,7 +5,12 @@ generators propose further, overlapping spans that the strict patterns miss,
 such as an address written with ``(at)`` or a phone number without its plus. A
 small set of boosted trees, fitted on how the confirmed spans of the same texts
 look and what surrounds them, scores each proposal; the threshold of each kind
-is set so that proposals at or above it are confirmed often enough.
+is set on texts kept back from the trees.
+
+No strict pattern confirms a variant, however common it is. So a well-formed address
+with signs spelled out is no counterexample, and each confirmed address also serves
+as its own spelled-out variant. Numbers give no such sign; their threshold allows for
+the share of unconfirmed numbers among those that look like confirmed ones.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
@@ -48,8 +53,12 @@ CUT = r"[^A-Za-z0-9._%+@()\[\]/\x20-]|[A-Za-z0-9]\x20(?=[A-Za-z])"
 #: numbers, far enough inside the list that each side has more digits than any card or phone.
 LIST = r"(?:[0-9]{1,7}+[./\x20]){20}[0-9]{1,7}+[./][0-9]{1,7}+\x20(?=[0-9]{1,7}+[./](?:[0-9]{1,7}+[./\x20]){20})"
 
-#: How many numbers describe a proposal.
-FEATURES = 7
+#: How many numbers describe a proposal, and which of them tells of a bracket.
+FEATURES, BRACKET = 7, 4
+#: The share of pieces, one in so many, on which thresholds are set.
+KEPT_BACK = 4
+#: Among numbers that look like a kind, at least this share is confirmed; else its strict pattern says too little.
+LEAST_CONFIRMED = 2 / 3
 
 #: A part of an IP address, at most 255.
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
@@ -189,18 +198,28 @@ def predict(tree: tuple | float, x: np.ndarray) -> np.ndarray:
     return np.where(x[:, feature] <= limit, predict(low, x), predict(high, x))
 
 
-def boost(x: np.ndarray, count: np.ndarray, hits: np.ndarray, precision: float, rounds: int = 12) -> Trees:
-    """Fit on feature patterns seen ``count`` times, ``hits`` of them confirmed, and calibrate the threshold.
-
-    The threshold is the lowest score at and above which at least ``precision``
-    of the proposals are confirmed; without such a score nothing counts."""
+def boost(x: np.ndarray, count: np.ndarray, hits: np.ndarray, rounds: int = 12) -> list[tuple]:
+    """Trees fitted on feature patterns seen ``count`` times, ``hits`` of them confirmed."""
     score, trees = np.zeros(len(x)), []
     for _ in range(rounds if hits.sum() else 0):
         rate = 1 / (1 + np.exp(-score))
         trees.append(grow(x, hits - count * rate, count * rate * (1 - rate), 2))
         score += predict(trees[-1], x)
-    levels = [s for s in np.unique(score) if trees and hits[score >= s].sum() >= precision * count[score >= s].sum()]
-    return Trees(trees, min(levels) - 1e-9 if levels else float("inf"))
+    return trees
+
+
+def threshold(trees: list[tuple], x: np.ndarray, count: np.ndarray, hits: np.ndarray, precision: float) -> float:
+    """The lowest score at and above which ``precision`` of the proposals count as personal data.
+
+    If confirmed spans are a fair sample of a kind, the mean rate at which their likes are confirmed is
+    the share of the kind that its strict pattern finds, and unconfirmed proposals are expected up to
+    that share. Without a fitting score nothing counts."""
+    if not trees or not hits.sum():
+        return math.inf
+    score = sum(predict(tree, x) for tree in trees)
+    share = max((hits / (1 + np.exp(-score))).sum() / hits.sum(), LEAST_CONFIRMED)
+    levels = [s for s in np.unique(score) if hits[score >= s].sum() >= precision * share * count[score >= s].sum()]
+    return min(levels) - 1e-9 if levels else math.inf
 
 
 def train(docs: DataFrame, text: str = "text", precision: float = 0.95) -> dict[str, Trees]:
@@ -216,20 +235,34 @@ def train(docs: DataFrame, text: str = "text", precision: float = 0.95) -> dict[
             return same.cast("int").alias(KINDS[number])
 
         marks = lambda p: F.struct(p["address"].alias("address"), p["features"].alias("features"), *[hit(p, n) for n in range(len(KINDS))])
-        return F.transform(proposals(F.col("piece")), marks)
+        telling = lambda p: ~p["address"] | p["value"].rlike(r"\A[^\x20(\[]*\z") | ~passes("email", p["value"])
+        return F.transform(F.filter(proposals(F.col("piece")), telling), marks)
 
     parts = docs.select(F.explode(pieces(F.coalesce(F.col(text), F.lit("")))).alias("piece"))
-    rows = parts.select(F.explode(let(confirmed_spans(F.col("piece")), labelled)).alias("p"))  # labelled first: once a piece, not once a row
+    kept_back = (F.pmod(F.xxhash64("piece"), F.lit(KEPT_BACK)) == 0).alias("kept_back")
+    rows = parts.select(kept_back, F.explode(let(confirmed_spans(F.col("piece")), labelled)).alias("p"))  # labelled first: once a piece, not once a row
     hits = [F.sum(f"p.{kind}").alias(kind) for kind in KINDS]
-    seen = rows.groupBy("p.address", "p.features").agg(F.count(F.lit(1)).alias("count"), *hits).orderBy("address", "features").collect()
+    seen = rows.groupBy("kept_back", "p.address", "p.features").agg(F.count(F.lit(1)).alias("count"), *hits).orderBy("kept_back", "address", "features").collect()
     models = {}
     for kind in KINDS:
-        own = [r for r in seen if r["address"] == (kind == "email")]
-        x = np.array([r["features"] for r in own], int).reshape(-1, FEATURES)
-        models[kind] = boost(x, np.array([r["count"] for r in own], float), np.array([r[kind] for r in own], float), precision)
+        fitted, calibrated = [patterns([r for r in seen if r["kept_back"] == part], kind) for part in (False, True)]
+        trees = boost(*fitted)
+        models[kind] = Trees(trees, threshold(trees, *calibrated, precision))
     return models
 
 
+def patterns(seen: list[Row], kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features, counts and confirmed counts of the proposals that may be of a kind; addresses also with their signs spelled out."""
+    own = [r for r in seen if r["address"] == (kind == "email")]
+    x = np.array([r["features"] for r in own], int).reshape(-1, FEATURES)
+    count, hits = np.array([r["count"] for r in own], float), np.array([r[kind] for r in own], float)
+    if kind != "email":
+        return x, count, hits
+    spelled = x.copy()
+    spelled[:, BRACKET] = 1
+    return np.concatenate([x, spelled]), np.concatenate([count, count]), np.concatenate([hits, hits])
+
+
 def found_in_piece(piece: Column, models: dict[str, Trees]) -> Column:
     """``struct<confirmed, personal>`` of one of a text's ``pieces``, places counted from its start."""
 
@@ -252,6 +285,8 @@ def found_in_piece(piece: Column, models: dict[str, Trees]) -> Column:
 def with_personal_data(docs: DataFrame, models: dict[str, Trees], text: str = "text") -> DataFrame:
     """``docs`` with ``confirmed`` and ``personal``: arrays of ``kind, start, end``, by kind and place.
 
+    Columns of these names are replaced.
+
     ``personal`` holds the confirmed spans and the proposals that overlap none
     of them, pass the kind's own check and reach the kind's score. Places count
     code points, the end exclusive, over the whole text. A null or empty text

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from linkrank.llm import chat, decontaminate, licenses, pii
@@ -51,6 +52,17 @@ def test_personal_data_matches_plain_patterns_and_adds_variants(spark):
     assert clean[5] == "call [PHONE] now. Or [PHONE]!"
 
 
+@pytest.mark.parametrize("common", [2, 10, 30])
+def test_variants_are_found_however_common(spark, common):
+    # Made-up contacts: for every 100 plain ones some spelled-out addresses and phone numbers without plus, beside other numbers.
+    texts = [f"write to user{i}@mail{i % 7}.example.com or call +1 (555) 123-{i:04d} about order {i * 7919 % 100_003} of 2026-01-{i % 28 + 1:02d}" for i in range(400)]
+    texts += [f"write to joe{i}(at)mail{i % 7}(dot)com or call 1 (555) 765-{i:04d} before noon" for i in range(4 * common)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [r.clean for r in docs.select("doc_id", pii.without_personal_data(F.col("text"), pii.train(docs)).alias("clean")).orderBy("doc_id").collect()]
+    assert sum(c == "write to [EMAIL] or call [PHONE] before noon" for c in clean[400:]) >= 0.9 * 4 * common
+    assert all(c == re.sub(r"\S+@\S+", "[EMAIL]", re.sub(r"\+1 \S+ \S+", "[PHONE]", t)) for c, t in zip(clean[:400], texts, strict=False))
+
+
 def test_long_lists_of_numbers_are_cut_without_changing_a_span(spark):
     # Made-up lists in which cards and phone numbers stand beside addresses, decimals and ranges.
     draw = random.Random(3)
