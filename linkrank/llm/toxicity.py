@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.words import chunks, hashed_words
+from linkrank.session import work_dir
 
 #: Hash buckets for words and for their first bytes, and how many bytes those are.
 BUCKETS, PREFIX = 1 << 18, 5
@@ -58,28 +59,34 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def select_terms(rows: np.ndarray, buckets: np.ndarray, toxic: np.ndarray, most: int, deviations: float) -> np.ndarray:
-    """Buckets that toxic texts hold more often than others by at least ``deviations`` standard errors."""
-    positive, all_texts = max(toxic.sum(), 1), len(toxic)
-    share = toxic[rows]
-    hits = np.bincount(buckets[share], minlength=2 * BUCKETS)
-    total = np.bincount(buckets, minlength=2 * BUCKETS)
-    rate = total / max(all_texts, 1)
-    error = np.sqrt(rate * (1 - rate) * (1 / positive + 1 / max(all_texts - positive, 1))) + 1e-12
-    lift = (hits / positive - (total - hits) / max(all_texts - positive, 1)) / error
-    lift[hits < 4] = 0
-    chosen = np.argsort(-lift, kind="stable")[:most]
-    return chosen[lift[chosen] >= deviations]
+def marking_terms(found: DataFrame, toxic: bool, most: int = 1024, deviations: float = 5.0) -> list[int]:
+    """The terms that texts of one class hold more often than the others by at least ``deviations`` standard errors.
 
+    ``found`` has ``_toxic`` and the distinct ``terms`` of each text. The strongest come first, at most ``most``."""
+    marked = (F.col("_toxic") == int(toxic)).cast("int").alias("marked")
+    texts, own = found.select(marked).agg(F.count(F.lit(1)), F.coalesce(F.sum("marked"), F.lit(0))).first()
+    if not 0 < own < texts:
+        return []
+    counts = found.select(marked, F.explode("terms").alias("term")).groupBy("term").agg(F.sum("marked").alias("hits"), F.count(F.lit(1)).alias("total"))
+    hits, others, rate = F.col("hits"), F.col("total") - F.col("hits"), F.col("total") / texts
+    error = F.sqrt(rate * (1 - rate) * (1 / own + 1 / (texts - own))) + 1e-12
+    strong = counts.where("hits >= 4").select("term", ((hits / own - others / (texts - own)) / error).alias("lift")).where(F.col("lift") >= deviations)
+    return [r["term"] for r in strong.orderBy(F.desc("lift"), "term").limit(most).collect()]
 
-def fit(rows: np.ndarray, buckets: np.ndarray, toxic: np.ndarray, most: int = 1024, size: int = 4, steps: int = 200) -> FactorizationMachine:
-    """Fit by gradient descent (Adam) on the log loss, from distinct ``text number, bucket`` pairs."""
-    chosen = select_terms(rows, buckets, toxic, most, 5.0)
+
+def telling_terms(found: DataFrame) -> list[int]:
+    """The terms that mark toxic texts, and those that mark the harmless ones among the texts that hold such a term."""
+    raising = marking_terms(found, True)
+    suspects = found.where(F.arrays_overlap("terms", F.lit(raising).cast("array<int>")))
+    return raising + [term for term in marking_terms(suspects, False) if term not in raising]
+
+
+def fit(chosen: list[int], rows: np.ndarray, buckets: np.ndarray, toxic: np.ndarray, size: int = 4, steps: int = 200) -> FactorizationMachine:
+    """Fit by gradient descent (Adam) on the log loss, from distinct ``text number, bucket`` pairs of the ``chosen`` buckets."""
     feature = np.full(2 * BUCKETS, -1, np.int64)
     feature[chosen] = np.arange(len(chosen))
     x = np.zeros((len(toxic), len(chosen)), np.float32)
-    known = feature[buckets] >= 0
-    x[rows[known], feature[buckets[known]]] = 1
+    x[rows, feature[buckets]] = 1
     rate = (toxic.sum() + 0.5) / (len(toxic) + 1)
     start = np.random.default_rng(3).normal(0, 0.05, (len(chosen), size))
     weights = [np.array([np.log(rate / (1 - rate))]), np.zeros(len(chosen)), start]
@@ -101,9 +108,11 @@ def fit(rows: np.ndarray, buckets: np.ndarray, toxic: np.ndarray, most: int = 10
 def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic", sample: int = 3000) -> FactorizationMachine:
     """Fit on at most ``sample`` labelled documents of either class, chosen by a hash of their id.
 
-    ``labels`` has ``doc_id`` and a 0/1 column; rows with a null are left out.
-    Without labels of both classes every text gets about the share of toxic ones."""
+    ``labels`` has ``doc_id`` and a 0/1 column; rows with a null are left out. A document with
+    several labels counts once, as toxic if one of them says so. Without labels of both classes
+    every text gets about the share of toxic ones. Only telling terms leave Spark."""
     chosen = labels.select(F.col(doc_id).alias("_id"), F.col(toxic).cast("int").alias("_toxic")).where("_id is not null and _toxic is not null")
+    chosen = chosen.groupBy("_id").agg(F.max("_toxic").alias("_toxic"))
     either = [chosen.where(F.col("_toxic") == toxic_or_not).orderBy(F.xxhash64("_id"), "_id").limit(sample) for toxic_or_not in (0, 1)]
     chosen = either[0].union(either[1])
 
@@ -115,11 +124,15 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
         offsets = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.array(buckets.astype(np.int32)))
 
+    work_dir(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("_id"), F.lower(F.col(text)).cast("binary").alias("_text"))
-    found = rows.join(F.broadcast(chosen), "_id").select("_toxic", terms("_text").alias("terms")).toArrow()
+    found = rows.join(F.broadcast(chosen), "_id").select("_toxic", terms("_text").alias("terms")).checkpoint()
+    telling = telling_terms(found)
+    known = F.array_intersect("terms", F.lit(telling).cast("array<int>"))
+    found = found.select("_toxic", known.alias("terms")).toArrow()
     lists = found["terms"].combine_chunks()
     numbers = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-    return fit(numbers, lists.flatten().to_numpy().astype(np.int64), found["_toxic"].to_numpy() > 0)
+    return fit(telling, numbers, lists.flatten().to_numpy().astype(np.int64), found["_toxic"].to_numpy() > 0)
 
 
 def toxicity(text: Column, model: FactorizationMachine) -> Column:

@@ -70,6 +70,21 @@ def test_toxicity_learns_terms_and_their_meeting(spark):
     assert docs.select(toxicity.toxicity(F.col("text"), nothing).alias("s")).agg(F.max("s")).first()[0] <= 0.5
 
 
+def test_toxicity_learns_words_that_make_a_text_harmless(spark):
+    # Invented words: "vilest" is an insult, unless "quoted" stands in the same text.
+    draw, rows, labels = random.Random(4), [], []
+    for i in range(1200):
+        extra = [[], ["vilest"], ["vilest", "quoted"]][i % 3]
+        words = [f"w{draw.randrange(80)}" for _ in range(30)] + extra
+        draw.shuffle(words)
+        rows.append((i, " ".join(words)))
+        labels += [(i, int(i % 3 == 1)), (i, 0)]  # two labels that disagree count as toxic
+    docs, marks = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    model = toxicity.train(docs.where("doc_id < 900"), marks)
+    found = docs.where("doc_id >= 900").select("doc_id", toxicity.toxicity(F.col("text"), model).alias("score")).collect()
+    assert sum((r.score >= 0.7) == (r.doc_id % 3 == 1) for r in found) >= 0.97 * len(found)
+
+
 def test_mix_targets_and_copies(spark):
     sizes = {"a": 100, "b": 1000, "c": 4000, None: 900}
     rows = [(i, "w " * 10, source, 0) for n, (source, size) in enumerate(sizes.items()) for i in range(1000 * n, 1000 * n + size // 10)]
