@@ -26,6 +26,8 @@ from linkrank.session import scratch_dir, work_dir
 COMMON_PAIRS = 200_000
 #: Documents that are tokenized at a time.
 DOCUMENTS = 200
+#: How many token ends are first compared at once; most stretches are about so long.
+STEP = 8
 
 ALIGNED_TYPE = "doc_id long, n_a long, n_b long, n_groups long, groups string, pairs array<struct<pair:long,links:int>>"
 
@@ -66,43 +68,45 @@ def sentence_model(path: str):
     return model, Pieces([bytes([int(p[3:-1], 16)]) if is_byte else p.replace("▁", " ").encode() for p, is_byte in named])
 
 
-def matching_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
-    """Indexes into two ascending lists with the same last value, at which their values are equal."""
-    at_a, at_b, i, j = [], [], 0, 0
+def stretches(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
+    """Where two ascending lists with the same last value run in step: the indexes into both, and for how long."""
+    found, i, j = [], 0, 0
     while i < len(a):
-        run, width, growing = 0, 1, True
-        while width and i + run < len(a):
-            stretch = a[i + run : i + run + width]
-            if stretch == b[j + run : j + run + width]:
-                run += len(stretch)
-            else:
-                growing = False
-            width = width * 2 if growing else width // 2
-        at_a.extend(range(i, i + run))
-        at_b.extend(range(j, j + run))
-        i, j = i + run, j + run
-        if i == len(a):
-            break
         while a[i] != b[j]:
             if a[i] < b[j]:
                 i += 1
             else:
                 j += 1
-        at_a.append(i)
-        at_b.append(j)
-        i, j = i + 1, j + 1
-    return at_a, at_b
+        run, width = 0, STEP
+        while width >= STEP and i + run < len(a):
+            stretch = a[i + run : i + run + width]
+            if stretch == b[j + run : j + run + width]:
+                run += len(stretch)
+                width *= 2
+            else:
+                width = STEP if width > STEP else 0
+        if i + run < len(a):  # they part within the next few
+            while a[i + run] == b[j + run]:
+                run += 1
+        found.append((i, j, run))
+        i, j = i + run, j + run
+    return found
+
+
+def matching_ends(steps: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of indexes that ``stretches`` covers."""
+    starts_a, starts_b, runs = np.array(steps, np.int64).reshape(-1, 3).T
+    within = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
+    return np.repeat(starts_a, runs) + within, np.repeat(starts_b, runs) + within
 
 
-def groups_text(names_a: list[str], names_b: list[str], at_a: list[int], at_b: list[int]) -> str:
-    """``a1,a2|b1;a3|b2,b3``: the ids of each group, given where the groups end."""
+def groups_text(names_a: list[str], names_b: list[str], steps: list[tuple[int, int, int]]) -> str:
+    """``a1,a2|b1;a3|b2,b3``: the ids of each group, given where the token ends run in step."""
     found, i, j = [], 0, 0
-    for x, y in zip(at_a, at_b, strict=True):
-        if x == i and y == j:
-            found.append(names_a[x] + "|" + names_b[y])
-        else:
-            found.append(",".join(names_a[i : x + 1]) + "|" + ",".join(names_b[j : y + 1]))
-        i, j = x + 1, y + 1
+    for x, y, run in steps:
+        found.append(",".join(names_a[i : x + 1]) + "|" + ",".join(names_b[j : y + 1]))
+        i, j = x + run, y + run
+        found += [one + "|" + other for one, other in zip(names_a[x + 1 : i], names_b[y + 1 : j], strict=True)]
     return ";".join(found)
 
 
@@ -124,8 +128,9 @@ def align(docs: DataFrame, byte_path: str, piece_path: str, text: str = "text")
             if not text or any(b"".join([p.texts[i] for i in ids]) != whole for p, ids in ((pieces_a, ids_a), (pieces_b, b))):
                 return 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
             ids_b = np.array(b)
-            at_a, at_b = matching_ends(np.cumsum(pieces_a.sizes[a]).tolist(), np.cumsum(pieces_b.sizes[ids_b]).tolist())
-            groups = groups_text([pieces_a.names[i] for i in ids_a], [pieces_b.names[i] for i in b], at_a, at_b)
+            steps = stretches(np.cumsum(pieces_a.sizes[a]).tolist(), np.cumsum(pieces_b.sizes[ids_b]).tolist())
+            at_a, at_b = matching_ends(steps)
+            groups = groups_text([pieces_a.names[i] for i in ids_a], [pieces_b.names[i] for i in b], steps)
             pairs, links = np.unique((a[at_a].astype(np.int64) << 32) | ids_b[at_b], return_counts=True)
             return len(a), len(b), len(at_a), groups, pairs, links
 

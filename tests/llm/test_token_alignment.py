@@ -24,10 +24,17 @@ TEXTS = [
 @settings(max_examples=300, deadline=None)
 def test_matching_ends_are_the_common_values(a, b, end):
     a, b = sorted(a | {end}), sorted(b | {end})
-    at_a, at_b = A.matching_ends(a, b)
+    at_a, at_b = A.matching_ends(A.stretches(a, b))
     assert [a[i] for i in at_a] == [b[j] for j in at_b] == sorted(set(a) & set(b))
 
 
+def test_long_stretches_are_followed_to_their_ends():
+    for length in (1, 7, 8, 9, 24, 25, 500):
+        a = [*range(length), length + 2, *range(length + 3, 3 * length + 5)]
+        b = [*range(length), length + 1, *range(length + 3, 3 * length + 5)]
+        assert A.stretches(a, b) == [(0, 0, length), (length + 1, length + 1, 2 * length + 2)]
+
+
 def expected(texts: list, byte_path: str, piece_path: str) -> list[tuple]:
     """Counts and groups of each text, from the texts that single tokens decode to."""
     tokenizer, model = Tokenizer.from_file(byte_path), SentencePieceProcessor(model_file=piece_path)
