@@ -10,7 +10,9 @@ from linkrank.operators import keyed as K
 from linkrank.operators import search as Q
 from linkrank.operators import terms as X
 from linkrank.operators import word_search as W
+from linkrank.operators.corrections import suggest_corrections as nearest_terms
 from linkrank.operators.graph import LinkGraph
+from linkrank.operators.phrases import search_phrases as search_side_by_side
 from linkrank.operators.rank import pagerank
 from linkrank.operators.ranked_index import best_pages
 from linkrank.plans.common import dump_pages
@@ -64,6 +66,19 @@ def search_by_relevance(spark: SparkSession, folder: str) -> DataFrame:
     return W.search_by_relevance(dump_pages(spark, folder), tables.search_requests(spark, folder))
 
 
+def search_phrases(spark: SparkSession, folder: str, iterations: int = 1) -> DataFrame:
+    """``request_id, position, title, rank, line_id, offset``: the best-ranked pages that hold each request's words side by side, and where."""
+    pages, ranks = _pages_and_ranks(spark, folder, iterations)
+    return search_side_by_side(pages, ranks, tables.search_requests(spark, folder))
+
+
+def suggest_corrections(spark: SparkSession, folder: str, max_edits: int = 2) -> DataFrame:
+    """``query, suggestion, edits, pages``: for each logged query that finds no page, the indexed word most likely meant."""
+    work_dir(spark)
+    frequency = X.document_frequency(X.distinct_postings(dump_pages(spark, folder))).checkpoint()
+    return nearest_terms(frequency, tables.search_requests(spark, folder), max_edits)
+
+
 def search_ranked_index(spark: SparkSession, folder: str, word: str = "the", k: int = Q.DEFAULT_K, table_dir: str | None = None) -> DataFrame:
     """``position, title``: the ``k`` best pages with ``word``, from the first blocks of its list in the
     table that ``build_ranked_index`` wrote to ``table_dir``, or else writes now."""

@@ -7,6 +7,8 @@ import random
 import re
 
 from linkrank.operators import pages as P
+from linkrank.operators.corrections import suggest_corrections
+from linkrank.operators.phrases import search_phrases
 from linkrank.operators import word_search as W
 from tests.fixtures import dump_frame
 
@@ -76,3 +78,54 @@ def test_relevance_equals_a_plain_search(spark):
                 hits.append((-round(sum(s for _, s in parts), 9), title, [w for w, _ in parts]))
         expected += [(number, n, title, -score, held) for n, (score, title, held) in enumerate(sorted(hits)[: limit(k)], 1)]
     assert len(expected) > 100 and [(*r[:3], round(r[3], 9), r[4]) for r in found] == sorted(expected)
+
+
+def edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_phrases_equal_a_plain_search(spark):
+    # Made-up bodies: phrases across signs, lines and letters that are no terms, at the start, twice, and split over two lines of a page.
+    draw = random.Random(6)
+    signs = [" ", "  ", ", ", "\n", " 7 ", "é", "😀"]
+    bodies = [(f"P{draw.randrange(20)}", "".join(draw.choice(["a", "b", "The", "the", "car", "Béla"]) + draw.choice(signs) for _ in range(draw.randrange(40)))) for _ in range(70)]
+    pages = P.page_lines(dump_frame(spark, [f"<title>{title}</title><text>{body}</text>" for title, body in bodies])).checkpoint()
+    lines = pages.select("line_id", "title", "text").collect()
+    ranks = {title: 0.15 + n % 7 for n, title in enumerate(sorted({title for title, _ in bodies}))}
+    queries = [None, "", " - ", "the", "THE car", "a b", "a, a", "b la", "Béla", "the the the", "car a b the", "nowhere", "the " * 40]
+    rows = [(i, q, draw.choice([None, 0, -1, 1, 3, 100])) for i, q in enumerate(queries * 4)]
+    requests = spark.createDataFrame([*rows, rows[3]], "request_id long, query string, k int")
+    expected = []
+    for number, query, k in rows:
+        words, first = re.findall("[A-Za-z]+", query or ""), {}
+        pattern = "(?i)(?<![A-Za-z])" + "[^A-Za-z]+".join(words) + "(?![A-Za-z])"
+        for line in sorted(lines, key=lambda r: r.line_id):
+            if words and (match := re.search(pattern, line.text)):
+                first.setdefault(line.title, (line.line_id, match.start()))
+        hits = sorted((-ranks[title], title) for title in first)[: limit(k)]
+        expected += [(number, n, title, -rank, *first[title]) for n, (rank, title) in enumerate(hits, 1)]
+    found = search_phrases(pages, spark.createDataFrame(list(ranks.items()), "title string, rank double"), requests)
+    assert len(expected) > 100 and sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_corrections_equal_a_comparison_with_every_term(spark):
+    draw = random.Random(7)
+    word = lambda most: "".join(draw.choice("abcAB") for _ in range(draw.randint(1, most)))
+    terms = {word(9): draw.randint(1, 5) for _ in range(150)}
+    queries = [None, "", " ", "é", "abcé", "\tabc ", "a b", *[word(10) for _ in range(150)], *[f" {t}\n" for t in list(terms)[:5]]]
+    frequency = spark.createDataFrame(list(terms.items()), "term string, df long").checkpoint()
+    requests = spark.createDataFrame([(i, q) for i, q in enumerate(queries * 2)], "request_id long, query string")
+    for most in (0, 1, 2):
+        expected = []
+        for query in {q for q in queries if q is not None and q not in terms}:
+            asked = query.strip(" \t\r\n").lower()
+            near = [(n, -pages, term) for term, pages in terms.items() if (n := edits(asked, term.lower())) <= most and n < len(asked)]
+            if near:
+                n, pages, term = min(near)
+                expected.append((query, term, n, -pages))
+        assert sorted(map(tuple, suggest_corrections(frequency, requests, most).collect())) == sorted(expected) and expected
