@@ -129,3 +129,31 @@ def test_corrections_equal_a_comparison_with_every_term(spark):
                 n, pages, term = min(near)
                 expected.append((query, term, n, -pages))
         assert sorted(map(tuple, suggest_corrections(frequency, requests, most).collect())) == sorted(expected) and expected
+
+
+def test_common_words_do_not_multiply_requests_by_pages(spark, monkeypatch):
+    # Made-up pages that all hold one word, and requests that pair it with a rare one.
+    pages = P.page_lines(dump_frame(spark, [f"<title>P{n}</title><text>{'the ' * (1 + n % 30)} {chr(97 + n % 26) * 5}</text>" for n in range(300)] + ["<title>Bare</title>"]))
+    ranks = spark.createDataFrame([(f"P{n}", 1.0 + n) for n in range(300)], "title string, rank double")
+    counted, answered = [], W.answered
+
+    def counting(hits, asked, score):
+        counted.append(hits.count())
+        return answered(hits, asked, score)
+
+    monkeypatch.setattr(W, "answered", counting)
+    words = [chr(97 + n) * 5 for n in range(26)]
+    either = spark.createDataFrame([(n, f"the OR {word}", 2) for n, word in enumerate(words)], "request_id long, query string, k int")
+    assert {tuple(r) for r in W.search_with_operators(pages, ranks, either).select("position", "title").collect()} == {(1, "P299"), (2, "P298")}
+    both = spark.createDataFrame([(n, f"the {word}", 2) for n, word in enumerate(words)], "request_id long, query string, k int")
+    assert W.search_by_relevance(pages, both).count() == 52
+    assert counted[0] <= 4 * 26 and counted[1] < 26 * 300 / 2
+
+
+def test_pages_beyond_the_best_are_searched_where_the_best_do_not_suffice(spark):
+    # Made-up pages: the last ones by rank are the only ones without the forbidden word.
+    pages = P.page_lines(dump_frame(spark, [f"<title>P{n:03}</title><text>all {'most' if n < 190 else ''}</text>" for n in range(200)]))
+    ranks = spark.createDataFrame([(f"P{n:03}", 500.0 - n) for n in range(200)], "title string, rank double")
+    requests = spark.createDataFrame([(1, "all -most", 3), (2, "all most", 2)], "request_id long, query string, k int")
+    found = sorted(tuple(r)[:3] for r in W.search_with_operators(pages, ranks, requests).collect())
+    assert found == [(1, 1, "P190"), (1, 2, "P191"), (1, 3, "P192"), (2, 1, "P000"), (2, 2, "P001")]
