@@ -57,12 +57,8 @@ def term_occurrences(pages: DataFrame) -> DataFrame:
 def distinct_postings(pages: DataFrame) -> DataFrame:
     """``term, title``: one posting per term and page.
 
-    Terms are deduplicated within each line before the explode, which cuts
-    the rows that reach the shuffle."""
-    return (
-        pages.select(F.explode(F.array_distinct(markup.terms_of(F.col("text")))).alias("term"), "title")
-        .distinct()
-    )
+    Terms are deduplicated within each line before they move."""
+    return page_terms(pages, F.array_distinct(markup.terms_of(F.col("text")))).distinct().select("term", "title")
 
 
 def inverted_index(postings: DataFrame) -> DataFrame:
