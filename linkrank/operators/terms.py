@@ -1,11 +1,10 @@
 """Terms, postings and the inverted index.
 
 Terms are maximal runs of ASCII letters in a page body, case kept; titles are
-not indexed. Lines sharing a title form one page. Aggregates run on flat
-``(term, title)`` rows, which Spark combines map-side before each shuffle, so
-a term found on most pages costs one partial row per task rather than one
-huge list in one task; only :func:`inverted_index` builds per-term lists,
-because that is its output.
+not indexed. Lines sharing a title form one page. The terms of a line travel
+together in a few lists (:func:`page_terms`), so that bringing a page's terms
+into one place moves about as much as its text, not a title with every term.
+Only :func:`inverted_index` builds per-term lists, because that is its output.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkrank.functions import markup
-from linkrank.session import work_dir
+from linkrank.session import shared_if_few
 
 TF_IDF_FACTOR = 0.43  # fixed factor of the TF-IDF score; deliberately not 1 / ln 10
 
@@ -49,11 +48,6 @@ def tokenize_pages(pages: DataFrame) -> DataFrame:
     ).select("line_id", (F.col("pos") + 1).cast("int").alias("ordinal"), "title", "term")
 
 
-def term_occurrences(pages: DataFrame) -> DataFrame:
-    """``term, title``: one row per occurrence, for aggregates that need no ordinal."""
-    return pages.select(F.explode(markup.terms_of(F.col("text"))).alias("term"), "title")
-
-
 def distinct_postings(pages: DataFrame) -> DataFrame:
     """``term, title``: one posting per term and page.
 
@@ -75,7 +69,8 @@ def document_frequency(postings: DataFrame) -> DataFrame:
 
 def term_frequency(pages: DataFrame) -> DataFrame:
     """``term, title, tf``: occurrences per term and page (lines sharing a title pool)."""
-    return term_occurrences(pages).groupBy("term", "title").agg(F.count(F.lit(1)).alias("tf"))
+    counted = page_terms(pages, markup.terms_of(F.col("text"))).groupBy("title", "part", "term").agg(F.count(F.lit(1)).alias("tf"))
+    return counted.select("term", "title", "tf")
 
 
 def term_counts(pages: DataFrame) -> DataFrame:
@@ -84,12 +79,9 @@ def term_counts(pages: DataFrame) -> DataFrame:
 
     One pass over the pages gives every statistic of the index, including
     the pages that hold no term; it is aggregated per ``(term, title)``, so it
-    is far smaller than the bodies and is the thing to checkpoint."""
-    return (
-        pages.select(F.explode_outer(markup.terms_of(F.col("text"))).alias("term"), "title")
-        .groupBy("term", "title")
-        .agg(F.count(F.lit(1)).alias("tf"))
-    )
+    is the thing to store."""
+    counted = page_terms(pages, markup.terms_of(F.col("text")), blank=True).groupBy("title", "part", "term").agg(F.count(F.lit(1)).alias("tf"))
+    return counted.select("term", "title", "tf")
 
 
 def tf_idf(counts: DataFrame) -> DataFrame:
@@ -97,12 +89,11 @@ def tf_idf(counts: DataFrame) -> DataFrame:
 
     ``counts`` is :func:`term_counts` output; ``n`` is its number of distinct
     titles, pages without terms included. ``n`` is a one-row aggregate
-    (broadcast); tf and df meet in a join on ``term``. df is checkpointed, so
-    that the join can split the postings of a term found on most pages.
+    (broadcast); tf and df meet in a join on ``term``. df is computed first, so
+    that the join can leave tf in place, or split the postings of a term found on most pages.
     """
-    work_dir(counts.sparkSession)
     tf = counts.where(F.col("term").isNotNull())
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")).checkpoint()
+    df = shared_if_few(tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")))
     n_pages = counts.agg(F.count_distinct("title").alias("n"))
     return (
         tf.join(df, "term")

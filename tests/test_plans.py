@@ -38,3 +38,14 @@ def test_key_lookup_reaches_parquet_scan(spark, small_dir, scratch):
 def test_top_k_per_query_is_limited_before_the_shuffle(spark, small_dir):
     plan = physical(search_jobs.search_top_k(spark, small_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_terms_travel_in_lists(spark):
+    """Bringing the terms of a page together moves a few rows a line, not one for every term."""
+    from linkrank.operators import terms as X
+
+    words = " ".join(chr(97 + a) + chr(97 + b) for a in range(20) for b in range(20))
+    pages = spark.createDataFrame([(n, f"P{n % 3}", words) for n in range(6)], "line_id long, title string, text string")
+    for found, rows in ((X.distinct_postings(pages), 1200), (X.term_frequency(pages), 1200), (X.term_counts(pages), 1200)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and "Generate explode" in plan.split("Exchange")[0] and found.count() == rows
