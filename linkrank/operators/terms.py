@@ -10,11 +10,11 @@ Only :func:`inverted_index` builds per-term lists, because that is its output.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from linkrank.functions import markup
 from linkrank.session import shared_if_few
@@ -108,37 +108,34 @@ def tf_idf(counts: DataFrame) -> DataFrame:
     )
 
 
-_TERM = re.compile(TERM_PATTERN := markup.TERM_PATTERN)
-OFFSETS_TYPE = T.ArrayType(
-    T.StructType([T.StructField("term", T.StringType()), T.StructField("offsets", T.ArrayType(T.LongType()))])
-)
-
-
-@F.pandas_udf(OFFSETS_TYPE)
-def _term_offsets(bodies: pd.Series) -> pd.Series:
-    """Per body, each distinct term with its zero-based character offsets.
-
-    Offsets are a running sum over the body, which Spark's array functions can
-    only express in quadratic time; this helper does one linear regex scan per
-    body inside an Arrow batch."""
-
-    def scan(body: str | None) -> list[dict]:
-        found: dict[str, list[int]] = {}
-        for match in _TERM.finditer(body or ""):
-            found.setdefault(match.group(), []).append(match.start())
-        return [{"term": term, "offsets": offsets} for term, offsets in found.items()]
-
-    return bodies.map(scan)
+_TERM = re.compile(markup.TERM_PATTERN)
+#: Lines whose offsets are held in Python at once.
+LINES_AT_ONCE = 50
 
 
 def term_offsets(pages: DataFrame) -> DataFrame:
     """``line_id, title, term, offsets``: sorted character offsets of each term in each page line.
 
     Offsets are counted in Unicode characters from the start of the body.
-    No shuffle: each line is scanned where it lies."""
-    return pages.select("line_id", "title", F.explode(_term_offsets(F.col("text"))).alias("t")).select(
-        "line_id", "title", F.col("t.term").alias("term"), F.col("t.offsets").alias("offsets")
-    )
+    No shuffle: each line is scanned where it lies. Offsets are a running sum over
+    the body, which Spark's array functions can only express in quadratic time, so a
+    small helper scans each body once and hands on the terms of a few lines at a time."""
+    types = {"line_id": pa.int64(), "title": pa.string(), "term": pa.string(), "offsets": pa.list_(pa.int64())}
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, LINES_AT_ONCE):
+                rows = []
+                for line_id, title, body in zip(*(column.to_pylist() for column in batch.slice(start, LINES_AT_ONCE).columns), strict=True):
+                    found: dict[str, list[int]] = {}
+                    for match in _TERM.finditer(body or ""):
+                        found.setdefault(match.group(), []).append(match.start())
+                    rows += [(line_id, title, term, offsets) for term, offsets in found.items()]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(own, t) for own, t in zip(zip(*rows), types.values(), strict=True)], names=list(types))
+
+    schema = "line_id long, title string, term string, offsets array<long>"
+    return pages.select(F.col("line_id").cast("long"), "title", "text").mapInArrow(scan, schema)
 
 
 def index_summary(counts: DataFrame) -> DataFrame:

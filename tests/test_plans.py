@@ -49,3 +49,12 @@ def test_terms_travel_in_lists(spark):
     for found, rows in ((X.distinct_postings(pages), 1200), (X.term_frequency(pages), 1200), (X.term_counts(pages), 1200)):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange") == 1 and "Generate explode" in plan.split("Exchange")[0] and found.count() == rows
+
+
+def test_offsets_leave_python_a_few_lines_at_a_time(spark):
+    from linkrank.operators import terms as X
+
+    pages = spark.createDataFrame([(n, "P", "a b a") for n in range(120)], "line_id long, title string, text string").coalesce(1)
+    found = X.term_offsets(pages)
+    assert "MapInArrow" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.where("line_id > 117").collect())) == [(n, "P", t, o) for n in (118, 119) for t, o in (("a", [0, 4]), ("b", [2]))]
