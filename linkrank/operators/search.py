@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.ordering import rank_desc_title_asc
-from linkrank.operators.order import top_k, top_k_per_group, top_per_group
+from linkrank.operators.order import top_k, top_k_per_group, top_per_shallow_group
+from linkrank.session import shared_if_few
 
 DEFAULT_K = 10
 _SINGLE_TERM = re.compile(r"[A-Za-z]+")
@@ -45,7 +46,7 @@ def search_one_word(pages: DataFrame, ranks: DataFrame, word: str, k: int = DEFA
 def query_postings(postings: DataFrame, queries: DataFrame) -> DataFrame:
     """``query, title``: postings whose term is one of the distinct ``query`` values."""
     wanted = queries.select(F.col("query").alias("term")).where(F.col("term").isNotNull()).distinct()
-    return postings.join(wanted, "term", "left_semi").withColumnRenamed("term", "query")
+    return postings.join(shared_if_few(wanted), "term", "left_semi").withColumnRenamed("term", "query")
 
 
 def search_top_k(postings: DataFrame, ranks: DataFrame, queries: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -86,8 +87,10 @@ def hits_for_requests(postings: DataFrame, ranks: DataFrame, requests: DataFrame
     """``query, position, title, rank``: for each query its best pages, as many as a request for it asks for.
 
     ``postings`` holds ``term, title``; one deep request does not deepen the others."""
-    wanted = postings.withColumnRenamed("term", "query").join(query_depths(requests), "query")
-    hits = top_per_group(wanted.join(ranks.select("title", "rank"), "title"), ["query"], order, "depth", "title")
+    depths = shared_if_few(query_depths(requests))
+    wanted = postings.withColumnRenamed("term", "query").join(depths, "query")
+    deepest = depths.agg(F.max("depth")).first()[0] or 0
+    hits = top_per_shallow_group(wanted.join(ranks.select("title", "rank"), "title"), ["query"], order, "depth", "title", deepest)
     return hits.select("query", "position", "title", "rank")
 
 
