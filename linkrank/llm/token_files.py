@@ -29,7 +29,9 @@ BITS = 20
 #: States a block's ids are dealt to, and the steps between two notes of them.
 LANES, NOTE_STEPS = 32, 512
 #: Ids from which on a block is closed, and blocks that are coded side by side.
-BLOCK_IDS, BLOCKS = 65_536, 64
+BLOCK_IDS, BLOCKS = 65_536, 16
+#: Texts whose ids are held in Python at once.
+TEXTS_AT_ONCE = 500
 #: States stay at or above this; below it, a word of 32 bits is read.
 LOW = np.uint64(1 << 31)
 WORD, SCALE = np.uint64(32), np.uint64(BITS)
@@ -63,11 +65,11 @@ class Coder:
     def encode(self, blocks: list[np.ndarray]) -> list[tuple[bytes, bytes, bytes]]:
         """``states, places, words`` of each block of ids, all blocks coded side by side."""
         steps = max(-(-len(ids) // LANES) for ids in blocks)
-        table = np.full((len(blocks), steps * LANES), len(self.frequency) - 1, np.int64)
+        table = np.full((len(blocks), steps * LANES), len(self.frequency) - 1, np.uint32)
         for row, ids in zip(table, blocks, strict=True):
             row[: len(ids)] = ids
         table = table.reshape(len(blocks), steps, LANES)
-        if not self.frequency[table].all():
+        if (self.frequency == 0)[table].any():
             raise ValueError("an id has no frequency")
         state = np.full((len(blocks), LANES), LOW, np.uint64)
         words, written = np.zeros(table.shape, "<u4"), np.zeros(table.shape, bool)
@@ -187,7 +189,8 @@ def tokenized(docs: DataFrame, encode: Callable[[list[str]], list[bytes]], end:
     last = b"" if end is None else np.array([end], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        parts = (batch.slice(start, TEXTS_AT_ONCE) for batch in batches for start in range(0, batch.num_rows, TEXTS_AT_ONCE))
+        for batch in parts:
             ids = [found + last for found in encode([t or "" for t in batch.column("text").to_pylist()])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 

@@ -24,7 +24,7 @@ SPACED_WORDS = rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
 #: letters after it and a mark to the letter before, so words with these stay whole.
 PARTS = r"(?s) ?[^\W\d_]++(?=[!-&(-/:-@\[-`{-~]*+\Z)|.+"
 #: How many chunks a worker remembers before it starts afresh, and the longest it remembers.
-REMEMBERED, LONGEST = 1_000_000, 64
+REMEMBERED, LONGEST = 500_000, 64
 
 
 class ChunkTokenizer:
@@ -45,10 +45,11 @@ class ChunkTokenizer:
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Each text's token ids as little-endian unsigned 32-bit integers, without special tokens."""
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        known, found = self.known, []
+        found = []
         for text in texts:
+            if len(self.known) > REMEMBERED:
+                self.known = {}
+            known = self.known
             chunks = self.chunks(text)
             fresh = {chunk: self.parts(self.spelling(chunk)) for chunk in set(chunks).difference(known)}
             new = list({part for parts in fresh.values() for part in parts}.difference(known))

@@ -12,6 +12,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from linkrank.llm import token_files as T
+from linkrank.llm import tokenizers_by_chunk
 from linkrank.llm.tokenizers_by_chunk import SPACED_WORDS, WORDS, ChunkTokenizer, encode_chunks
 
 #: Made up to try every kind of white space and sign.
@@ -34,6 +35,15 @@ def test_chunks_get_the_ids_of_whole_texts(name, pattern, plain):
         assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode(ODD_TEXTS)] == whole
 
 
+def test_a_long_list_of_texts_does_not_fill_the_memory(monkeypatch):
+    monkeypatch.setattr(tokenizers_by_chunk, "REMEMBERED", 100)
+    texts = [" ".join(f"{chr(97 + a)}{chr(97 + b)}{chr(97 + c)}" for c in range(10)) for a in range(20) for b in range(10)]
+    tokenizer = ChunkTokenizer(word_path(), WORDS, lower=True)
+    assert tokenizer.encode(texts) == [tokenizer.encode([text])[0] for text in texts]
+    tokenizer.encode(texts)
+    assert len(tokenizer.known) <= 110
+
+
 @pytest.mark.parametrize("ids", [1, 2, 300, 49_000])
 def test_coder_gives_back_every_block(ids):
     draw = np.random.default_rng(ids)
