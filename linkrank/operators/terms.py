@@ -30,15 +30,16 @@ def page_terms(pages: DataFrame, terms: Column, *others: str, blank: bool = Fals
     """``title``, ``others``, ``part, term``: a row for each of ``terms``, those of one title and part in one task.
 
     Equal terms of a page are in the same part, so grouping by ``title, part, term`` takes no
-    further shuffle. With ``blank``, a line without terms has one row with a null ``term``."""
+    further shuffle. Terms hold letters only, so they move as one text. With ``blank``, a line without terms has one row with a null ``term``."""
     lines = pages.select("title", *others, F.coalesce(terms, F.array().cast("array<string>")).alias("terms"))
-    own = lambda part: F.filter("terms", lambda term: F.pmod(F.xxhash64(term), F.lit(PAGE_PARTS)) == part)
+    own = lambda part: F.array_join(F.filter("terms", lambda term: F.pmod(F.xxhash64(term), F.lit(PAGE_PARTS)) == part), " ")
     parts = F.transform(F.sequence(F.lit(0), F.lit(PAGE_PARTS - 1)), lambda part: F.struct(part.alias("part"), own(part).alias("some")))
     dealt = lines.select("title", *others, (F.size("terms") == 0).alias("bare"), F.inline(parts))
-    dealt = dealt.where((F.size("some") > 0) | (F.col("bare") & (F.col("part") == 0)) if blank else F.size("some") > 0)
+    dealt = dealt.where((F.col("some") != "") | (F.col("bare") & (F.col("part") == 0)) if blank else F.col("some") != "")
     tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = dealt.select("title", *others, "part", "some").repartition(tasks, "title", "part")
-    return dealt.select("title", *others, "part", (F.explode_outer if blank else F.explode)("some").alias("term"))
+    some = F.when(F.col("some") != "", F.split("some", " "))
+    return dealt.select("title", *others, "part", (F.explode_outer if blank else F.explode)(some).alias("term"))
 
 
 def tokenize_pages(pages: DataFrame) -> DataFrame:
@@ -48,11 +49,24 @@ def tokenize_pages(pages: DataFrame) -> DataFrame:
     ).select("line_id", (F.col("pos") + 1).cast("int").alias("ordinal"), "title", "term")
 
 
-def distinct_postings(pages: DataFrame) -> DataFrame:
+def distinct_postings(pages: DataFrame, parts: bool = False) -> DataFrame:
     """``term, title``: one posting per term and page.
 
-    Terms are deduplicated within each line before they move."""
-    return page_terms(pages, F.array_distinct(markup.terms_of(F.col("text")))).distinct().select("term", "title")
+    Terms are deduplicated within each line before they move. With ``parts``, also ``part``:
+    the postings of one title and part are in one task, so what joins them there need not move them."""
+    found = page_terms(pages, F.array_distinct(markup.terms_of(F.col("text")))).distinct()
+    return found.select("term", "title", *(["part"] if parts else []))
+
+
+def postings_by_term(pages: DataFrame) -> DataFrame:
+    """:func:`distinct_postings`, those of one term in one task, so that grouping them by term moves nothing more."""
+    lines = pages.select(F.explode(F.array_distinct(markup.terms_of(F.col("text")))).alias("term"), "title")
+    return gathered(lines)
+
+
+def gathered(postings: DataFrame) -> DataFrame:
+    """The distinct ``term, title`` of ``postings``, those of one term in one task."""
+    return postings.select("term", "title").repartition("term").distinct()
 
 
 def inverted_index(postings: DataFrame) -> DataFrame:
