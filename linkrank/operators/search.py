@@ -61,7 +61,7 @@ def query_postings(postings: DataFrame, queries: DataFrame) -> DataFrame:
 
 def search_top_k(postings: DataFrame, ranks: DataFrame, queries: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """``query, position, title, rank``: the ``k`` best pages for each distinct query."""
-    hits = query_postings(postings, queries).join(ranks.select("title", "rank"), "title")
+    hits = attach_ranks(query_postings(postings, queries).withColumnRenamed("query", "term"), ranks).withColumnRenamed("term", "query")
     return top_k_per_group(hits, ["query"], rank_desc_title_asc(), k).select("query", "position", "title", "rank")
 
 

@@ -37,7 +37,7 @@ def search_top_k(spark: SparkSession, folder: str, k: int = Q.DEFAULT_K, iterati
     """``query, position, title, rank``: the ``k`` best pages for each distinct logged query."""
     pages, ranks = _pages_and_ranks(spark, folder, iterations)
     requests = tables.search_requests(spark, folder)
-    return Q.search_top_k(X.distinct_postings(pages), ranks, requests, k)
+    return Q.search_top_k(X.distinct_postings(pages, parts=True), ranks, requests, k)
 
 
 def search_one_word(spark: SparkSession, folder: str, word: str = "the", iterations: int = 1) -> DataFrame:
