@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.ordering import rank_desc_title_asc
 from linkrank.operators.order import top_k, top_k_per_group, top_per_shallow_group
-from linkrank.operators.terms import PAGE_PARTS
+from linkrank.operators.terms import PAGE_PARTS, document_frequency
 from linkrank.session import shared_if_few
 
 DEFAULT_K = 10
@@ -127,16 +127,12 @@ def hit_depth(requests: DataFrame, postings: DataFrame) -> DataFrame:
 
     ``matches`` is how many pages hold the query as a term (every page has a
     rank, so all of them are candidates); ``returned`` is how many of them a
-    request for ``k`` hits gets. Matches are counted once per distinct query
-    on flat postings, then joined to the requests."""
+    request for ``k`` hits gets. Postings are counted per term before anything
+    is joined to them, so only one row a term and task moves."""
     unique = distinct_requests(requests).select(
         "request_id", "query", F.coalesce("k", F.lit(DEFAULT_K)).alias("k")
     )
-    matches = (
-        query_postings(postings, unique)
-        .groupBy("query")
-        .agg(F.count(F.lit(1)).alias("matches"))
-    )
+    matches = document_frequency(postings).select(F.col("term").alias("query"), F.col("df").alias("matches"))
     return unique.join(matches, "query", "left").select(
         "request_id",
         "query",
