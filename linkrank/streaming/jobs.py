@@ -212,8 +212,7 @@ def stream_build_index(
 
     stream = file_stream(spark, folder, source_pattern, DUMP_SCHEMA, files_per_batch)
     run_until_caught_up(stream, handle, f"{state}/_checkpoint")
-    postings = log.read("postings", POSTING_SCHEMA).select("term", "title").distinct()
-    return X.inverted_index(postings)
+    return X.inverted_index(X.gathered(log.read("postings", POSTING_SCHEMA)))
 
 
 # ----------------------------------------------------------------- rank files
