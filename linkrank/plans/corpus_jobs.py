@@ -26,7 +26,7 @@ def rank_dump(dump: DataFrame, iterations: int = 1) -> DataFrame:
 
 def index_dump(dump: DataFrame) -> DataFrame:
     """``term, titles, pages``: the inverted index of the dump."""
-    return X.inverted_index(X.distinct_postings(page_lines(dump)))
+    return X.inverted_index(X.postings_by_term(page_lines(dump)))
 
 
 def search_dump(dump: DataFrame, word: str = "the", k: int = Q.DEFAULT_K, iterations: int = 1) -> DataFrame:

@@ -58,3 +58,27 @@ def test_offsets_leave_python_a_few_lines_at_a_time(spark):
     found = X.term_offsets(pages)
     assert "MapInArrow" in found._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, found.where("line_id > 117").collect())) == [(n, "P", t, o) for n in (118, 119) for t, o in (("a", [0, 4]), ("b", [2]))]
+
+
+def test_postings_move_once_to_be_indexed_or_ranked(spark):
+    from linkrank.operators import search as Q
+    from linkrank.operators import terms as X
+
+    pages = spark.createDataFrame([(1, "P", "a b a"), (2, "P", "b c"), (3, "Q", "c"), (4, "R", "")], "line_id long, title string, text string")
+    ranks = spark.createDataFrame([("P", 2.0), ("Q", 1.0)], "title string, rank double")
+    index = X.inverted_index(X.postings_by_term(pages))
+    assert physical(index).count("Exchange") == 1
+    assert sorted((r.term, r.titles, r.pages) for r in index.collect()) == [("a", ["P"], 1), ("b", ["P"], 1), ("c", ["P", "Q"], 2)]
+    ranked = Q.attach_ranks(X.distinct_postings(pages, parts=True), ranks)
+    assert physical(ranked).count("Exchange") == 2 and "Sort" not in physical(ranked)
+    assert sorted(map(tuple, ranked.collect())) == [("a", "P", 2.0), ("b", "P", 2.0), ("c", "P", 2.0), ("c", "Q", 1.0)]
+
+
+def test_postings_are_counted_before_requests_meet_them(spark):
+    from linkrank.operators import search as Q
+
+    postings = spark.createDataFrame([("a", "P"), ("a", "Q"), ("b", "P")], "term string, title string")
+    requests = spark.createDataFrame([(1, "a", 1), (2, "c", None), (3, None, 5)], "request_id long, query string, k int")
+    depth = Q.hit_depth(requests, postings)
+    assert "LeftSemi" not in physical(depth)
+    assert sorted(map(tuple, depth.collect())) == [(1, "a", 1, 2, 1), (2, "c", 10, 0, 0), (3, None, 5, 0, 0)]
