@@ -82,3 +82,13 @@ def test_postings_are_counted_before_requests_meet_them(spark):
     depth = Q.hit_depth(requests, postings)
     assert "LeftSemi" not in physical(depth)
     assert sorted(map(tuple, depth.collect())) == [(1, "a", 1, 2, 1), (2, "c", 10, 0, 0), (3, None, 5, 0, 0)]
+
+
+def test_few_phrases_go_to_the_lines(spark):
+    from linkrank.operators.phrases import phrases_held
+
+    pages = spark.createDataFrame([(1, "P", "The red fox"), (2, "Q", "red, Red")], "line_id long, title string, text string")
+    phrases = spark.createDataFrame([("red",), ("red fox",), ("fox red",)], "key string")
+    held = phrases_held(pages, phrases)
+    assert "BroadcastHashJoin" in physical(held) and "Exchange hashpartitioning" not in physical(held)
+    assert sorted(map(tuple, held.select("line_id", "title", "key").collect())) == [(1, "P", "red"), (1, "P", "red fox"), (2, "Q", "red")]
