@@ -112,25 +112,36 @@ class Coder:
         return [found[a:b].reshape(-1)[:count] for a, b, (count, *_) in zip(ends[:-1], ends[1:], blocks, strict=True)]
 
 
+def narrowed(ids: bytes) -> bytes:
+    """32-bit ids in half the room where 16 bits hold them all; a first byte says how many bytes each takes."""
+    found = np.frombuffer(ids, "<u4")
+    return b"\4" + ids if len(found) and found.max() >= 1 << 16 else b"\2" + found.astype("<u2").tobytes()
+
+
+def widened(texts: list[bytes]) -> list[np.ndarray]:
+    """The ids of ``narrowed`` texts."""
+    return [np.frombuffer(ids, "<u2" if ids[0] == 2 else "<u4", offset=1) for ids in texts]
+
+
 def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each id occurs in a partition."""
     counts = np.zeros(0, np.int64)
     for batch in batches:
-        own = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4"))
+        own = np.bincount(np.concatenate([np.zeros(0, "<u2"), *widened(batch.column("ids").to_pylist())]))
         counts, own = (counts, own) if len(counts) >= len(own) else (own, counts)
         counts[: len(own)] += own
     ids = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts[ids])], ["id", "count"])
 
 
-def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes]]]:
+def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray]]]:
     """The ``doc_id`` and ``ids`` of documents that share a block: as many as fill it, and one at least."""
     names, texts, size = [], [], 0
     for batch in batches:
-        for name, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist(), strict=True):
+        for name, ids in zip(batch.column("doc_id").to_pylist(), widened(batch.column("ids").to_pylist()), strict=True):
             names.append(name)
             texts.append(ids)
-            size += len(ids) // 4
+            size += len(ids)
             if size >= BLOCK_IDS:
                 yield names, texts
                 names, texts, size = [], [], 0
@@ -144,12 +155,12 @@ def encoded(batches: Iterator[pa.RecordBatch], frequencies: np.ndarray) -> Itera
 
     coder, part, start = Coder(frequencies), TaskContext.get().partitionId(), 0
     columns = [c.split()[0] for c in BLOCK_TYPE.split(", ")]
-    for group in side_by_side(whole_blocks(batches), lambda block: sum(map(len, block[1])) // 4):
-        rows, joined = [], [b"".join(texts) for _, texts in group]
-        coded = coder.encode([np.frombuffer(ids, "<u4") for ids in joined])
+    for group in side_by_side(whole_blocks(batches), lambda block: sum(map(len, block[1]))):
+        rows, joined = [], [np.concatenate(texts).astype("<u4") for _, texts in group]
+        coded = coder.encode(joined)
         for (names, texts), ids, parts in zip(group, joined, coded, strict=True):
-            rows.append((part, start, len(ids) // 4, names, [len(t) // 4 for t in texts], zlib.crc32(ids), *parts))
-            start += len(ids) // 4
+            rows.append((part, start, len(ids), names, [len(t) for t in texts], zlib.crc32(ids), *parts))
+            start += len(ids)
         types = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], columns)
 
@@ -184,14 +195,17 @@ def decoded(batches: Iterator[pa.RecordBatch], frequencies: np.ndarray) -> Itera
             yield pa.RecordBatch.from_arrays([*columns, pa.array(row["doc_ids"], pa.int64()), pa.array(texts, pa.binary())], ["part", "place", "doc_id", "ids"])
 
 
-def tokenized(docs: DataFrame, encode: Callable[[list[str]], list[bytes]], end: int | None = None, text: str = "text") -> DataFrame:
-    """``doc_id, ids``: each text's token ids as little-endian 32-bit integers, then the id ``end``. A null text counts as empty."""
+def tokenized(docs: DataFrame, encode: Callable[[list[str]], list[bytes]], end: int | None = None, text: str = "text", narrow: bool = False) -> DataFrame:
+    """``doc_id, ids``: each text's token ids as little-endian 32-bit integers, then the id ``end``. A null text counts as empty.
+
+    With ``narrow``, ids are ``narrowed``."""
     last = b"" if end is None else np.array([end], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch.slice(start, TEXTS_AT_ONCE) for batch in batches for start in range(0, batch.num_rows, TEXTS_AT_ONCE))
         for batch in parts:
             ids = [found + last for found in encode([t or "" for t in batch.column("text").to_pylist()])]
+            ids = [narrowed(own) for own in ids] if narrow else ids
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")).mapInArrow(run, ENCODED_TYPE)
@@ -204,6 +218,17 @@ def write(tokens: DataFrame, path: str) -> None:
     table that all of them share, and ``path/parts`` the number of ids in each file. ``tokens`` is
     read twice, so it should be a table rather than a computation. Its different ids are bounded by
     the vocabulary, and so is the table of their counts that the driver scales."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [narrowed(own) for own in batch.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    write_narrowed(tokens.select("doc_id", "ids").mapInArrow(run, ENCODED_TYPE), path)
+
+
+def write_narrowed(tokens: DataFrame, path: str) -> None:
+    """As :func:`write`, for ids that are ``narrowed``, so that sorting moves about half as much."""
     spark = tokens.sparkSession
     rows = tokens.select("ids").mapInArrow(counted, "id long, count long").groupBy("id").agg(F.sum("count").alias("count")).collect()
     counts = np.zeros(max((r["id"] for r in rows), default=-1) + 1, np.int64)
@@ -239,5 +264,5 @@ def read(spark: SparkSession, path: str) -> DataFrame:
 def write_texts(docs: DataFrame, encode: Callable[[list[str]], list[bytes]], path: str, end: int | None = None, text: str = "text") -> None:
     """Tokenize ``docs`` once and write them to ``path``; the ids are kept in the session's work folder in between."""
     kept = scratch_dir(docs.sparkSession, "token-ids")
-    tokenized(docs, encode, end, text).write.parquet(kept)
-    write(docs.sparkSession.read.parquet(kept), path)
+    tokenized(docs, encode, end, text, narrow=True).write.option("compression", "zstd").parquet(kept)
+    write_narrowed(docs.sparkSession.read.parquet(kept), path)

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterable
 from functools import cache
 
-import numpy as np
-
 #: White space as tokenizers see it. Python's own class holds four control characters more.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: For tokenizers that drop white space: every run of other characters.
@@ -25,6 +24,13 @@ SPACED_WORDS = rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
 PARTS = r"(?s) ?[^\W\d_]++(?=[!-&(-/:-@\[-`{-~]*+\Z)|.+"
 #: How many chunks a worker remembers before it starts afresh, and the longest it remembers.
 REMEMBERED, LONGEST = 500_000, 64
+#: Characters that Python's ``split`` takes for white space, but tokenizers do not.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+
+
+def words(text: str) -> list[str]:
+    """What ``WORDS`` finds, sooner."""
+    return re.findall(WORDS, text) if any(sign in text for sign in SEPARATORS) else text.split()
 
 
 class ChunkTokenizer:
@@ -39,30 +45,58 @@ class ChunkTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain
-        self.chunks, self.parts = re.compile(pattern).findall, re.compile(PARTS).findall
-        self.spelling = (lambda chunk: chunk.lower() if chunk.isascii() else chunk) if lower else str
-        self.known: dict[str, bytes] = {}
+        self.chunks = words if pattern == WORDS else re.compile(pattern).findall
+        self.known = Chunks(self.tokenizer, lower)
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Each text's token ids as little-endian unsigned 32-bit integers, without special tokens."""
         found = []
         for text in texts:
             if len(self.known) > REMEMBERED:
-                self.known = {}
-            known = self.known
-            chunks = self.chunks(text)
-            fresh = {chunk: self.parts(self.spelling(chunk)) for chunk in set(chunks).difference(known)}
-            new = list({part for parts in fresh.values() for part in parts}.difference(known))
-            encoded = self.tokenizer.encode_batch(new, add_special_tokens=False) if new else []
-            known.update((part, np.array(e.ids, "<u4").tobytes()) for part, e in zip(new, encoded, strict=True))
-            known.update([(chunk, b"".join([known[part] for part in parts])) for chunk, parts in fresh.items()])
-            found.append(b"".join(map(known.__getitem__, chunks)))
-            for chunk in {*fresh, *new}:
-                if len(chunk) > LONGEST:
-                    del known[chunk]
+                self.known.clear()
+            found.append(b"".join(map(self.known.__getitem__, self.chunks(text))))
+        return found
+
+
+class Chunks(dict):
+    """The token ids of chunks, found when they are first asked for.
+
+    Preparing a text costs a tokenizer more than dividing it into tokens. How it prepares Latin
+    letters is therefore looked up once for each letter, and words of these go straight to its model."""
+
+    def __init__(self, tokenizer, lower: bool):
+        super().__init__()
+        self.tokenizer, self.divide, self.lower, self.parts = tokenizer, tokenizer.model.tokenize, lower, re.compile(PARTS).findall
+        prepared = {letter: self.prepared(letter) for letter in map(chr, range(0x41, 0x250)) if letter.isalpha()}
+        self.letters = {ord(letter): pieces[0] for letter, pieces in prepared.items() if len(pieces) == 1}
+        self.is_word = re.compile(f" ?[{''.join(map(chr, self.letters))}]+").fullmatch if self.letters else lambda chunk: None
+        spaced = self.prepared(" a")
+        if len(spaced) == 1 and ord("a") in self.letters:
+            self.letters[ord(" ")] = spaced[0].removesuffix(self.letters[ord("a")])
+
+    def prepared(self, text: str) -> list[str]:
+        """The pieces of ``text`` that the tokenizer's model gets to see."""
+        normalizer, divider = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in divider.pre_tokenize_str(text)] if divider else [text]
+
+    def __missing__(self, chunk: str) -> bytes:
+        if self.is_word(chunk):
+            spelled = chunk.lower() if self.lower else chunk
+            found = self[spelled] if spelled != chunk else packed([token.id for token in self.divide(chunk.translate(self.letters))])
+        elif len(parts := self.parts(chunk)) > 1:
+            found = b"".join([self[part] for part in parts])
+        else:
+            found = packed(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
+        if len(chunk) <= LONGEST:
+            self[chunk] = found
         return found
 
 
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @cache
 def chunk_tokenizer(path: str, pattern: str, plain: bool = False, lower: bool = False) -> ChunkTokenizer:
     """One tokenizer for all tasks of a worker."""

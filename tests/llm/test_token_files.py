@@ -71,6 +71,26 @@ def test_files_give_back_all_documents_in_order(spark, scratch, monkeypatch):
     assert [r["start"] for r in found] == starts[:-1].tolist()
 
 
+def test_ids_take_half_the_room_while_they_are_sorted(spark, scratch):
+    ids = [[], [1, 65_535], [5, 65_536, 7]]
+    wide = [np.array(own, "<u4").tobytes() for own in ids]
+    narrow = [T.narrowed(own) for own in wide]
+    assert [len(own) for own in narrow] == [1, 5, 13] and [own.tolist() for own in T.widened(narrow)] == ids
+    T.write(spark.createDataFrame(list(enumerate(wide)), "doc_id long, ids binary"), scratch)
+    assert [bytes(r["ids"]) for r in T.read(spark, scratch).orderBy("doc_id").collect()] == wide
+
+
+def test_words_of_latin_letters_get_the_ids_of_the_whole_tokenizer():
+    for name, pattern, plain in (("word_bpe_49k.json", WORDS, False), ("byte_bpe_50k.json", SPACED_WORDS, True)):
+        tokenizer = ChunkTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name), pattern, plain, lower=not plain)
+        letters = [chr(c) for c in range(0x41, 0x250) if chr(c).isalpha()]
+        words = [*letters, *(a + b for a in letters for b in "aZé"), "<|ENDOFTEXT|>", "<|EndOfText|>x"]
+        words += [" " + word for word in words] if plain else []
+        whole = [e.ids for e in tokenizer.tokenizer.encode_batch(words, add_special_tokens=False)]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode(words)] == whole
+        assert len(tokenizer.known.letters) > 400  # they did take the short way
+
+
 def test_a_damaged_block_is_an_error(spark, scratch):
     docs = spark.createDataFrame([(1, "some words"), (2, "and more")], "doc_id long, text string")
     T.write_texts(docs, partial(encode_chunks, path=word_path(), pattern=WORDS), f"{scratch}/whole")
