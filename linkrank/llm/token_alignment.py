@@ -6,20 +6,25 @@ the two lists of token ends mostly run in step at some shift between their index
 The alignment compares ever longer stretches of both lists at the current shift and
 jumps over all that are equal; only where they part does it step through single
 tokens until the ends meet again, which gives the next shift.
+
+Both tokenizers end a token before a single space between words. So texts are aligned
+word by word, and each distinct word once.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.tokenizers_by_chunk import SPACED_WORDS, chunk_tokenizer
+from linkrank.llm.tokenizers_by_chunk import LONGEST, REMEMBERED, SPACED_WORDS, WHITE, chunk_tokenizer
 from linkrank.session import scratch_dir, work_dir
 
 #: Pairs with more than this share of all links are at most as many as its inverse, so they fit every task.
@@ -29,6 +34,9 @@ DOCUMENTS = 200
 #: How many token ends are first compared at once; most stretches are about so long.
 STEP = 8
 
+#: A word with the space before it. What lies between other white space stays with the word before.
+SPACED_CHUNKS = rf"(?s) [^{WHITE}]++(?= [^{WHITE}]|\Z)|.+?(?:(?<=[^{WHITE}])(?= [^{WHITE}])|\Z)"
+
 ALIGNED_TYPE = "doc_id long, n_a long, n_b long, n_groups long, groups string, pairs array<struct<pair:long,links:int>>"
 
 
@@ -110,6 +118,64 @@ def groups_text(names_a: list[str], names_b: list[str], steps: list[tuple[int, i
     return ";".join(found)
 
 
+class Aligner:
+    """Aligns texts by the byte-level tokenizer in ``byte_path`` and the sentence-piece model in ``piece_path``."""
+
+    def __init__(self, byte_path: str, piece_path: str):
+        self.encode, self.pieces_a = chunk_tokenizer(byte_path, SPACED_WORDS, True).encode, byte_level_pieces(byte_path)
+        self.model, self.pieces_b = sentence_model(piece_path)
+        across = any(b" " in piece.lstrip(b" ") for piece in self.pieces_b.texts)  # a token may hold the end of one word and the next
+        self.chunks = (lambda text: [text]) if across else re.compile(SPACED_CHUNKS).findall
+        self.known: dict[str, tuple[str, bytes, int, int] | None] = {}
+
+    def align(self, texts: list[str]) -> list[tuple[int, int, int, str, np.ndarray, np.ndarray]]:
+        """``n_a, n_b, n_groups, groups`` of each text, its different pairs and how often each is linked."""
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        divided = [self.chunks(" " + text) if text else [] for text in texts]
+        fresh = list(set(chain.from_iterable(divided)).difference(self.known))
+        self.known.update(zip(fresh, self.aligned(fresh), strict=True))
+        found = []
+        for chunks in divided:
+            own = [self.known[chunk] for chunk in chunks]
+            groups, pairs, n_a, n_b = zip(*own, strict=True) if own and None not in own else ((), (), (), ())
+            pairs, links = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_counts=True)
+            found.append((sum(n_a), sum(n_b), int(links.sum()), ";".join(groups), pairs, links))
+        for chunk in fresh:
+            if len(chunk) > LONGEST:
+                del self.known[chunk]
+        return found
+
+    def aligned(self, chunks: list[str]) -> list[tuple[str, bytes, int, int] | None]:
+        """Groups, pairs and numbers of tokens of each chunk, or None where a tokenizer does not give back its bytes."""
+        tokens = zip(chunks, self.encode(chunks), self.model.encode([chunk[1:] for chunk in chunks], num_threads=1), strict=True)
+        whole = {}
+        for chunk, a, b in tokens:
+            ids = np.frombuffer(a, "<u4").tolist()
+            text = chunk.encode()
+            if b"".join([self.pieces_a.texts[i] for i in ids]) == text == b"".join([self.pieces_b.texts[i] for i in b]):
+                whole[chunk] = ids, b
+        if not whole:
+            return [None] * len(chunks)
+        ids_a, ids_b = (list(chain.from_iterable(own)) for own in zip(*whole.values(), strict=True))
+        a, b = np.array(ids_a), np.array(ids_b)
+        steps = stretches(np.cumsum(self.pieces_a.sizes[a]).tolist(), np.cumsum(self.pieces_b.sizes[b]).tolist())
+        at_a, at_b = matching_ends(steps)
+        groups = groups_text([self.pieces_a.names[i] for i in ids_a], [self.pieces_b.names[i] for i in ids_b], steps).split(";")
+        pairs = (a[at_a] << 32 | b[at_b]).tobytes()
+        last = np.cumsum([len(own) for own, _ in whole.values()]) - 1  # a chunk's last token ends its last group
+        ends = [0, *(np.searchsorted(at_a, last) + 1).tolist()]
+        for (chunk, (own_a, own_b)), (start, end) in zip(whole.items(), pairwise(ends), strict=True):
+            whole[chunk] = ";".join(groups[start:end]), pairs[8 * start : 8 * end], len(own_a), len(own_b)
+        return [whole.get(chunk) for chunk in chunks]
+
+
+@cache
+def aligner(byte_path: str, piece_path: str) -> Aligner:
+    """One aligner for all tasks of a worker."""
+    return Aligner(byte_path, piece_path)
+
+
 def align(docs: DataFrame, byte_path: str, piece_path: str, text: str = "text") -> DataFrame:
     """``doc_id, n_a, n_b, n_groups, groups, pairs`` for every document.
 
@@ -119,27 +185,10 @@ def align(docs: DataFrame, byte_path: str, piece_path: str, text: str = "text")
     empty, or that one of the tokenizers does not give back byte for byte, has no tokens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, pieces_a = chunk_tokenizer(byte_path, SPACED_WORDS, True).encode, byte_level_pieces(byte_path)
-        model, pieces_b = sentence_model(piece_path)
-
-        def one(text: str, a: np.ndarray, b: list[int]) -> tuple:
-            whole = b" " + text.encode()
-            ids_a = a.tolist()
-            if not text or any(b"".join([p.texts[i] for i in ids]) != whole for p, ids in ((pieces_a, ids_a), (pieces_b, b))):
-                return 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
-            ids_b = np.array(b)
-            steps = stretches(np.cumsum(pieces_a.sizes[a]).tolist(), np.cumsum(pieces_b.sizes[ids_b]).tolist())
-            at_a, at_b = matching_ends(steps)
-            groups = groups_text([pieces_a.names[i] for i in ids_a], [pieces_b.names[i] for i in b], steps)
-            pairs, links = np.unique((a[at_a].astype(np.int64) << 32) | ids_b[at_b], return_counts=True)
-            return len(a), len(b), len(at_a), groups, pairs, links
-
         for batch in batches:
             for start in range(0, batch.num_rows, DOCUMENTS):
                 part = batch.slice(start, DOCUMENTS)
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                ids_a = [np.frombuffer(i, "<u4") for i in encode([" " + t for t in texts])]
-                rows = [one(*row) for row in zip(texts, ids_a, model.encode(texts, num_threads=1), strict=True)]
+                rows = aligner(byte_path, piece_path).align([t or "" for t in part.column("text").to_pylist()])
                 n_a, n_b, n_groups, groups, pairs, links = zip(*rows, strict=True)
                 ends = np.cumsum([0, *map(len, pairs)]).astype(np.int32)
                 counted = pa.StructArray.from_arrays([pa.array(np.concatenate(pairs)), pa.array(np.concatenate(links).astype(np.int32))], ["pair", "links"])

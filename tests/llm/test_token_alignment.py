@@ -71,3 +71,13 @@ def test_groups_and_counts_equal_a_plain_comparison(spark, monkeypatch):
         found = A.with_support(A.align(docs, *paths)).orderBy("doc_id").collect()
         assert [(r["n_a"], r["n_b"], r["n_groups"], r["groups"], r["count_sum"], r["n_best"]) for r in found] == expected(TEXTS, *paths)
     assert A.with_support(A.align(docs.limit(0), *paths)).count() == 0
+
+
+def test_a_repeated_word_is_aligned_once(monkeypatch):
+    aligner = A.Aligner(*(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
+    seen, aligned = [], aligner.aligned
+    monkeypatch.setattr(aligner, "aligned", lambda chunks: seen.extend(chunks) or aligned(chunks))
+    first = aligner.align(["one word and one more", "and one \n  word more"])
+    assert sorted(seen) == [" and", " more", " one", " one \n  word", " word"]
+    again = aligner.align(["one word and one more", "and one \n  word more"])
+    assert len(seen) == 5 and [row[:4] for row in again] == [row[:4] for row in first]
