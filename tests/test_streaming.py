@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from linkrank.operators import rank as R
+from linkrank.operators.graph import LinkGraph
 from linkrank.plans import graph_jobs, index_jobs, search_jobs, table_jobs
 from linkrank.plans.common import dump_graph
 from linkrank.streaming import jobs as S
@@ -154,3 +156,13 @@ def true_ranks(graph):
 def test_incremental_ranks_are_true_in_any_order_and_after_restarts(spark, small_dir, scratch, order_desc):
     found = dict(run_in_rounds(spark, S.incremental_pagerank, small_dir, "dump_lines", scratch, order_desc))
     assert found == pytest.approx(true_ranks(dump_graph(spark, small_dir)), rel=1e-4)
+
+
+def test_ranks_of_pages_that_link_to_each_other_settle_soon(spark, monkeypatch):
+    rounds, step = [], R.step
+    monkeypatch.setattr(R, "step", lambda *args: rounds.append(1) or step(*args))
+    pairs = [(f"p{i}", f"p{i ^ 1}", 1) for i in range(40)] + [(f"p{i}", f"p{i * 7 % 40}", 1) for i in range(0, 10, 3)]
+    edges = spark.createDataFrame(pairs, "src string, dst string, links long").groupBy("src", "dst").agg(F.sum("links").alias("links"))
+    graph = LinkGraph(edges.select(F.col("src").alias("title")).distinct(), edges)
+    assert dict(R.settled_ranks(graph).collect()) == pytest.approx(true_ranks(graph), rel=1e-4)
+    assert len(rounds) <= 40  # plain rounds take about 70
