build_inverted_index: look for titles left out of the files only if there are some

Symptom: build_inverted_index reads its stored index four times: to write the files, twice to list the titles they cannot hold, and for the result.
Evidence: on a dump of 45000 lines it read 174388 rows; the two passes for the list went over every title of every term, and writing the lines filtered each title list twice, once to drop terms without titles and once for the line.
Fix: writing the lines now also tells whether any title was left out. Only then is the index searched for them, in one pass; otherwise the list is written empty. Each title list is filtered once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1359 -> 1041 s, shuffle 2.50 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.33 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 6878 -> 5524 s, shuffle 15.01 -> 15.01 GB, spill 0.21 -> 0.28 GB, read 23.95 -> 13.72 GB, longest task 41 -> 41 s, peak JVM execution memory of a task 1544 -> 1544 MB; with hot keys, at 1 GB of input CPU 1163 -> 975 s, shuffle 2.50 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.33 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -13,7 +13,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linkrank.functions import markup
@@ -179,14 +179,18 @@ def index_summary(counts: DataFrame) -> DataFrame:
     )
 
 
-def index_text_lines(index: DataFrame) -> DataFrame:
+def index_text_lines(index: DataFrame, left_out: Observation | None = None) -> DataFrame:
     """``term, line``: ``term<TAB>T1##T2##`` with titles that the layout can hold.
 
     Titles holding ``##``, a tab or a line break are left out; a term left
-    with no title has no line."""
-    writable = F.filter("titles", lambda t: ~(t.contains("##") | t.contains("\t") | t.rlike("[\r\n]")))
-    kept = index.select("term", writable.alias("titles")).where(F.size("titles") > 0)
-    return kept.select(
+    with no title has no line. Once the lines are written, ``left_out`` tells by ``any``
+    whether some list had fewer titles to write than its term has ``pages``."""
+    kept = F.filter("titles", lambda t: ~unwritable_index_title(t)).alias("titles")
+    if left_out is None:
+        index = index.select("term", kept)
+    else:
+        index = index.select("term", "pages", kept).observe(left_out, F.max(F.size("titles") < F.col("pages")).alias("any"))
+    return index.where(F.size("titles") > 0).select(
         "term",
         F.concat(F.col("term"), F.lit("\t"), F.concat_ws("", F.transform("titles", lambda t: F.concat(t, F.lit("##"))))).alias(
             "line"
@@ -194,12 +198,19 @@ def index_text_lines(index: DataFrame) -> DataFrame:
     )
 
 
+def unwritable_index_title(title: Column) -> Column:
+    """Titles that index files cannot hold: they have ``##``, a tab or a line break."""
+    return title.contains("##") | title.contains("\t") | title.rlike("[\r\n]")
+
+
 def misread_index_title(title: Column) -> Column:
     """Titles that index files hold but give back changed: their last ``#`` runs into the ``##`` behind them."""
     return title.endswith("#")
 
 
-def unwritable_index_titles(postings: DataFrame) -> DataFrame:
-    """``title`` values that index files cannot hold (``##``, tab or line break)."""
-    t = F.col("title")
-    return postings.select("title").distinct().where(t.contains("##") | t.contains("\t") | t.rlike("[\r\n]"))
+def unwritable_index_titles(postings: DataFrame, misread: bool = False) -> DataFrame:
+    """Distinct ``title`` values that index files cannot hold and, with ``misread``, those that they would give back changed."""
+    wanted = unwritable_index_title(F.col("title"))
+    if misread:
+        wanted |= misread_index_title(F.col("title"))
+    return postings.select("title").where(wanted).distinct()

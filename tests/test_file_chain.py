@@ -1,9 +1,11 @@
 """Jobs chained through nothing but the files and tables they write."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkrank import __main__ as command
 from linkrank.operators import keyed as K
+from linkrank.operators import terms
 from linkrank.plans import graph_jobs, index_jobs, rank_jobs, search_jobs, table_jobs
 from linkrank.sources import keyed_store
 from tests.fixtures import GOLDEN_INDEX, GOLDEN_LINES, GOLDEN_RANKS, dump_frame
@@ -86,3 +88,19 @@ def test_stored_cells_by_hand(spark):
     ranks = K.rank_table_rows(spark.createDataFrame([(1, "r", "A\t1.0"), (2, "r", "A\t2.50"), (3, "r", "B")], lines))
     index = K.index_table_rows(spark.createDataFrame([(1, "r", "the\tA##B##")], lines))
     assert {tuple(r) for r in K.scan_cells(ranks, index).collect()} == {("ranks", "A", "pr:pagerank", "2.50"), ("index", "the", "iv:title", "A##B##")}
+
+
+@pytest.mark.parametrize("job, files, listed", [(index_jobs.build_inverted_index, "", "_rejected")])
+def test_index_is_read_for_left_out_titles_only_if_there_are_some(spark, golden_dir, monkeypatch, job, files, listed):
+    # Made-up dump lines for the test: titles that the files cannot hold, one of them repeated.
+    odd = [f"<page><title>{t}</title><text>fig</text></page>" for t in ("C##", "a\tb", "a##b", "a\nb", "a##b", "F")]
+    dump_frame(spark, [*odd, "<page><title>c\td</title><text>1</text></page>", None]).write.parquet(f"{golden_dir}/odd/dump_lines.parquet")
+    job(spark, f"{golden_dir}/odd", f"{golden_dir}/odd/out")
+    assert [r.value for r in spark.read.text(f"{golden_dir}/odd/out/{files}").collect()] == ["fig\tF##"]
+    assert sorted(r.title for r in spark.read.parquet(f"{golden_dir}/odd/out/{listed}").collect()) == ["C##", "a\tb", "a\nb", "a##b"]
+
+    unread = lambda titles, *_, **__: titles.select(F.raise_error(F.lit("read again")).cast("string").alias("title"))
+    monkeypatch.setattr(terms, "unwritable_index_titles", unread)
+    job(spark, golden_dir, f"{golden_dir}/out")
+    assert spark.read.text(f"{golden_dir}/out/{files}").count() == len(GOLDEN_INDEX)
+    assert spark.read.parquet(f"{golden_dir}/out/{listed}").count() == 0
