@@ -90,14 +90,14 @@ def test_stored_cells_by_hand(spark):
     assert {tuple(r) for r in K.scan_cells(ranks, index).collect()} == {("ranks", "A", "pr:pagerank", "2.50"), ("index", "the", "iv:title", "A##B##")}
 
 
-@pytest.mark.parametrize("job, files, listed", [(index_jobs.build_inverted_index, "", "_rejected")])
-def test_index_is_read_for_left_out_titles_only_if_there_are_some(spark, golden_dir, monkeypatch, job, files, listed):
+@pytest.mark.parametrize("job, files, listed", [(index_jobs.build_inverted_index, "", "_rejected"), (index_jobs.index_text_lines, "lines", "rejected")])
+def test_input_is_read_for_left_out_titles_only_if_there_are_some(spark, golden_dir, monkeypatch, job, files, listed):
     # Made-up dump lines for the test: titles that the files cannot hold, one of them repeated.
     odd = [f"<page><title>{t}</title><text>fig</text></page>" for t in ("C##", "a\tb", "a##b", "a\nb", "a##b", "F")]
     dump_frame(spark, [*odd, "<page><title>c\td</title><text>1</text></page>", None]).write.parquet(f"{golden_dir}/odd/dump_lines.parquet")
     job(spark, f"{golden_dir}/odd", f"{golden_dir}/odd/out")
     assert [r.value for r in spark.read.text(f"{golden_dir}/odd/out/{files}").collect()] == ["fig\tF##"]
-    assert sorted(r.title for r in spark.read.parquet(f"{golden_dir}/odd/out/{listed}").collect()) == ["C##", "a\tb", "a\nb", "a##b"]
+    assert sorted(r.title for r in spark.read.parquet(f"{golden_dir}/odd/out/{listed}").collect()) == sorted(["C##", "a##b", "a\tb", "a\nb"])
 
     unread = lambda titles, *_, **__: titles.select(F.raise_error(F.lit("read again")).cast("string").alias("title"))
     monkeypatch.setattr(terms, "unwritable_index_titles", unread)
