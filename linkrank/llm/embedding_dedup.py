op10_vector_duplicates: compare a pair of vectors in one cell only, and dense groups by matrix products

Symptom: with many near copies of one vector, a few tasks of the pair search take far longer than the rest.
Evidence: on vectors with one common near copy the longest task took 2.7 s and the median one 0.06 s. Near copies share about 30 grid cells; each of their pairs was found and verified in all of them, one pair at a time, although it counts in only one.
Fix: rows now say in which dimensions they are guests in a cell, which tells at once whether a pair belongs there. Cosines in large groups come from one matrix product; those within 1e-9 of the limit are worked out again for the pair alone, as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 270 -> 236 s, shuffle 0.77 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 2475 -> 1696 s, shuffle 15.65 -> 15.02 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 405 -> 405 MB; with hot keys, at 0.6 GB of input CPU 3075 -> 345 s, shuffle 1.71 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 218 -> 10 s, peak JVM execution memory of a task 570 -> 109 MB.

@@ -25,6 +25,8 @@ from linkrank.session import work_dir
 BLOCKS, GRID_DIMENSIONS = 4, 6
 #: Rows from which on a group is compared by matrix products, and rows compared with the others at once.
 LARGE_GROUP, STRIPE = 24, 256
+#: A cosine from a matrix product that is this close to the limit is worked out again for its pair alone.
+DOUBT = 1e-9
 
 
 @lru_cache(maxsize=4)
@@ -63,51 +65,63 @@ class Grid:
     def cell(self, values: np.ndarray) -> np.ndarray:
         return np.floor(values / self.width + 0.5).astype(np.int64)
 
-    def cells(self, group: np.ndarray, turned: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
-        """Row numbers and cell keys; a row near the upper edge of its cell is in the next one too.
+    def cells(self, group: np.ndarray, turned: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row numbers, cell keys and ``guest``; a row near the upper edge of its cell is a guest in the next one too.
 
-        Two rows within reach share the cell of the larger of their coordinates."""
+        ``guest`` has a bit for each dimension in which the row is one. Two rows within reach share the
+        cell of the larger of their coordinates, the only one where no dimension has both as guests."""
         values = turned[:, self.blocks[block][:GRID_DIMENSIONS]]
         low, high = self.cell(values), self.cell(values + self.reach[block])
-        rows, chosen = np.arange(len(values)), low
+        rows, chosen, guest = np.arange(len(values)), low, np.zeros(len(values), np.int32)
         for d in range(values.shape[1]):
             more = np.flatnonzero(high[rows, d] > low[rows, d])
             extra = chosen[more].copy()
             extra[:, d] = high[rows[more], d]
             rows, chosen = np.concatenate([rows, rows[more]]), np.concatenate([chosen, extra])
-        return rows, self.keys(group[rows], block, chosen)
+            guest = np.concatenate([guest, guest[more] | 1 << d])
+        return rows, self.keys(group[rows], block, chosen), guest
 
-    def owners(self, group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """The one cell in which a pair counts: that of the larger coordinates in its first block within reach."""
-        keys, open_ = np.zeros(len(a), np.int64), np.ones(len(a), bool)
-        for block, columns in enumerate(self.blocks):
-            near = open_ & (((a[:, columns] - b[:, columns]) ** 2).sum(1) <= self.reach[block] ** 2)
-            top = np.maximum(a[near][:, columns[:GRID_DIMENSIONS]], b[near][:, columns[:GRID_DIMENSIONS]])
-            keys[near] = self.keys(group[near], block, self.cell(top))
-            open_ &= ~near
-        return keys
+    def first_met(self, number: np.ndarray, turned: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that are within reach in no block before their ``number``, so that each pair counts in one block."""
+        for block, values in enumerate(np.array_split(turned, len(self.blocks), axis=1)[:-1]):
+            first = (number[left] <= block) | (squared_distance(values, left, right) > self.reach[block] ** 2)
+            left, right = left[first], right[first]
+        return left, right
 
 
-def close_pairs(keys: np.ndarray, half: np.ndarray, values: np.ndarray, squared: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of rows to compare among equal sorted ``keys`` whose ``values`` lie within ``squared`` distance.
+def squared_distance(values: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    apart = values[left] - values[right]
+    return np.einsum("ij,ij->i", apart, apart)
+
+
+def similar_pairs(
+    keys: np.ndarray, half: np.ndarray, guest: np.ndarray, values: np.ndarray, squared: np.ndarray, unit: np.ndarray, cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows that meet among equal sorted ``keys``, with ``values`` within ``squared`` distance and ``unit`` vectors of at least this ``cosine``.
 
     Small groups are compared together, large ones by a matrix product each, some rows at a time."""
     begins, ends = np.searchsorted(keys, keys), np.searchsorted(keys, keys, side="right")
     few = np.flatnonzero(ends - begins <= LARGE_GROUP)
+    exact = lambda left, right: np.einsum("ij,ij->i", unit[left], unit[right])
     for left, right in pairs_by_lag(keys[few], half[few]):
         left, right = few[left], few[right]
-        apart = values[left] - values[right]
-        near = np.einsum("ij,ij->i", apart, apart) <= squared[left]
+        met = guest[left] & guest[right] == 0
+        left, right = left[met], right[met]
+        near = squared_distance(values, left, right) <= squared[left]
+        left, right = left[near], right[near]
+        near = exact(left, right) >= cosine
         yield left[near], right[near]
-    norms = (values**2).sum(1)
     for begin in np.unique(begins[ends - begins > LARGE_GROUP]):
         for at in range(begin, ends[begin], STRIPE):
-            rows, others = slice(at, min(at + STRIPE, ends[begin])), slice(at, ends[begin])
-            distance = norms[rows, None] + norms[others] - 2 * values[rows] @ values[others].T
-            left, right = np.nonzero(np.triu(distance <= squared[begin], 1))
+            product = unit[at : min(at + STRIPE, ends[begin])] @ unit[at : ends[begin]].T
+            left, right = np.nonzero(np.triu(product >= cosine - DOUBT, 1))
+            near = product[left, right] >= cosine + DOUBT
             left, right = left + at, right + at
-            apart = (half[left] == 2) | (half[left] != half[right])
-            yield left[apart], right[apart]
+            near[~near] = exact(left[~near], right[~near]) >= cosine
+            near &= ((half[left] == 2) | (half[left] != half[right])) & (guest[left] & guest[right] == 0)
+            left, right = left[near], right[near]
+            near = squared_distance(values, left, right) <= squared[begin]
+            yield left[near], right[near]
 
 
 def vector_links(classes: DataFrame, dimensions: int, cosine: float, block: int = BLOCK) -> DataFrame:
@@ -122,27 +136,27 @@ def vector_links(classes: DataFrame, dimensions: int, cosine: float, block: int
             node, group = batch["node"].to_numpy(), batch["group"].to_numpy()
             turned = unit_rows(batch["embedding"], dimensions) @ rotation(dimensions)
             for number in range(len(grid.blocks)):
-                rows, keys = grid.cells(group, turned, number)
-                part = [pa.array(node[rows]), pa.array(keys), pa.array(keys), pa.array(np.full(len(rows), number, np.int32))]
-                yield pa.RecordBatch.from_arrays(part, ["node", "key", "cell", "block"])
+                rows, keys, guest = grid.cells(group, turned, number)
+                part = [pa.array(node[rows]), pa.array(keys), pa.array(guest), pa.array(np.full(len(rows), number, np.int32))]
+                yield pa.RecordBatch.from_arrays(part, ["node", "key", "guest", "block"])
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "key", 5_000):
-            node, group, cell, copies = (table[c].to_numpy() for c in ("node", "group", "cell", "copies"))
+            node, group, number, copies = (table[c].to_numpy() for c in ("node", "group", "block", "copies"))
             unit = unit_rows(table["embedding"].combine_chunks(), dimensions)
-            turned, number = unit @ rotation(dimensions), table["block"].to_numpy()
+            turned = unit @ rotation(dimensions)
             columns = grid.columns[number]
             own = np.where(columns >= 0, np.take_along_axis(turned, columns, 1), 0.0)
             reach = np.array(grid.reach)[number] ** 2
             forest, linked = Forest(len(node)), np.zeros(len(node), np.int64)
-            for left, right in close_pairs(table["key"].to_numpy(), table["half"].to_numpy(), own, reach):
-                near = (np.einsum("ij,ij->i", unit[left], unit[right]) >= cosine) & (group[left] == group[right])
-                left, right = left[near], right[near]
+            key, half, guest = (table[c].to_numpy() for c in ("key", "half", "guest"))
+            for left, right in similar_pairs(key, half, guest, own, reach, unit, cosine):
+                same = group[left] == group[right]
+                left, right = grid.first_met(number, turned, left[same], right[same])
                 if not len(left):
                     continue
-                counted = grid.owners(group[left], turned[left], turned[right]) == cell[left]
-                np.add.at(linked, left[counted], copies[right[counted]])
-                np.add.at(linked, right[counted], copies[left[counted]])
+                np.add.at(linked, left, copies[right])
+                np.add.at(linked, right, copies[left])
                 left, right = forest.new_links(left, right)
                 if len(left):
                     yield batch(node[left], node[right], np.zeros(len(left), np.int64))
@@ -154,7 +168,7 @@ def vector_links(classes: DataFrame, dimensions: int, cosine: float, block: int
         other = pa.nulls(len(a), pa.int64()) if b is None else pa.array(b)
         return pa.RecordBatch.from_arrays([pa.array(a), other, pa.array(count)], ["a", "b", "links"])
 
-    found = classes.select("node", "group", "embedding").mapInArrow(cells, "node long, key long, cell long, block int").checkpoint()
+    found = classes.select("node", "group", "embedding").mapInArrow(cells, "node long, key long, guest int, block int").checkpoint()
     met = gathered(paired_blocks(found, "key", "node", block).join(classes, "node"), "key")
     return met.mapInArrow(links, "a long, b long, links long")
 

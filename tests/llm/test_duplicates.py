@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
 from linkrank.llm import embedding_dedup, simhash_dedup
@@ -76,10 +77,25 @@ def test_all_pairs_of_a_large_group_meet_once(spark):
     assert sorted(met) == [(a, b) for a in range(50) for b in range(a + 1, 50)]
 
 
-def test_vector_links_match_brute_force(spark):
+def test_close_vectors_meet_in_one_cell():
+    draw, grid = np.random.default_rng(6), embedding_dedup.Grid(16, 0.04)
+    near = grid.width / 2 + draw.normal(scale=0.03, size=(150, 16))  # on both sides of an edge in every dimension
+    for block, columns in enumerate(grid.blocks):
+        rows, keys, guest = grid.cells(np.zeros(150, np.int64), near, block)
+        met = np.zeros((150, 150), int)
+        for key in np.unique(keys):
+            at = np.flatnonzero(keys == key)
+            met[np.ix_(rows[at], rows[at])] += guest[at][:, None] & guest[at] == 0
+        apart = near[:, None, columns] - near[:, columns]
+        within = (apart**2).sum(2) <= grid.reach[block] ** 2
+        assert guest.any() and within.sum() > 150 and (met[within] == 1).all() and met.max() == 1
+
+
+@pytest.mark.parametrize("groups", [6, 1])  # small groups, and two large ones
+def test_vector_links_match_brute_force(spark, groups):
     draw = np.random.default_rng(4)
-    centres = draw.normal(size=(6, 16))
-    vectors = [(centres[i % 6] + draw.normal(scale=0.09, size=16)).tolist() for i in range(240)]
+    centres = draw.normal(size=(groups, 16))
+    vectors = [(centres[i % groups] + draw.normal(scale=0.09, size=16)).tolist() for i in range(240)]
     rows = [(i, v, i % 2) for i, v in enumerate(vectors)] + [(900 + i, vectors[0], 0) for i in range(5)]
     odd = [(1000, None, 0), (1001, [0.0] * 16, 0), (1002, [float("nan")] * 16, 0), (1003, [None] * 16, 0), (1004, vectors[0], None), (1005, [], 0)]
     frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, label int")
