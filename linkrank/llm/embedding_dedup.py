@@ -153,13 +153,12 @@ def vector_links(classes: DataFrame, dimensions: int, cosine: float, block: int
             for left, right in similar_pairs(key, half, guest, own, reach, unit, cosine):
                 same = group[left] == group[right]
                 left, right = grid.first_met(number, turned, left[same], right[same])
-                if not len(left):
-                    continue
                 np.add.at(linked, left, copies[right])
                 np.add.at(linked, right, copies[left])
-                left, right = forest.new_links(left, right)
-                if len(left):
-                    yield batch(node[left], node[right], np.zeros(len(left), np.int64))
+                forest.join(left, right)
+            left, right = forest.links()
+            if len(left):
+                yield batch(node[left], node[right], np.zeros(len(left), np.int64))
             some = np.flatnonzero(linked)
             if len(some):
                 yield batch(node[some], None, linked[some])

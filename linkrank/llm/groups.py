@@ -69,16 +69,25 @@ def pairs_by_lag(keys: np.ndarray, half: np.ndarray) -> Iterator[tuple[np.ndarra
 
 
 class Forest:
-    """Keeps only links that join rows not yet known to be connected."""
+    """Rows connected by links; ``label`` is the smallest row number that each row is connected with."""
 
     def __init__(self, size: int):
         self.label = np.arange(size)
 
-    def new_links(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The given links whose ends are not yet connected by links returned before."""
-        fresh = self.label[left] != self.label[right]
-        left, right = left[fresh], right[fresh]
-        low = np.minimum(self.label[left], self.label[right])
-        np.minimum.at(self.label, left, low)
-        np.minimum.at(self.label, right, low)
-        return left, right
+    def join(self, left: np.ndarray, right: np.ndarray) -> None:
+        """Connect rows. In each turn every tree with a link to a lower one hangs itself below it."""
+        while len(left):
+            a, b = self.label[left], self.label[right]
+            fresh = a != b
+            left, right, a, b = left[fresh], right[fresh], a[fresh], b[fresh]
+            if len(left):
+                root = np.arange(len(self.label))
+                np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+                while (root != root[root]).any():
+                    root = root[root]
+                self.label = root[self.label]
+
+    def links(self) -> tuple[np.ndarray, np.ndarray]:
+        """One link for each row that is not the smallest of its tree, to that one."""
+        rows = np.flatnonzero(self.label != np.arange(len(self.label)))
+        return rows, self.label[rows]

@@ -71,8 +71,8 @@ def fingerprint_links(prints: DataFrame, distance: int, block: int = BLOCK) -> D
     """``a, b``: links between distinct fingerprints within ``distance`` bits that connect all that are connected.
 
     ``prints`` has one ``bigint`` column ``fingerprint`` of distinct values and
-    should be materialized. Only links that join something new within a group
-    are returned, so a dense group gives about as many links as it has members."""
+    should be materialized. Each member of a group is linked with one other at
+    most, so a dense group gives no more links than it has members."""
     masked = [F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(m)) for i, m in enumerate(covering_masks(distance))]
     rows = prints.select("fingerprint", F.explode(F.array(*masked)).alias("key"))
 
@@ -82,9 +82,10 @@ def fingerprint_links(prints: DataFrame, distance: int, block: int = BLOCK) -> D
             forest = Forest(len(values))
             for left, right in pairs_by_lag(table["key"].to_numpy(), table["half"].to_numpy()):
                 near = np.bitwise_count((values[left] ^ values[right]).view(np.uint64)) <= distance
-                left, right = forest.new_links(left[near], right[near])
-                if len(left):
-                    yield pa.RecordBatch.from_arrays([pa.array(values[left]), pa.array(values[right])], ["a", "b"])
+                forest.join(left[near], right[near])
+            left, right = forest.links()
+            if len(left):
+                yield pa.RecordBatch.from_arrays([pa.array(values[left]), pa.array(values[right])], ["a", "b"])
 
     return gathered(paired_blocks(rows, "key", "fingerprint", block), "key").mapInArrow(links, "a long, b long")
 

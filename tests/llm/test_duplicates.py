@@ -91,6 +91,16 @@ def test_close_vectors_meet_in_one_cell():
         assert guest.any() and within.sum() > 150 and (met[within] == 1).all() and met.max() == 1
 
 
+def test_dense_groups_give_few_links(spark):
+    draw = np.random.default_rng(7)
+    centre = draw.normal(size=16)
+    rows = [(i, 1, 1, (centre + draw.normal(scale=0.01, size=16)).tolist()) for i in range(120)]
+    classes = spark.createDataFrame(rows, "node long, group long, copies long, embedding array<float>")
+    found = embedding_dedup.vector_links(classes, 16, 0.98).collect()
+    assert sum(r.links for r in found) == 120 * 119
+    assert 119 <= sum(r.b is not None for r in found) <= 240
+
+
 @pytest.mark.parametrize("groups", [6, 1])  # small groups, and two large ones
 def test_vector_links_match_brute_force(spark, groups):
     draw = np.random.default_rng(4)
